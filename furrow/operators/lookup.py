@@ -1,0 +1,22 @@
+"""Small lookup tables joined without shuffling the large side.
+
+A lookup is broadcast only after its row count is checked against a bound;
+above it the join stays a shuffle join, which adaptive execution may still
+turn into a broadcast from runtime statistics.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(lookup)`` when it holds at most ``max_rows`` rows, else ``lookup``.
+
+    Counting runs one small job over the lookup (never over the fact table).
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
