@@ -307,3 +307,199 @@ def address_match_scores(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver(spark, folder)
     return enrich.coverage(s.addresses, _enriched(spark, folder, s))
+
+
+# --- versioned cells --------------------------------------------------------
+
+def _cells(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import cells
+    return cells.load_cells(read_table(spark, folder, "landing_files"))
+
+
+def cells_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell puts appended to a cell table under the work folder, read back."""
+    from furrow.sources.files import write_append
+    path = sess.fresh_dir(spark, "cells")
+    write_append(_cells(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def cells_versions(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import cells
+    return cells.versions(_cells(spark, folder), family="personal_data", n=2)
+
+
+def cells_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import cells
+    return cells.snapshot(_cells(spark, folder))
+
+
+def cells_where(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import cells
+    return cells.where(cells.snapshot(_cells(spark, folder)), "personal_data", "age", ">=", "40")
+
+
+def cells_where_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import cells
+    return cells.with_qualifier_prefix(cells_where(spark, folder), ["sur", "ro"])
+
+
+def cells_count(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import cells
+    return cells.count_rows_with_value(cells.snapshot(_cells(spark, folder)), "Spark")
+
+
+# --- logs, documents and dumps ----------------------------------------------
+
+def logs_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Log records appended to a logs table under the work folder, read back."""
+    from furrow.plans import logs
+    from furrow.sources.files import write_append
+    sess.use_utc(spark)
+    path = sess.fresh_dir(spark, "logs")
+    write_append(logs.logs_to_table(read_table(spark, folder, "landing_files")), path)
+    return spark.read.parquet(path)
+
+
+def recent_logs(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import logs
+    sess.use_utc(spark)
+    return logs.recent_logs(logs.logs_to_table(read_table(spark, folder, "landing_files")))
+
+
+def normalize_product_documents(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans.documents import normalize_documents
+    return normalize_documents(read_table(spark, folder, "landing_files"))
+
+
+def dump_customers_table(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.sources.delimited import DUMP_COLUMNS, read_dump_table
+    return read_dump_table(read_table(spark, folder, "landing_files"), "dump/customers/",
+                           DUMP_COLUMNS["customers"])
+
+
+def dump_products_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Products dump written as tab-separated files with headers, read back."""
+    from furrow.sources.delimited import DUMP_COLUMNS, read_dump_table, read_tsv, write_tsv
+    cols = DUMP_COLUMNS["products"]
+    rows = read_dump_table(read_table(spark, folder, "landing_files"), "dump/products/", cols)
+    path = sess.fresh_dir(spark, "products-tsv")
+    write_tsv(rows, path)
+    return read_tsv(spark, path, cols)
+
+
+def dump_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.sources.delimited import dump_row_counts as counts
+    return counts(read_table(spark, folder, "landing_files"))
+
+
+# --- load KPIs ---------------------------------------------------------------
+
+def load_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI rows upserted into an empty KPI table written under the work folder."""
+    from furrow.plans import kpis
+    from furrow.sources.files import write_replace
+    rows = kpis.kpi_rows(read_table(spark, folder, "table_history"))
+    return write_replace(kpis.upsert_kpis(None, rows), sess.fresh_dir(spark, "kpis"))
+
+
+# --- weather and restaurants -------------------------------------------------
+
+def restaurant_coordinate_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import weather
+    return weather.backfill_coordinates(read_table(spark, folder, "restaurants"),
+                                        read_table(spark, folder, "gazetteer")).select("id", "lat", "lng")
+
+
+def restaurant_geohash(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import weather
+    return weather.restaurant_cells(read_table(spark, folder, "restaurants")).select("id", "geohash")
+
+
+def weather_cell_day_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans import weather
+    return weather.weather_cell_day(read_table(spark, folder, "weather"))
+
+
+def weather_restaurant_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather-restaurant join written as a year/month/day partitioned
+    folder (at most 10,000 rows per file), read back."""
+    from furrow.plans import weather
+    from furrow.sources.files import read_partitioned, write_partitioned
+    joined = weather.weather_restaurants(read_table(spark, folder, "weather"),
+                                         read_table(spark, folder, "restaurants"),
+                                         read_table(spark, folder, "gazetteer"))
+    path = sess.fresh_dir(spark, "weather-restaurants")
+    write_partitioned(joined, path, order=["geohash"])
+    return read_partitioned(spark, path).select(*weather.ENRICHED_WEATHER)
+
+
+def weather_partitioned_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.sources.files import read_partitioned, write_partitioned
+    w = read_table(spark, folder, "weather")
+    path = sess.fresh_dir(spark, "weather")
+    write_partitioned(w, path)
+    return read_partitioned(spark, path).select(*w.columns)
+
+
+# --- streaming -----------------------------------------------------------------
+
+def orders_stream_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.sources.tables import read_stream_table
+    from furrow.streaming.orders import upsert_stream
+    root = sess.fresh_dir(spark, "orders-stream")
+    stream = read_stream_table(spark, folder, "store_orders")
+    return upsert_stream(stream, f"{root}/bronze_orders", f"{root}/checkpoint", ["id"])
+
+
+def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.sources.tables import read_stream_table
+    from furrow.streaming.aggregates import daily_revenue_running
+    s = _silver(spark, folder)
+    root = sess.fresh_dir(spark, "revenue-stream")
+    lines = read_stream_table(spark, folder, "order_details")
+    return daily_revenue_running(lines, s.orders, s.items, f"{root}/daily_revenue",
+                                 f"{root}/checkpoint")
+
+
+def log_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.sources.tables import read_stream_table
+    from furrow.streaming.logs import ingest_logs
+    sess.use_utc(spark)
+    root = sess.fresh_dir(spark, "log-stream")
+    landing = read_stream_table(spark, folder, "landing_files")
+    return ingest_logs(landing, f"{root}/logs", f"{root}/checkpoint")
+
+
+def weather_cell_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.sources.tables import read_stream_table
+    from furrow.streaming.aggregates import weather_cell_daily
+    root = sess.fresh_dir(spark, "weather-stream")
+    stream = read_stream_table(spark, folder, "weather")
+    return weather_cell_daily(stream, f"{root}/cells", f"{root}/checkpoint")
+
+
+# --- the daily load -------------------------------------------------------------
+
+def layer_tables_init(spark: SparkSession, folder: str) -> DataFrame:
+    from furrow.plans.daily_load import create_layer_tables
+    return create_layer_tables(spark, sess.fresh_dir(spark, "layers"))
+
+
+def daily_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One dated run of the whole load; returns (table, rows) of every table."""
+    from furrow.plans.daily_load import DailyLoad
+    sess.use_utc(spark)
+    return DailyLoad(spark, folder, sess.fresh_dir(spark, "daily-load"), AS_OF).run()
+
+
+def daily_load_restart(spark: SparkSession, folder: str, stop_after: str = "enrichment") -> DataFrame:
+    """A run stopped after ``stop_after`` and started again; returns the summary."""
+    from furrow.plans.daily_load import DailyLoad, StopRequested
+    sess.use_utc(spark)
+    root = sess.fresh_dir(spark, "daily-load")
+    try:
+        DailyLoad(spark, folder, root, AS_OF).run(stop_after=stop_after)
+    except StopRequested:
+        pass
+    return DailyLoad(spark, folder, root, AS_OF).run()
