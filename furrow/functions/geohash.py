@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Base-32 alphabet of geohash cells.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+# Digits that conv() uses for base 32, mapped position by position onto ALPHABET.
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
 def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
@@ -24,25 +26,23 @@ def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
 
 
 def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
-    """Base-32 geohash of (lat, lng); NULL for NULL, NaN or out-of-range input."""
+    """Base-32 geohash of (lat, lng); NULL for NULL, NaN or out-of-range input.
+
+    The two cell indexes are written as fixed-width binary strings, their
+    characters interleaved (longitude first) and the 5p-bit string converted
+    to base 32. This keeps the expression small enough for code generation.
+    """
     lat = F.col(lat) if isinstance(lat, str) else lat
     lng = F.col(lng) if isinstance(lng, str) else lng
     total = 5 * precision
     lng_bits = (total + 1) // 2
     lat_bits = total // 2
-    x = _cell_index(lng, -180.0, 180.0, lng_bits)
-    y = _cell_index(lat, -90.0, 90.0, lat_bits)
-    # Interleave: bit positions counted from the top, longitude first.
-    code = F.lit(0).cast("long")
-    for i in range(total):
-        pos = total - 1 - i
-        if i % 2 == 0:
-            src, bit = x, lng_bits - 1 - i // 2
-        else:
-            src, bit = y, lat_bits - 1 - i // 2
-        code = code + F.shiftleft(F.shiftright(src, bit).bitwiseAND(1), pos)
-    chars = [F.substring(F.lit(ALPHABET), (F.shiftright(code, 5 * (precision - 1 - k)).bitwiseAND(31) + 1).cast("int"), 1)
-             for k in range(precision)]
+    xs = F.lpad(F.bin(_cell_index(lng, -180.0, 180.0, lng_bits)), lng_bits, "0")
+    ys = F.lpad(F.bin(_cell_index(lat, -90.0, 90.0, lat_bits)), lat_bits, "0")
+    bits = F.concat(*[F.substring(xs, i // 2 + 1, 1) if i % 2 == 0 else F.substring(ys, i // 2 + 1, 1)
+                      for i in range(total)])
+    digits = F.lpad(F.conv(bits, 2, 32), precision, "0")
+    cell = F.translate(digits, _CONV_DIGITS, ALPHABET)
     valid = (lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
              & lat.between(-90.0, 90.0) & lng.between(-180.0, 180.0))
-    return F.when(valid, F.concat(*chars))
+    return F.when(valid, cell)

@@ -34,9 +34,15 @@ def _capitals(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.state_capitals(read_table(spark, folder, "landing_files"))
 
 
-def _enriched(spark: SparkSession, folder: str, s: silver.Silver | None = None) -> DataFrame:
+def _enriched(spark: SparkSession, folder: str, s: silver.Silver | None = None,
+              ids: bool = True) -> DataFrame:
+    """The enriched dimension of a first run; ``ids=False`` skips numbering
+    for jobs that only use its addresses and answers."""
     s = s or _silver(spark, folder)
-    return enrich.enrich_addresses(s.addresses, None, read_table(spark, folder, "gazetteer"))
+    gazetteer = read_table(spark, folder, "gazetteer")
+    if ids:
+        return enrich.enrich_addresses(s.addresses, None, gazetteer)
+    return enrich.located_addresses(s.addresses, None, gazetteer)
 
 
 # --- gold reports -----------------------------------------------------------
@@ -166,13 +172,13 @@ def delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # --- marts and dashboard feeds ----------------------------------------------
 
 def city_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.city_centroids(_enriched(spark, folder))
+    return marts.city_centroids(_enriched(spark, folder, ids=False))
 
 
 def vip_city_points(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver(spark, folder)
     vip = reports.vip_customers_by_city(s.addresses, s.orders, s.customers)
-    return marts.vip_city_points(vip, marts.city_centroids(_enriched(spark, folder, s)))
+    return marts.vip_city_points(vip, marts.city_centroids(_enriched(spark, folder, s, ids=False)))
 
 
 def vip_map_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +188,7 @@ def vip_map_feed(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver(spark, folder)
     return marts.revenue_by_segment(s.orders, s.addresses, s.customers, s.order_details, s.items,
-                                    _enriched(spark, folder, s), _metro(spark, folder),
+                                    _enriched(spark, folder, s, ids=False), _metro(spark, folder),
                                     _capitals(spark, folder))
 
 
@@ -306,7 +312,7 @@ def address_match_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     s = _silver(spark, folder)
-    return enrich.coverage(s.addresses, _enriched(spark, folder, s))
+    return enrich.coverage(s.addresses, _enriched(spark, folder, s, ids=False))
 
 
 # --- versioned cells --------------------------------------------------------

@@ -75,14 +75,10 @@ def geocode_fallback_report(silver_addresses: DataFrame, gazetteer: DataFrame,
         "completed_address", "used_fallback")
 
 
-def new_enriched_rows(silver_addresses: DataFrame, enriched: DataFrame | None,
+def located_addresses(silver_addresses: DataFrame, enriched: DataFrame | None,
                       gazetteer: DataFrame, max_distance: int = 10) -> DataFrame:
-    """Rows to append to the enriched dimension in this run.
-
-    Distinct unseen addresses are geocoded; answers lacking lat, lng or a
-    completed address are dropped and tried again next run. ids continue from
-    the dimension's maximum (0 when empty) in ascending full_address order.
-    """
+    """Distinct silver addresses not yet in ``enriched``, geocoded, keeping only
+    answers with lat, lng and a completed address (no ids yet)."""
     fresh = silver_addresses.select(*ADDRESS_KEY).distinct()
     if enriched is not None:
         seen = enriched.select(*ADDRESS_KEY)
@@ -91,10 +87,21 @@ def new_enriched_rows(silver_addresses: DataFrame, enriched: DataFrame | None,
             c = fresh[k].eqNullSafe(seen[k])
             cond = c if cond is None else cond & c
         fresh = fresh.join(seen, cond, "left_anti")
-    found = (geocode(fresh, gazetteer, max_distance)
-             .filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()
-                     & F.col("completed_address").isNotNull())
-             .drop("used_fallback"))
+    return (geocode(fresh, gazetteer, max_distance)
+            .filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()
+                    & F.col("completed_address").isNotNull())
+            .drop("used_fallback"))
+
+
+def new_enriched_rows(silver_addresses: DataFrame, enriched: DataFrame | None,
+                      gazetteer: DataFrame, max_distance: int = 10) -> DataFrame:
+    """Rows to append to the enriched dimension in this run.
+
+    Distinct unseen addresses are geocoded; answers lacking lat, lng or a
+    completed address are dropped and tried again next run. ids continue from
+    the dimension's maximum (0 when empty) in ascending full_address order.
+    """
+    found = located_addresses(silver_addresses, enriched, gazetteer, max_distance)
     start = 0
     if enriched is not None:
         top = enriched.agg(F.max("id").alias("m")).first()
