@@ -76,6 +76,16 @@ def _merge_frame(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return t.join(s, list(keys), "full_outer")
 
 
+def _first_copy(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source with exact copies of keyed rows removed. Rows with a NULL key
+    never match anything, so each is kept as its own row. The NULL-key branch
+    is a second scan whose contradicting-looking filter (key IS NULL) Parquet
+    answers from row-group statistics; a filter on the key still reaches both
+    scans, which a per-row tag in one distinct would prevent."""
+    keyed = source.filter(_keys_present(keys)).distinct()
+    return keyed.unionByName(_null_key_rows(source, keys))
+
+
 def _null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.filter(~_keys_present(keys))
 
@@ -104,9 +114,7 @@ def upsert_changed(target: DataFrame | None, source: DataFrame, keys: Sequence[s
     keys = list(keys)
     cols = source.columns
     if target is None:
-        out = source.filter(_keys_present(keys)).distinct()
-        nulls = _null_key_rows(source, keys)
-        res = out.unionByName(nulls)
+        res = _first_copy(source, keys)
         return res.withColumn("__action", F.lit("insert")) if with_action else res
     target = target.select(*cols)
     values = _non_key(target, keys)
