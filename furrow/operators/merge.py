@@ -146,6 +146,16 @@ def upsert_changed(target: DataFrame | None, source: DataFrame, keys: Sequence[s
     return res if with_action else res.drop("__action")
 
 
+def dedupe_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a snapshot whose rows sharing a key are copies (a
+    primary key that is never NULL).
+
+    Equal to a first merge into an empty table for such data, in one shuffle
+    whose hash partitioning by the key later joins on the key reuse.
+    """
+    return df.dropDuplicates(list(keys))
+
+
 def upsert_always(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite-or-insert merge: first run copies the source; later runs keep
     target rows whose key is not in the source and add every source row.

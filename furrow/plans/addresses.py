@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.text import address_ok, clean_title_case, place_ok
-from furrow.operators.merge import upsert_changed
+from furrow.operators.merge import dedupe_copies, upsert_changed
 from furrow.plans.silver import AS_OF, ts
 
 ADDRESS_COLUMNS = ["created_on", "city", "state", "country", "id", "addressline"]
@@ -50,18 +50,28 @@ def clean_address_text(bronze: DataFrame) -> DataFrame:
                                  for c in ["addressline", "city", "state", "country"]])
 
 
+def repaired_columns() -> tuple[dict[str, F.Column], F.Column]:
+    """Expressions of the repaired text columns and of the repaired test.
+
+    Each text column is cleaned and title-cased, ``Us`` becomes ``US``, and the
+    test is the address test with the country rule ``= 'US'``.
+    """
+    country = clean_title_case("country")
+    cols = {
+        "city": clean_title_case("city"),
+        "state": clean_title_case("state"),
+        "country": F.when(country == "Us", F.lit("US")).otherwise(country),
+        "addressline": clean_title_case("addressline"),
+    }
+    ok = address_ok(cols["addressline"], cols["city"], cols["state"], cols["country"] == "US")
+    return cols, ok
+
+
 def repair(queued: DataFrame) -> DataFrame:
-    """Clean and title-case the four text columns, ``Us`` -> ``US``, and add
-    ``is_valid`` = the address test with the country rule ``= 'US'``."""
-    fixed = queued.select(
-        "created_on",
-        *[clean_title_case(c).alias(c) for c in ["city", "state"]],
-        F.when(clean_title_case("country") == "Us", F.lit("US"))
-         .otherwise(clean_title_case("country")).alias("country"),
-        "id",
-        clean_title_case("addressline").alias("addressline"))
-    return fixed.withColumn("is_valid", address_ok(F.col("addressline"), F.col("city"),
-                                                   F.col("state"), F.col("country") == "US"))
+    """Queued rows with repaired text and ``is_valid`` = the repaired test."""
+    cols, ok = repaired_columns()
+    return queued.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in ADDRESS_COLUMNS],
+                         ok.alias("is_valid"))
 
 
 def dlq_enqueue(dlq: DataFrame | None, rejects: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -92,12 +102,37 @@ def dlq_settle(dlq: DataFrame, repaired_ok: DataFrame) -> DataFrame:
             .select(*DLQ_COLUMNS))
 
 
+def first_cycle(bronze: DataFrame, as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """The cycle on empty silver and queue tables, in one pass over bronze.
+
+    Each row is checked, repaired and checked again in one projection: rows
+    that pass first are stored as they are, rows that pass after repair are
+    stored repaired, the rest stay queued (unrepaired, processed). Address ids
+    are a primary key (rows sharing an id are copies), so one de-duplication
+    by id replaces the merges of the general cycle.
+    """
+    checked = first_check(rename_addresses(bronze))
+    fixed, fixed_ok = repaired_columns()
+    both = checked.select(*ADDRESS_COLUMNS, "ok",
+                          *[fixed[c].alias(f"__r_{c}") for c in TEXT_COLUMNS],
+                          fixed_ok.alias("__r_ok"))
+    stored = (both.filter(F.col("ok") | F.col("__r_ok"))
+              .select(*[F.when(F.col("ok"), F.col(c)).otherwise(F.col(f"__r_{c}")).alias(c)
+                        if c in TEXT_COLUMNS else F.col(c) for c in ADDRESS_COLUMNS]))
+    queued = (both.filter(~F.col("ok") & ~F.col("__r_ok")).select(*ADDRESS_COLUMNS)
+              .withColumn("is_processed", F.lit(True)).withColumn("dlq_timestamp", ts(as_of)))
+    return dedupe_copies(stored, ["id"]), dedupe_copies(queued, ["id"])
+
+
 def address_dlq_cycle(bronze: DataFrame, silver: DataFrame | None, dlq: DataFrame | None,
-                      as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+                      as_of: dt.datetime = AS_OF, shortcut: bool = True) -> tuple[DataFrame, DataFrame]:
     """One validation and repair cycle; returns (new silver addresses, new queue).
 
-    ``silver`` and ``dlq`` may be None for a first run on empty tables.
+    ``silver`` and ``dlq`` may be None for a first run on empty tables, which
+    takes :func:`first_cycle` unless ``shortcut`` is False.
     """
+    if silver is None and dlq is None and shortcut:
+        return first_cycle(bronze, as_of)
     checked = first_check(rename_addresses(bronze))
     valid = checked.filter("ok").drop("ok")
     rejects = checked.filter(~F.col("ok")).drop("ok")

@@ -203,9 +203,11 @@ def order_lines_full(o: DataFrame, od: DataFrame, i: DataFrame, c: DataFrame, a:
             .join(metro, ["a_state", "a_city"], "left")
             .join(capitals, ["a_state", "a_city"], "left")
             .withColumn("total_item_price", F.col("price") * F.col("quantity")))
-    totals = rows.groupBy(F.col("order_id").alias("__oid")).agg(
-        F.sum("total_item_price").alias("total_order_price"))
-    return rows.join(totals, F.col("order_id") == F.col("__oid")).select(
+    # The order total over the order's own output rows: one pass, each window
+    # partition holds the lines of one order.
+    rows = rows.withColumn("total_order_price",
+                           F.sum("total_item_price").over(Window.partitionBy("order_id")))
+    return rows.select(
         "order_id", F.col("created_on").alias("order_created_on"),
         F.col("descriptions").alias("item_description"), F.col("price").alias("item_price"),
         F.col("quantity").alias("item_quantity"), "total_item_price", "total_order_price",

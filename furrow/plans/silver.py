@@ -125,16 +125,17 @@ def first_load(bronze_orders: DataFrame, bronze_customers: DataFrame,
                bronze_addresses: DataFrame, as_of: dt.datetime = AS_OF) -> Silver:
     """Silver tables as a first load into empty silver tables produces them.
 
-    Orders merge with the change-only upsert on id (exact copies count once);
-    addresses go through one validation and repair cycle.
+    Snapshot ids are primary keys (rows sharing an id are copies), so the
+    first change-only merge reduces to one de-duplication by id; customer ids
+    are unique already. Addresses go through one validation and repair cycle.
     """
-    from furrow.operators.merge import upsert_changed
-    from furrow.plans.addresses import address_dlq_cycle
+    from furrow.operators.merge import dedupe_copies
+    from furrow.plans.addresses import first_cycle
 
-    orders = upsert_changed(None, conform_orders(bronze_orders, as_of), ["id"])
-    customers = upsert_changed(None, conform_customers(bronze_customers, as_of), ["id"])
-    items = upsert_changed(None, conform_products(bronze_products), ["id"])
-    addresses, _ = address_dlq_cycle(bronze_addresses, None, None, as_of)
+    orders = dedupe_copies(conform_orders(bronze_orders, as_of), ["id"])
+    customers = conform_customers(bronze_customers, as_of)
+    items = dedupe_copies(conform_products(bronze_products), ["id"])
+    addresses, _ = first_cycle(bronze_addresses, as_of)
     return Silver(addresses, orders, customers, conform_order_details(bronze_details), items)
 
 

@@ -89,3 +89,12 @@ def test_repeated_cycles_keep_first_timestamps(spark, small):
     s3 = jobs.address_dlq_repeated_cycles(spark, small)
     assert bag(s3.collect()) == bag(q1.collect())
     assert {r.dlq_timestamp for r in s3.collect()} == {dt.datetime(2024, 5, 17)}
+
+
+def test_first_cycle_equals_general_cycle(spark, small, odd):
+    for folder in [small, odd]:
+        bronze = spark.read.parquet(f"{folder}/addresses.parquet")
+        fast_s, fast_q = addr.address_dlq_cycle(bronze, None, None)
+        slow_s, slow_q = addr.address_dlq_cycle(bronze, None, None, shortcut=False)
+        assert bag(fast_s.collect()) == bag(slow_s.collect())
+        assert bag(fast_q.collect()) == bag(slow_q.collect())
