@@ -29,7 +29,8 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     assert "EqualTo(OrderId,5000001)" in p and "EqualTo(id,5000001)" in p
     vip = plan(jobs.vip_customers_by_city(spark, small))
     # Only the columns the report needs are read from the wide snapshots.
-    assert "ReadSchema: struct<city:string,id:bigint" in vip or "ReadSchema: struct<createdOn" in vip
+    assert "ReadSchema: struct<id:bigint,status:string>" in vip
+    assert "ReadSchema: struct<city:string,state:string,country:string,id:bigint,addressline:string>" in vip
 
 
 def test_partition_filters_prune_folders(spark, small):
