@@ -1 +1 @@
-"""Table operators shared by the jobs: keyed merges, dense ids, ordered id lists, bounded lookups."""
+"""Table operators shared by the jobs: keyed merges, dense ids, ordered id lists."""
