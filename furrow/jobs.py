@@ -509,3 +509,18 @@ def daily_load_restart(spark: SparkSession, folder: str, stop_after: str = "enri
     except StopRequested:
         pass
     return DailyLoad(spark, folder, root, AS_OF).run()
+
+
+# --- data-quality follow-ups ------------------------------------------------------
+
+def enrichment_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver addresses the gazetteer cannot locate yet, with the queries tried."""
+    s = _silver(spark, folder)
+    return enrich.retry_queue(s.addresses, read_table(spark, folder, "gazetteer"))
+
+
+def order_line_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines failing a silver rule or pointing at unknown orders or items."""
+    from furrow.plans.quality import order_line_issues as issues
+    s = _silver(spark, folder)
+    return issues(read_table(spark, folder, "order_details"), s.orders, s.items)

@@ -142,3 +142,27 @@ def coverage(silver_addresses: DataFrame, enriched: DataFrame) -> DataFrame:
     return (e.crossJoin(lines).crossJoin(missing)
             .select("enriched_rows", "distinct_address_lines", "missing_postal_codes",
                     "not_enriched"))
+
+
+def retry_queue(silver_addresses: DataFrame, gazetteer: DataFrame,
+                max_distance: int = 10) -> DataFrame:
+    """Distinct silver addresses the gazetteer cannot locate yet: the rows the
+    enrichment drops and retries on the next run.
+
+    full_address, the two query texts tried, and reason: ``no_answer`` (no
+    usable hit for either query), ``no_coordinates`` or ``no_completed_address``.
+    """
+    distinct = silver_addresses.select(*ADDRESS_KEY).distinct()
+    line = F.replace(F.col("addressline"), F.lit("Us 101"), F.lit("US Highway 101"))
+    answered = geocode(distinct, gazetteer, max_distance).withColumns({
+        "first_query": full_address(line, F.col("city"), F.col("state"), F.col("country")),
+        "fallback_query": F.concat(line, F.lit(", "), F.col("city"), F.lit(" city, "), F.col("state"),
+                                   F.lit(" state, United States")),
+    })
+    reason = (F.when(F.col("lat").isNull() & F.col("lng").isNull()
+                     & F.col("completed_address").isNull(), F.lit("no_answer"))
+              .when(F.col("lat").isNull() | F.col("lng").isNull(), F.lit("no_coordinates"))
+              .when(F.col("completed_address").isNull(), F.lit("no_completed_address")))
+    return (answered.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("full_address", *ADDRESS_KEY, "first_query", "fallback_query", "used_fallback",
+                    "reason"))

@@ -91,3 +91,34 @@ def test_weather_dedup_and_join(spark):
     gaz = spark.createDataFrame([], GAZ)
     joined = weather_restaurants(w, rest, gaz).collect()
     assert len(joined) == 2 and {r.id for r in joined} == {5}
+
+
+def test_retry_queue_lists_unlocated_addresses(spark):
+    from furrow.plans.enrich import retry_queue
+    rows = [(dt.datetime(2020, 1, 1), "Town", "Ohio", "US", i, line)
+            for i, line in enumerate(["1 Oak St", "3 Ash Ln", "4 Fir Ct", "4 Fir Ct"])]
+    addrs = spark.createDataFrame(rows, "created_on timestamp, city string, state string, country string, id bigint, addressline string")
+    got = {r.addressline: r.reason for r in retry_queue(addrs, gazetteer(spark)).collect()}
+    assert got == {"3 Ash Ln": "no_coordinates", "4 Fir Ct": "no_answer"}
+
+
+def test_order_line_issues_brute_force(spark):
+    from furrow.plans.quality import order_line_issues
+    lines = [(1, 10, 2), (1, 10, 2), (None, 10, 1), (2, None, 0), (9, 10, 1), (1, 99, None), (1, 10, -1)]
+    od = spark.createDataFrame(lines, "OrderId bigint, ItemId bigint, Quantity bigint")
+    orders = spark.createDataFrame([(1,), (2,), (2,)], "id bigint")
+    items = spark.createDataFrame([(10,)], "id bigint")
+
+    def expected(o, i, q):
+        out = []
+        if o is None: out.append("missing_order_id")
+        if i is None: out.append("missing_item_id")
+        if q is None: out.append("missing_quantity")
+        if q is not None and q <= 0: out.append("non_positive_quantity")
+        if o is not None and o not in {1, 2}: out.append("unknown_order")
+        if i is not None and i != 10: out.append("unknown_item")
+        return out
+    want = sorted(((o, i, q, tuple(expected(o, i, q))) for o, i, q in lines if expected(o, i, q)), key=repr)
+    got = sorted(((r.OrderId, r.ItemId, r.Quantity, tuple(r.reasons))
+                  for r in order_line_issues(od, orders, items).collect()), key=repr)
+    assert got == want

@@ -110,3 +110,29 @@ def test_documents(spark):
     assert lim["data"].unlimited and lim["data"].n is None and lim["sms"].n == 300 and not lim["sms"].unlimited
     assert [(t.kind, t.amount, t.percent_of_service) for t in out["p-2"].tariffs] == [
         ("fee", 3.0, None), ("tax", None, 0.05)]
+
+
+def test_delimited_files_in_a_folder(spark):
+    import os
+    folder = fresh_dir(spark, "dump-files")
+    os.makedirs(folder)
+    # Made-up dump parts with a stray quote, 'null', CRLF and no final newline.
+    with open(f"{folder}/part-m-00000", "w", newline="") as f:
+        f.write('1\x01A "b\x01null\r\n2\x01 x \x01NA\n')
+    with open(f"{folder}/part-m-00001", "w", newline="") as f:
+        f.write("3\x01last")
+    from furrow.sources.delimited import read_delimited_files
+    got = sorted(tuple(r) for r in read_delimited_files(spark, folder, ["a", "b", "c"]).collect())
+    assert got == [("1", 'A "b', None), ("2", " x ", "NA"), ("3", "last", None)]
+
+
+def test_put_cells_adds_versions(spark):
+    from furrow.plans.cells import put_cells
+    rows = spark.createDataFrame([("e1", "Ann", "40", "Dev"), ("e2", "Bo", None, "Ops")],
+                                 "key string, name string, age string, role string")
+    fams = {"personal_data": ["name", "age"], "professional_data": ["role"]}
+    cells = put_cells(None, rows, "key", fams, 1)
+    assert cells.count() == 5  # e2 has no age cell
+    cells = put_cells(cells, rows.filter("key = 'e1'"), "key", {"personal_data": ["age"]}, 2)
+    snap = {(r.row_key, r.qualifier): (r.version, r.value) for r in snapshot(cells).collect()}
+    assert snap[("e1", "age")] == (2, "40") and cells.count() == 6
