@@ -102,14 +102,16 @@ def dlq_settle(dlq: DataFrame, repaired_ok: DataFrame) -> DataFrame:
             .select(*DLQ_COLUMNS))
 
 
-def first_cycle(bronze: DataFrame, as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+def first_cycle(bronze: DataFrame, as_of: dt.datetime = AS_OF,
+                unique_ids: bool = False) -> tuple[DataFrame, DataFrame]:
     """The cycle on empty silver and queue tables, in one pass over bronze.
 
     Each row is checked, repaired and checked again in one projection: rows
     that pass first are stored as they are, rows that pass after repair are
-    stored repaired, the rest stay queued (unrepaired, processed). Address ids
-    are a primary key (rows sharing an id are copies), so one de-duplication
-    by id replaces the merges of the general cycle.
+    stored repaired, the rest stay queued (unrepaired, processed). Rows
+    sharing an id are copies, so one de-duplication by id replaces the merges
+    of the general cycle; with ``unique_ids`` (each id once in the snapshot)
+    even that shuffle is skipped.
     """
     checked = first_check(rename_addresses(bronze))
     fixed, fixed_ok = repaired_columns()
@@ -121,6 +123,8 @@ def first_cycle(bronze: DataFrame, as_of: dt.datetime = AS_OF) -> tuple[DataFram
                         if c in TEXT_COLUMNS else F.col(c) for c in ADDRESS_COLUMNS]))
     queued = (both.filter(~F.col("ok") & ~F.col("__r_ok")).select(*ADDRESS_COLUMNS)
               .withColumn("is_processed", F.lit(True)).withColumn("dlq_timestamp", ts(as_of)))
+    if unique_ids:
+        return stored, queued
     return dedupe_copies(stored, ["id"]), dedupe_copies(queued, ["id"])
 
 

@@ -122,26 +122,33 @@ class Silver(NamedTuple):
 
 def first_load(bronze_orders: DataFrame, bronze_customers: DataFrame,
                bronze_details: DataFrame, bronze_products: DataFrame,
-               bronze_addresses: DataFrame, as_of: dt.datetime = AS_OF) -> Silver:
+               bronze_addresses: DataFrame, as_of: dt.datetime = AS_OF,
+               unique_ids: bool = True) -> Silver:
     """Silver tables as a first load into empty silver tables produces them.
 
-    Snapshot ids are primary keys (rows sharing an id are copies), so the
-    first change-only merge reduces to one de-duplication by id; customer ids
-    are unique already. Addresses go through one validation and repair cycle.
+    A first change-only merge into an empty table only removes copies of a
+    row. Shop snapshots carry each id once (an id is the shop's primary key),
+    so with ``unique_ids`` the conformed rows are the silver rows and no
+    shuffle is spent; ``unique_ids=False`` removes copies sharing an id.
+    Addresses go through one validation and repair cycle.
     """
     from furrow.operators.merge import dedupe_copies
     from furrow.plans.addresses import first_cycle
 
-    orders = dedupe_copies(conform_orders(bronze_orders, as_of), ["id"])
+    def once(df: DataFrame) -> DataFrame:
+        return df if unique_ids else dedupe_copies(df, ["id"])
+
+    orders = once(conform_orders(bronze_orders, as_of))
     customers = conform_customers(bronze_customers, as_of)
-    items = dedupe_copies(conform_products(bronze_products), ["id"])
-    addresses, _ = first_cycle(bronze_addresses, as_of)
+    items = once(conform_products(bronze_products))
+    addresses, _ = first_cycle(bronze_addresses, as_of, unique_ids)
     return Silver(addresses, orders, customers, conform_order_details(bronze_details), items)
 
 
-def load_silver(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> Silver:
+def load_silver(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF,
+                unique_ids: bool = True) -> Silver:
     """Silver tables derived from the snapshots in ``folder``."""
     def r(name: str) -> DataFrame:
         return read_table(spark, folder, name)
     return first_load(r("store_orders"), r("customers"), r("order_details"), r("products"),
-                      r("addresses"), as_of)
+                      r("addresses"), as_of, unique_ids)
