@@ -69,6 +69,6 @@ def place_ok(c: Column | str) -> Column:
 def address_ok(line: Column, city: Column, state: Column, country_rule: Column) -> Column:
     """Line has the address shape and is not digits only; city and state are
     place names; ``country_rule`` decides the country. NULL counts as false."""
-    verdict = (matches(line, ADDRESS_LINE) & ~matches(line, DIGITS_ONLY)
+    passed = (matches(line, ADDRESS_LINE) & ~matches(line, DIGITS_ONLY)
                & place_ok(city) & place_ok(state) & country_rule)
-    return F.coalesce(verdict, F.lit(False))
+    return F.coalesce(passed, F.lit(False))

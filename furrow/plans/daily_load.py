@@ -179,7 +179,7 @@ class DailyLoad:
         self.write("ops/kpis", kpis.upsert_kpis(self.prior("ops/kpis"),
                                                 kpis.kpi_rows(self.snapshot("table_history"))))
 
-    # -- driver -------------------------------------------------------------
+    # -- running the steps --------------------------------------------------
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run every unfinished step in order; returns the run summary."""
         for step in STEPS:

@@ -19,7 +19,7 @@ def enrich_by_creation_year(silver_addresses: DataFrame, gazetteer: DataFrame,
     gazetteer answers the same way in every run, so an address that cannot be
     located is never located later. Hence the final dimension is every
     locatable distinct address, numbered by (entry run, full_address): one
-    geocoding join and one numbering instead of a driver loop of runs.
+    geocoding join and one numbering instead of a loop of runs.
     """
     entry = (silver_addresses.groupBy(*ADDRESS_KEY)
              .agg(F.min(F.year("created_on")).alias("__run")))
