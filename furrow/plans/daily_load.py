@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.merge import insert_missing, upsert_changed
@@ -80,13 +80,38 @@ class DailyLoad:
 
     # -- steps --------------------------------------------------------------
     def bronze(self) -> None:
+        metrics = []
         for name, keys in BRONZE_KEYS.items():
-            self.write(f"bronze/{name}", upsert_changed(self.prior(f"bronze/{name}"),
-                                                        self.snapshot(SNAPSHOTS[name]), keys))
+            source_obs = Observation(f"{name}-source")
+            source = self.snapshot(SNAPSHOTS[name]).observe(
+                source_obs, F.count(F.lit(1)).alias("num_source_rows"))
+            merge_obs = Observation(f"{name}-merge")
+            merged = upsert_changed(self.prior(f"bronze/{name}"), source, keys, with_action=True)
+            self.write(f"bronze/{name}", merged.observe(
+                merge_obs,
+                F.count_if(F.col("__action") == "insert").alias("num_inserted"),
+                F.count_if(F.col("__action") == "update").alias("num_updated"),
+                F.count(F.lit(1)).alias("num_output_rows")).drop("__action"))
+            m = {**source_obs.get, **merge_obs.get}
+            metrics.append((f"bronze.{name}", m["num_source_rows"], m["num_inserted"],
+                            m["num_updated"], m["num_output_rows"]))
         prior_lines = self.prior("bronze/order_details")
-        new_lines = insert_missing(prior_lines, self.snapshot("order_details"), LINE_KEY)
-        self.write("bronze/order_details",
-                   new_lines if prior_lines is None else prior_lines.unionByName(new_lines))
+        lines_obs = Observation("order_details-source")
+        snapshot = self.snapshot("order_details").observe(
+            lines_obs, F.count(F.lit(1)).alias("num_source_rows"))
+        new_obs = Observation("order_details-insert")
+        new_lines = insert_missing(prior_lines, snapshot, LINE_KEY).observe(
+            new_obs, F.count(F.lit(1)).alias("num_inserted"))
+        stored = new_lines if prior_lines is None else prior_lines.unionByName(new_lines)
+        self.write("bronze/order_details", stored)
+        inserted = new_obs.get["num_inserted"]
+        before = 0 if prior_lines is None else self.prior("bronze/order_details").count()
+        metrics.append(("bronze.order_details", lines_obs.get["num_source_rows"], inserted, 0,
+                        before + inserted))
+        self.write("ops/load_metrics", self.spark.createDataFrame(
+            [(t, self.as_of, *rest) for t, *rest in metrics],
+            "tablename string, as_of timestamp, num_source_rows bigint, num_inserted bigint, "
+            "num_updated bigint, num_output_rows bigint"))
 
     def silver(self) -> None:
         b = {n: self.table(f"bronze/{n}") for n in SNAPSHOTS}
@@ -213,7 +238,7 @@ TABLES = {
              "revenue_by_segment", "daily_revenue", "customer_city_activity"],
     "dashboard": ["vip_map_feed", "top_vip_cities", "revenue_by_state_metro", "revenue_series",
                   "inactivity_by_city"],
-    "ops": ["logs", "kpis"],
+    "ops": ["logs", "kpis", "load_metrics"],
 }
 
 

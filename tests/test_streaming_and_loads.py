@@ -98,3 +98,14 @@ def test_first_cycle_equals_general_cycle(spark, small, odd):
         slow_s, slow_q = addr.address_dlq_cycle(bronze, None, None, shortcut=False)
         assert bag(fast_s.collect()) == bag(slow_s.collect())
         assert bag(fast_q.collect()) == bag(slow_q.collect())
+
+
+def test_daily_load_records_merge_counts(spark, small):
+    load = DailyLoad(spark, small, fresh_dir(spark, "dl-metrics"))
+    load.bronze()
+    m = {r.tablename: r for r in load.table("ops/load_metrics").collect()}
+    n = spark.read.parquet(f"{small}/store_orders.parquet").count()
+    orders = m["bronze.orders"]
+    assert (orders.num_source_rows, orders.num_inserted, orders.num_updated, orders.num_output_rows) == (n, n, 0, n)
+    lines = spark.read.parquet(f"{small}/order_details.parquet").count()
+    assert m["bronze.order_details"].num_output_rows == lines
