@@ -167,7 +167,7 @@ def upsert_always(target: DataFrame | None, source: DataFrame, keys: Sequence[st
         return source
     target = target.select(*source.columns)
     kept = target.join(source.filter(_keys_present(keys)).select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(source)
+    return kept.select(*source.columns).unionByName(source)
 
 
 def insert_missing(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -180,7 +180,7 @@ def insert_missing(target: DataFrame | None, source: DataFrame, keys: Sequence[s
     if target is None:
         return source
     seen = target.filter(_keys_present(keys)).select(*keys).distinct()
-    return source.join(seen, keys, "left_anti")
+    return source.join(seen, keys, "left_anti").select(*source.columns)
 
 
 def upsert_columns(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
