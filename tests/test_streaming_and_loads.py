@@ -29,12 +29,33 @@ def test_orders_stream_resumes_without_reapplying(spark, small):
     src = f"{root}/src"
     _split_into_files(spark, orders.filter(F.col("id") % 2 == 0), f"{src}/a", 3)
     stream = spark.readStream.schema(ORDERS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    first = upsert_stream(stream, f"{root}/bronze", f"{root}/ck", ["id"])
+    first = upsert_stream(stream, f"{root}/bronze", f"{root}/ck", ["id"], width=300)
     assert first.count() == orders.filter(F.col("id") % 2 == 0).count()
     _split_into_files(spark, orders.filter(F.col("id") % 2 == 1), f"{src}/b", 2)
     stream = spark.readStream.schema(ORDERS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    final = upsert_stream(stream, f"{root}/bronze", f"{root}/ck", ["id"])
+    final = upsert_stream(stream, f"{root}/bronze", f"{root}/ck", ["id"], width=300)
     assert bag(final.collect()) == bag(orders.collect())
+    # A restart with nothing new leaves the state as it is.
+    again = upsert_stream(stream, f"{root}/bronze", f"{root}/ck", ["id"], width=300)
+    assert bag(again.collect()) == bag(orders.collect())
+
+
+def test_orders_stream_updates_only_touched_buckets(spark):
+    root = fresh_dir(spark, "orders-buckets-test")
+    base = spark.createDataFrame([(1, None, 1, None, None, i) for i in range(0, 1000)],
+                                 "customerId bigint, createdOn timestamp, addressId bigint, deliveryDate date, deliveredOn date, id bigint")
+    base.repartition(1).write.parquet(f"{root}/src/a")
+    stream = spark.readStream.schema(ORDERS).parquet(f"{root}/src/*")
+    upsert_stream(stream, f"{root}/t", f"{root}/ck", ["id"], width=100)
+    change = spark.createDataFrame([(2, None, 1, None, None, 5), (3, None, 1, None, None, None)], base.schema)
+    change.repartition(1).write.parquet(f"{root}/src/b")
+    stream = spark.readStream.schema(ORDERS).parquet(f"{root}/src/*")
+    state = upsert_stream(stream, f"{root}/t", f"{root}/ck", ["id"], width=100)
+    rows = {r.id: r.customerId for r in state.collect() if r.id is not None}
+    assert len(rows) == 1000 and rows[5] == 2 and rows[6] == 1
+    assert state.filter(F.col("id").isNull()).count() == 1
+    manifest = {r.bucket: r.version for r in spark.read.parquet(f"{root}/t/manifest/v=1").collect()}
+    assert manifest[0] == 1 and all(v == 0 for b, v in manifest.items() if b not in (0, -(1 << 62)))
 
 
 def test_weather_stream_restart_counts_once(spark, small):
