@@ -32,12 +32,15 @@ def _with_customer(df: DataFrame, c: DataFrame) -> DataFrame:
     return df.join(cust, df["customer_id"] == cust["c_id"])
 
 
-def vip_customers_by_city(a: DataFrame, o: DataFrame, c: DataFrame) -> DataFrame:
+def vip_customers_by_city(a: DataFrame, o: DataFrame, c: DataFrame,
+                          by_state: bool = False) -> DataFrame:
     """city, total_vip_customers: distinct customers with status exactly VIP who
-    ordered to each city name (same-named cities of different states merge)."""
+    ordered to each city name (same-named cities of different states merge).
+    With ``by_state`` the groups are (state, city) and a state column leads."""
     vip = c.filter(F.col("status") == "VIP")
     rows = _with_customer(_orders_at(a, o), vip)
-    return (rows.groupBy(F.col("a_city").alias("city"))
+    keys = [F.col("a_state").alias("state")] if by_state else []
+    return (rows.groupBy(*keys, F.col("a_city").alias("city"))
             .agg(F.count_distinct("c_id").alias("total_vip_customers")))
 
 

@@ -31,13 +31,15 @@ def day(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d")).cast("date")
 
 
-def conform_customers(bronze: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def conform_customers(bronze: DataFrame, as_of: dt.datetime = AS_OF,
+                      drop_invalid: bool = False) -> DataFrame:
     """id, type, status, created_on, is_valid — one row per bronze row.
 
     type = first character upper, rest lower; status likewise unless it is
     exactly ``VIP``; NULL becomes ``None``. Valid: id and created_on present,
     type Affiliate or Individual, status Regular or VIP, created between
-    2000-01-01 and ``as_of`` inclusive.
+    2000-01-01 and ``as_of`` inclusive. Invalid rows are kept unless
+    ``drop_invalid``.
     """
     status = F.col("status")
     out = bronze.select(
@@ -49,14 +51,16 @@ def conform_customers(bronze: DataFrame, as_of: dt.datetime = AS_OF) -> DataFram
              & F.col("type").isin("Affiliate", "Individual")
              & F.col("status").isin("Regular", "VIP")
              & F.col("created_on").between(ts(EARLIEST), ts(as_of)))
-    return out.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
+    out = out.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
+    return out.filter("is_valid") if drop_invalid else out
 
 
-def conform_products(bronze: DataFrame) -> DataFrame:
+def conform_products(bronze: DataFrame, drop_invalid: bool = False) -> DataFrame:
     """codes, descriptions, id, price, is_valid — one row per bronze row.
 
     Valid: no NULLs, a 10-character code, a non-empty description (blank
-    counts as non-empty) and a positive price.
+    counts as non-empty) and a positive price. Invalid rows are kept unless
+    ``drop_invalid``.
     """
     out = bronze.select(F.col("Codes").alias("codes"), F.col("Descriptions").alias("descriptions"),
                         "id", "price")
@@ -64,7 +68,8 @@ def conform_products(bronze: DataFrame) -> DataFrame:
              & F.col("id").isNotNull() & F.col("price").isNotNull()
              & (F.length("codes") == 10) & (F.length("descriptions") > 0)
              & (F.col("price") > 0))
-    return out.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
+    out = out.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
+    return out.filter("is_valid") if drop_invalid else out
 
 
 def rename_orders(bronze: DataFrame) -> DataFrame:
@@ -102,10 +107,13 @@ def order_line_ok() -> Column:
                       & (F.col("Quantity") > 0), F.lit(False))
 
 
-def conform_order_details(bronze: DataFrame) -> DataFrame:
+def conform_order_details(bronze: DataFrame, drop_invalid: bool = False) -> DataFrame:
     """order_id, item_id, quantity: quantity summed per (order, item) over all
     lines, repeats, zero and negative quantities included; NULL keys group
-    together. Partial aggregation runs before the shuffle."""
+    together. Partial aggregation runs before the shuffle. With
+    ``drop_invalid`` only lines passing :func:`order_line_ok` are summed."""
+    if drop_invalid:
+        bronze = bronze.filter(order_line_ok())
     return (bronze.groupBy(F.col("OrderId").alias("order_id"), F.col("ItemId").alias("item_id"))
             .agg(F.sum("Quantity").alias("quantity")))
 

@@ -122,3 +122,27 @@ def test_order_line_issues_brute_force(spark):
     got = sorted(((r.OrderId, r.ItemId, r.Quantity, tuple(r.reasons))
                   for r in order_line_issues(od, orders, items).collect()), key=repr)
     assert got == want
+
+
+def test_corrected_variants(spark, small):
+    from furrow.plans import reports
+    from pyspark.sql import functions as F
+    s = silver.load_silver(spark, small)
+    merged = {r.city: r.total_vip_customers for r in reports.vip_customers_by_city(s.addresses, s.orders, s.customers).collect()}
+    split = reports.vip_customers_by_city(s.addresses, s.orders, s.customers, by_state=True).collect()
+    assert split and split[0].__fields__[:2] == ["state", "city"]
+    for city, n in merged.items():
+        assert n <= sum(r.total_vip_customers for r in split if r.city == city)
+    cust = spark.read.parquet(f"{small}/customers.parquet")
+    kept = silver.conform_customers(cust, drop_invalid=True)
+    assert kept.filter(~F.col("is_valid")).count() == 0
+    assert kept.count() == silver.conform_customers(cust).filter("is_valid").count()
+    lines = spark.read.parquet(f"{small}/order_details.parquet")
+    clean = silver.conform_order_details(lines, drop_invalid=True)
+    assert clean.filter(F.col("order_id").isNull() | F.col("item_id").isNull()).count() == 0
+    w = spark.read.parquet(f"{small}/weather.parquet")
+    r = spark.read.parquet(f"{small}/restaurants.parquet")
+    g = spark.read.parquet(f"{small}/gazetteer.parquet")
+    inner = weather_restaurants(w, r, g).count()
+    left = weather_restaurants(w, r, g, how="left")
+    assert left.count() >= inner and left.filter(F.col("id").isNull()).count() > 0
