@@ -1,100 +1,33 @@
 """Streaming bronze load of order snapshots.
 
 Each micro-batch is merged into the bronze table with the change-only
-upsert. Parquet has no MERGE, so the table is kept in id-range buckets:
-bucket ``b`` holds ids in ``[b * width, (b + 1) * width)``. A batch reads
-only the buckets its rows fall in, merges them and writes them as version N
-(``data/v=N/bucket=b``); a small manifest (one row per live bucket) records
-which version holds each bucket. Orders arrive roughly in id order, so a
+upsert. The table is kept in id-range buckets (ids ``[b * width, (b + 1) *
+width)``; see :mod:`furrow.streaming.buckets`), so a batch reads and rewrites
+only the buckets its rows fall in. Orders arrive roughly in id order, so a
 batch touches few buckets and its cost follows the batch, not the table.
-
-A batch that re-runs after a failure rewrites its own version and manifest;
-the checkpoint never re-applies a committed batch.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.merge import upsert_changed
+from furrow.streaming.buckets import merge_batch, read_table
 from furrow.streaming.runner import run_available
 
-BUCKET = "__bucket"
-
-
-def _bucket(keys: list[str], width: int):
-    return F.floor(F.col(keys[0]) / F.lit(width)).cast("long")
-
-
-def manifest_path(table: str, batch_id: int) -> str:
-    return f"{table}/manifest/v={batch_id}"
-
-
-def _read_manifest(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(manifest_path(table, batch_id))
-    except AnalysisException:
-        return None
-
-
-def _bucket_paths(table: str, manifest_rows: list[dict]) -> list[str]:
-    return [f"{table}/data/v={r['version']}/{BUCKET}={r['bucket']}" for r in manifest_rows]
-
-
-def _read_buckets(spark: SparkSession, table: str, live: dict[int, int], columns) -> DataFrame | None:
-    paths = _bucket_paths(table, [{"bucket": b, "version": v} for b, v in sorted(live.items())])
-    if not paths:
-        return None
-    return spark.read.option("basePath", f"{table}/data").parquet(*paths).select(*columns)
-
-
-def _live(spark: SparkSession, table: str, before: int | None = None) -> tuple[int | None, dict[int, int]]:
-    """The newest manifest (below ``before`` when given) as (batch, bucket -> version)."""
-    try:
-        versions = spark.read.parquet(f"{table}/manifest").select("v").distinct()
-    except AnalysisException:
-        return None, {}
-    if before is not None:
-        versions = versions.filter(F.col("v") < before)
-    newest = versions.agg(F.max("v")).first()[0]
-    if newest is None:
-        return None, {}
-    rows = _read_manifest(spark, table, newest).collect()
-    return newest, {r["bucket"]: r["version"] for r in rows}
-
-
-def read_state(spark: SparkSession, table: str, columns) -> DataFrame | None:
-    """The newest committed state of a table written by :func:`upsert_stream`."""
-    _, live = _live(spark, table)
-    return _read_buckets(spark, table, live, columns)
-
 
 def upsert_stream(stream: DataFrame, table: str, checkpoint: str, keys: list[str],
                   width: int = 1 << 20) -> DataFrame | None:
     """Merge every micro-batch of ``stream`` into ``table``; returns the final state.
 
     ``keys[0]`` must be a numeric id (it places rows in buckets); rows with a
-    NULL id go to their own bucket and are never matched.
+    NULL id share one bucket and are never matched.
     """
-    spark = stream.sparkSession
-    columns = stream.columns
-    null_bucket = -(1 << 62)
+    bucket = F.floor(F.col(keys[0]) / F.lit(width)).cast("long")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BUCKET, F.coalesce(_bucket(keys, width), F.lit(null_bucket)))
-        # One row per touched bucket: bounded by the batch and the bucket count.
-        touched = {r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()}
-        _, live = _live(spark, table, before=batch_id)
-        previous = _read_buckets(spark, table, {b: v for b, v in live.items() if b in touched}, columns)
-        merged = upsert_changed(previous, tagged.drop(BUCKET), keys)
-        (merged.withColumn(BUCKET, F.coalesce(_bucket(keys, width), F.lit(null_bucket)))
-         .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(f"{table}/data/v={batch_id}"))
-        live.update({b: batch_id for b in touched})
-        (spark.createDataFrame(sorted(live.items()), "bucket bigint, version bigint")
-         .coalesce(1).write.mode("overwrite").parquet(manifest_path(table, batch_id)))
+    def each(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, table, keys, bucket, upsert_changed)
 
-    run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
-    return read_state(spark, table, columns)
+    run_available(stream.writeStream.foreachBatch(each), checkpoint)
+    return read_table(stream.sparkSession, table, stream.columns)

@@ -55,7 +55,8 @@ def test_orders_stream_updates_only_touched_buckets(spark):
     assert len(rows) == 1000 and rows[5] == 2 and rows[6] == 1
     assert state.filter(F.col("id").isNull()).count() == 1
     manifest = {r.bucket: r.version for r in spark.read.parquet(f"{root}/t/manifest/v=1").collect()}
-    assert manifest[0] == 1 and all(v == 0 for b, v in manifest.items() if b not in (0, -(1 << 62)))
+    assert manifest["0"] == 1 and manifest["__null__"] == 1
+    assert all(v == 0 for b, v in manifest.items() if b not in ("0", "__null__"))
 
 
 def test_weather_stream_restart_counts_once(spark, small):
@@ -70,6 +71,10 @@ def test_weather_stream_restart_counts_once(spark, small):
     out = weather_cell_daily(stream, f"{root}/out", f"{root}/ck")
     from furrow.plans.weather import cell_daily_stats
     assert bag(out.collect()) == bag(cell_daily_stats(weather).collect())
+    # The second batch only rewrote the month buckets of its own rows.
+    from furrow.streaming.buckets import live_buckets
+    live = live_buckets(spark, f"{root}/out")
+    assert live and all((int(b[5:7]) > 6) == (v > 0) for b, v in live.items())
 
 
 def test_daily_load_restart_equals_uninterrupted(spark, small):
