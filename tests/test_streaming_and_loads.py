@@ -4,7 +4,6 @@ address queue settles after repeated cycles."""
 from __future__ import annotations
 
 import datetime as dt
-import shutil
 
 from pyspark.sql import functions as F
 
