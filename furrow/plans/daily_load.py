@@ -6,12 +6,15 @@ reads what earlier steps wrote (which also cuts the lineage) and the previous
 run's tables from ``previous``. A finished step leaves a marker, and a
 restarted run skips marked steps, so a run stopped midway and started again
 ends with the same tables as an uninterrupted run and applies no merge twice.
+Independent tables of a step are written as concurrent Spark jobs
+(``parallel_writes``), which keeps the executors busy while small jobs start.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,9 +41,11 @@ class DailyLoad:
     """One dated run of the load into ``root``."""
 
     def __init__(self, spark: SparkSession, source: str, root: str,
-                 as_of: dt.datetime = silver.AS_OF, previous: str | None = None):
+                 as_of: dt.datetime = silver.AS_OF, previous: str | None = None,
+                 parallel_writes: int = 4):
         self.spark, self.source, self.root = spark, source, root.rstrip("/")
         self.as_of, self.previous = as_of, previous
+        self.parallel_writes = parallel_writes
         self.written: list[str] = []
 
     # -- storage ------------------------------------------------------------
@@ -67,6 +72,15 @@ class DailyLoad:
         df.write.mode("overwrite").parquet(self.path(name))
         self.written.append(name)
 
+    def write_all(self, tables: dict[str, Callable[[], DataFrame]]) -> None:
+        """Write independent tables as concurrent Spark jobs; any failure fails the step."""
+        def one(item: tuple[str, Callable[[], DataFrame]]) -> None:
+            name, build = item
+            self.write(name, build())
+        with ThreadPoolExecutor(max_workers=max(1, self.parallel_writes)) as pool:
+            for _ in pool.map(one, tables.items()):
+                pass
+
     def snapshot(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source, name)
 
@@ -79,22 +93,25 @@ class DailyLoad:
          .write.mode("overwrite").parquet(self.path(f"_steps/{step}")))
 
     # -- steps --------------------------------------------------------------
-    def bronze(self) -> None:
-        metrics = []
-        for name, keys in BRONZE_KEYS.items():
-            source_obs = Observation(f"{name}-source")
-            source = self.snapshot(SNAPSHOTS[name]).observe(
-                source_obs, F.count(F.lit(1)).alias("num_source_rows"))
-            merge_obs = Observation(f"{name}-merge")
-            merged = upsert_changed(self.prior(f"bronze/{name}"), source, keys, with_action=True)
-            self.write(f"bronze/{name}", merged.observe(
-                merge_obs,
-                F.count_if(F.col("__action") == "insert").alias("num_inserted"),
-                F.count_if(F.col("__action") == "update").alias("num_updated"),
-                F.count(F.lit(1)).alias("num_output_rows")).drop("__action"))
-            m = {**source_obs.get, **merge_obs.get}
-            metrics.append((f"bronze.{name}", m["num_source_rows"], m["num_inserted"],
-                            m["num_updated"], m["num_output_rows"]))
+    def _merge_snapshot(self, name: str, keys: list[str]) -> tuple:
+        """Upsert one snapshot into its bronze table, counting the load's rows
+        with observations collected during the write job itself."""
+        source_obs = Observation(f"{name}-source")
+        source = self.snapshot(SNAPSHOTS[name]).observe(
+            source_obs, F.count(F.lit(1)).alias("num_source_rows"))
+        merge_obs = Observation(f"{name}-merge")
+        merged = upsert_changed(self.prior(f"bronze/{name}"), source, keys, with_action=True)
+        self.write(f"bronze/{name}", merged.observe(
+            merge_obs,
+            F.count_if(F.col("__action") == "insert").alias("num_inserted"),
+            F.count_if(F.col("__action") == "update").alias("num_updated"),
+            F.count(F.lit(1)).alias("num_output_rows")).drop("__action"))
+        m = {**source_obs.get, **merge_obs.get}
+        return (f"bronze.{name}", m["num_source_rows"], m["num_inserted"], m["num_updated"],
+                m["num_output_rows"])
+
+    def _insert_lines(self) -> tuple:
+        """Insert-only load of order lines, counted the same way."""
         prior_lines = self.prior("bronze/order_details")
         lines_obs = Observation("order_details-source")
         snapshot = self.snapshot("order_details").observe(
@@ -105,9 +122,15 @@ class DailyLoad:
         stored = new_lines if prior_lines is None else prior_lines.unionByName(new_lines)
         self.write("bronze/order_details", stored)
         inserted = new_obs.get["num_inserted"]
-        before = 0 if prior_lines is None else self.prior("bronze/order_details").count()
-        metrics.append(("bronze.order_details", lines_obs.get["num_source_rows"], inserted, 0,
-                        before + inserted))
+        before = 0 if prior_lines is None else prior_lines.count()
+        return ("bronze.order_details", lines_obs.get["num_source_rows"], inserted, 0,
+                before + inserted)
+
+    def bronze(self) -> None:
+        jobs = [lambda n=n, k=k: self._merge_snapshot(n, k) for n, k in BRONZE_KEYS.items()]
+        jobs.append(self._insert_lines)
+        with ThreadPoolExecutor(max_workers=max(1, self.parallel_writes)) as pool:
+            metrics = list(pool.map(lambda job: job(), jobs))
         self.write("ops/load_metrics", self.spark.createDataFrame(
             [(t, self.as_of, *rest) for t, *rest in metrics],
             "tablename string, as_of timestamp, num_source_rows bigint, num_inserted bigint, "
@@ -115,25 +138,31 @@ class DailyLoad:
 
     def silver(self) -> None:
         b = {n: self.table(f"bronze/{n}") for n in SNAPSHOTS}
-        self.write("silver/customers", upsert_changed(
-            self.prior("silver/customers"), silver.conform_customers(b["customers"], self.as_of), ["id"]))
-        self.write("silver/items", upsert_changed(
-            self.prior("silver/items"), silver.conform_products(b["items"]), ["id"]))
-        self.write("silver/orders", upsert_changed(
-            self.prior("silver/orders"), silver.conform_orders(b["orders"], self.as_of), ["id"]))
-        self.write("silver/order_details", upsert_changed(
-            self.prior("silver/order_details"), silver.conform_order_details(b["order_details"]),
-            ["order_id", "item_id"]))
-        new_silver, new_queue = addr.address_dlq_cycle(
-            b["addresses"], self.prior("silver/addresses"), self.prior("silver/addresses_dlq"),
-            self.as_of)
-        self.write("silver/addresses_dlq", new_queue)
-        self.write("silver/addresses", new_silver)
+
+        def addresses() -> tuple[DataFrame, DataFrame]:
+            return addr.address_dlq_cycle(b["addresses"], self.prior("silver/addresses"),
+                                          self.prior("silver/addresses_dlq"), self.as_of)
+
+        self.write_all({
+            "silver/customers": lambda: upsert_changed(
+                self.prior("silver/customers"), silver.conform_customers(b["customers"], self.as_of), ["id"]),
+            "silver/items": lambda: upsert_changed(
+                self.prior("silver/items"), silver.conform_products(b["items"]), ["id"]),
+            "silver/orders": lambda: upsert_changed(
+                self.prior("silver/orders"), silver.conform_orders(b["orders"], self.as_of), ["id"]),
+            "silver/order_details": lambda: upsert_changed(
+                self.prior("silver/order_details"), silver.conform_order_details(b["order_details"]),
+                ["order_id", "item_id"]),
+            "silver/addresses_dlq": lambda: addresses()[1],
+            "silver/addresses": lambda: addresses()[0],
+        })
 
     def lookups(self) -> None:
-        self.write("silver/metropolitan_cities", lookups.metropolitan_cities(
-            self.snapshot("statistical_areas"), self.snapshot("state_geocodes")))
-        self.write("silver/state_capital_cities", lookups.state_capitals(self.snapshot("landing_files")))
+        self.write_all({
+            "silver/metropolitan_cities": lambda: lookups.metropolitan_cities(
+                self.snapshot("statistical_areas"), self.snapshot("state_geocodes")),
+            "silver/state_capital_cities": lambda: lookups.state_capitals(self.snapshot("landing_files")),
+        })
 
     def enrichment(self) -> None:
         self.write("silver/addressline_enriched", enrich.enrich_addresses(
@@ -166,29 +195,30 @@ class DailyLoad:
             "customer_deliveries": lambda: reports.customer_deliveries(o, c),
             "daily_orders_by_city": lambda: reports.daily_orders_by_city(a, o),
         }
-        for name, build in outputs.items():
-            self.write(f"gold/{name}", build())
+        self.write_all({f"gold/{name}": build for name, build in outputs.items()})
 
     def marts(self) -> None:
         s = self._silver()
         a, o, c = s.addresses, s.orders, s.customers
         ae = self.table("silver/addressline_enriched")
         mc, cap = self.table("silver/metropolitan_cities"), self.table("silver/state_capital_cities")
-        self.write("gold/city_centroids", marts.city_centroids(ae))
-        self.write("gold/vip_city_points", marts.vip_city_points(
-            self.table("gold/vip_customers_by_city"), self.table("gold/city_centroids")))
-        self.write("gold/revenue_by_segment", marts.revenue_by_segment(
-            o, a, c, s.order_details, s.items, ae, mc, cap))
-        self.write("gold/daily_revenue", marts.daily_revenue(o, s.order_details, s.items))
-        self.write("gold/customer_city_activity", marts.customer_city_activity(a, o, c))
-        self.write("dashboard/vip_map_feed", marts.vip_map_feed(self.table("gold/vip_city_points")))
-        self.write("dashboard/top_vip_cities",
-                   reports.dashboard_top_cities(self.table("gold/vip_customers_by_city")))
-        self.write("dashboard/revenue_by_state_metro",
-                   marts.revenue_by_state_metro(self.table("gold/revenue_by_segment")))
-        self.write("dashboard/revenue_series", marts.revenue_series(self.table("gold/daily_revenue")))
-        self.write("dashboard/inactivity_by_city",
-                   marts.inactivity_by_city(self.table("gold/customer_city_activity")))
+        t = self.table
+        self.write_all({
+            "gold/city_centroids": lambda: marts.city_centroids(ae),
+            "gold/revenue_by_segment": lambda: marts.revenue_by_segment(
+                o, a, c, s.order_details, s.items, ae, mc, cap),
+            "gold/daily_revenue": lambda: marts.daily_revenue(o, s.order_details, s.items),
+            "gold/customer_city_activity": lambda: marts.customer_city_activity(a, o, c),
+            "dashboard/top_vip_cities": lambda: reports.dashboard_top_cities(t("gold/vip_customers_by_city")),
+        })
+        self.write_all({
+            "gold/vip_city_points": lambda: marts.vip_city_points(
+                t("gold/vip_customers_by_city"), t("gold/city_centroids")),
+            "dashboard/revenue_by_state_metro": lambda: marts.revenue_by_state_metro(t("gold/revenue_by_segment")),
+            "dashboard/revenue_series": lambda: marts.revenue_series(t("gold/daily_revenue")),
+            "dashboard/inactivity_by_city": lambda: marts.inactivity_by_city(t("gold/customer_city_activity")),
+        })
+        self.write("dashboard/vip_map_feed", marts.vip_map_feed(t("gold/vip_city_points")))
 
     def logs(self) -> None:
         landing = self.snapshot("landing_files")
