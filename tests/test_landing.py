@@ -99,6 +99,8 @@ def test_documents(spark):
         '{"_id": "a-1", "name": "Case", "type": "tablet", "price": 2.5, "available": true, "warranty_years": 1}',
         '{"_id": {"$oid": "00ff"}, "type": ["accessory", "cable"], "for": "a-1"}',
         '',
+        '   ',
+        'not json {',
         '{"_id": "p-2", "type": "service", "monthly_price": 9.5, "limits": {"data": {"units": "gb", "n": "unlimited", "over_rate": 0.1}, "sms": {"units": "t", "n": 300}}, '
         '"additional_tarriffs": [{"kind": "fee", "amount": 3}, {"kind": "tax", "amount": {"percent_of_service": 0.05}}]}',
     ])
