@@ -43,3 +43,21 @@ def test_partition_filters_prune_folders(spark, small):
     assert files and all("year=2022/month=3/" in f for f in files)
     counts = read_partitioned(spark, path).groupBy(F.spark_partition_id()).count()
     assert counts.count() >= 1
+
+
+def test_no_single_partition_exchange_over_fact_rows(spark, small):
+    names = ["vip_customers_by_city", "orders_by_address", "customer_ids_by_segment",
+             "low_activity_affiliates", "city_delivery_stats", "order_lines_full",
+             "monthly_order_ids_by_state", "customer_deliveries", "daily_orders_by_city_totals",
+             "revenue_by_segment", "daily_revenue", "customer_city_activity", "cells_versions",
+             "weather_cell_day_dedup", "address_geocode_fallback"]
+    for name in names:
+        df = getattr(jobs, name)(spark, small)
+        df.write.format("noop").mode("overwrite").save()
+        assert "SinglePartition" not in plan(df), name
+
+
+def test_top_ranks_are_cut_before_the_single_ranking_task(spark, small):
+    p = plan(jobs.top_vip_cities(spark, small))
+    single = p.index("Exchange SinglePartition")
+    assert "WindowGroupLimit" in p[single:] and "Partial" in p[single:]
