@@ -48,123 +48,149 @@ def _enriched(spark: SparkSession, folder: str, s: silver.Silver | None = None,
 # --- gold reports -----------------------------------------------------------
 
 def vip_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct VIP customers who ordered to each city name."""
     s = _silver(spark, folder)
     return reports.vip_customers_by_city(s.addresses, s.orders, s.customers)
 
 
 def approx_vip_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct VIP customers per city name (HyperLogLog++), for
+    order volumes where exact distinct counting is too costly."""
     s = _silver(spark, folder)
     return reports.approx_vip_customers_by_city(s.addresses, s.orders, s.customers)
 
 
 def top_vip_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities with dense VIP-count rank 1 to 5; ties can add rows."""
     return reports.top_vip_cities(vip_customers_by_city(spark, folder))
 
 
 def dashboard_top_vip_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly the first five cities by VIP count, ties broken by city name."""
     return reports.dashboard_top_cities(vip_customers_by_city(spark, folder))
 
 
 def orders_by_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct delivered orders per address line text."""
     s = _silver(spark, folder)
     return reports.orders_by_address(s.addresses, s.orders)
 
 
 def customers_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular and VIP customer counts per type with a Total row."""
     return reports.customers_by_type(_silver(spark, folder).customers)
 
 
 def customers_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer counts by type and status with per-type subtotals and a grand total."""
     return reports.customers_rollup(_silver(spark, folder).customers)
 
 
 def customer_ids_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Ascending customer ids per type and status."""
     return reports.customer_ids_by_segment(_silver(spark, folder).customers)
 
 
 def low_activity_affiliates(spark: SparkSession, folder: str) -> DataFrame:
+    """Affiliates with orders but no Monday-based week of five or more orders."""
     s = _silver(spark, folder)
     return reports.low_activity_affiliates(s.addresses, s.orders, s.customers)
 
 
 def vip_coupons(spark: SparkSession, folder: str) -> DataFrame:
+    """Coupon amount per VIP customer: five per distinct order to a metropolitan city."""
     s = _silver(spark, folder)
     return reports.vip_coupons(s.addresses, s.orders, s.customers, _metro(spark, folder))
 
 
 def city_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-weighted delivery days and orders per active day, per state and city."""
     s = _silver(spark, folder)
     return reports.city_delivery_stats(s.addresses, s.orders)
 
 
 def avg_delivery_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delivery days per city name, unrounded."""
     s = _silver(spark, folder)
     return reports.avg_delivery_by_city(s.addresses, s.orders)
 
 
 def delays_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders delivered more than seven days after creation, metropolitan versus regional."""
     s = _silver(spark, folder)
     return reports.delays_by_order_type(s.addresses, s.orders, _metro(spark, folder))
 
 
 def delays_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders delivered more than seven days after creation, per customer type."""
     s = _silver(spark, folder)
     return reports.delays_by_customer_type(s.orders, s.customers)
 
 
 def capital_vs_state_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state capital's order count next to its whole state's."""
     s = _silver(spark, folder)
     return reports.capital_vs_state_orders(s.addresses, s.orders, _capitals(spark, folder))
 
 
 def order_lines_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with item, customer, delivery details, line and order totals and lookup flags."""
     s = _silver(spark, folder)
     return reports.order_lines_full(s.orders, s.order_details, s.items, s.customers, s.addresses,
                                     _metro(spark, folder), _capitals(spark, folder))
 
 
 def order_detail_lookup(spark: SparkSession, folder: str, order_id: int | None = None) -> DataFrame:
+    """The full lines of one order (by default the smallest order id with lines)."""
     s = _silver(spark, folder)
     return reports.order_detail(s.orders, s.order_details, s.items, s.customers, s.addresses,
                                 _metro(spark, folder), _capitals(spark, folder), order_id)
 
 
 def order_header(spark: SparkSession, folder: str, order_id: int | None = None) -> DataFrame:
+    """One order with its order, address and customer columns (by default the lowest id)."""
     s = _silver(spark, folder)
     return reports.order_header(s.orders, s.addresses, s.customers, order_id)
 
 
 def monthly_order_ids_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Ascending order ids per state and creation month."""
     s = _silver(spark, folder)
     return reports.monthly_order_ids_by_state(s.addresses, s.orders)
 
 
 def monthly_order_counts_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts per state and creation month."""
     s = _silver(spark, folder)
     return reports.monthly_order_counts_by_state(s.addresses, s.orders)
 
 
 def affiliate_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of orders per affiliate customer."""
     s = _silver(spark, folder)
     return reports.affiliate_order_counts(s.orders, s.customers)
 
 
 def customer_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and delivery day: the day's orders, delivery days and all-time orders."""
     s = _silver(spark, folder)
     return reports.customer_deliveries(s.orders, s.customers)
 
 
 def daily_orders_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders per city name and delivery day."""
     s = _silver(spark, folder)
     return reports.daily_orders_by_city(s.addresses, s.orders)
 
 
 def daily_orders_by_city_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily delivered orders per city with the city's delivery days and all-time orders."""
     s = _silver(spark, folder)
     return reports.daily_orders_by_city_totals(s.addresses, s.orders)
 
 
 def delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per state."""
     s = _silver(spark, folder)
     return reports.delivery_days_quantiles(s.addresses, s.orders)
 
@@ -172,20 +198,24 @@ def delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # --- marts and dashboard feeds ----------------------------------------------
 
 def city_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean position of each enriched (state, city), for maps."""
     return marts.city_centroids(_enriched(spark, folder, ids=False))
 
 
 def vip_city_points(spark: SparkSession, folder: str) -> DataFrame:
+    """City centroids with their VIP customer counts, for maps."""
     s = _silver(spark, folder)
     vip = reports.vip_customers_by_city(s.addresses, s.orders, s.customers)
     return marts.vip_city_points(vip, marts.city_centroids(_enriched(spark, folder, s, ids=False)))
 
 
 def vip_map_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """VIP map points above a minimum count with circle radius and map centre."""
     return marts.vip_map_feed(vip_city_points(spark, folder))
 
 
 def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders, priced line count and revenue by state, segment and lookup flags."""
     s = _silver(spark, folder)
     return marts.revenue_by_segment(s.orders, s.addresses, s.customers, s.order_details, s.items,
                                     _enriched(spark, folder, s, ids=False), _metro(spark, folder),
@@ -193,24 +223,29 @@ def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_state_metro(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders, priced line count and revenue per state and metropolitan flag."""
     return marts.revenue_by_state_metro(revenue_by_segment(spark, folder))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, line count and distinct orders per delivery day."""
     s = _silver(spark, folder)
     return marts.daily_revenue(s.orders, s.order_details, s.items)
 
 
 def revenue_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue as a date and value series."""
     return marts.revenue_series(daily_revenue(spark, folder))
 
 
 def customer_city_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and customer, whether no Monday-based week reached five orders."""
     s = _silver(spark, folder)
     return marts.customer_city_activity(s.addresses, s.orders, s.customers)
 
 
 def inactivity_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and city: the dashboard's inactive count, never-reached count and all customers."""
     return marts.inactivity_by_city(customer_city_activity(spark, folder))
 
 
@@ -222,31 +257,38 @@ def _bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def silver_customers_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze customers conformed and flagged (invalid rows kept)."""
     return silver.conform_customers(_bronze(spark, folder, "customers"))
 
 
 def silver_products_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze items renamed and flagged (invalid rows kept)."""
     return silver.conform_products(_bronze(spark, folder, "products"))
 
 
 def silver_orders_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete, plausibly dated orders delivered after creation."""
     return _silver(spark, folder).orders
 
 
 def silver_order_details_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity summed per order and item over all raw lines."""
     return silver.conform_order_details(_bronze(spark, folder, "order_details"))
 
 
 def silver_addresses_dlq_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver addresses after one validation and repair cycle."""
     return _silver(spark, folder).addresses
 
 
 def address_dlq_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The address queue after one cycle: rejects that repair could not fix."""
     _, queue = addr.address_dlq_cycle(_bronze(spark, folder, "addresses"), None, None, AS_OF)
     return queue
 
 
 def address_dlq_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The repair step alone over the first validation's rejects."""
     return addr.first_rejects_repaired(_bronze(spark, folder, "addresses"))
 
 
@@ -266,14 +308,17 @@ def address_dlq_repeated_cycles(spark: SparkSession, folder: str, days: int = 3)
 
 
 def address_pattern_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw address, whether line and place names have the expected shape."""
     return addr.pattern_flags(_bronze(spark, folder, "addresses"))
 
 
 def clean_address_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw address text reduced to ASCII letters, digits, apostrophes and single spaces."""
     return addr.clean_address_text(_bronze(spark, folder, "addresses"))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing the silver rules per shop table."""
     from furrow.plans.quality import validation_report as report
     sess.use_utc(spark)
     return report(*(read_table(spark, folder, n) for n in
@@ -284,33 +329,40 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- lookups and enrichment -------------------------------------------------
 
 def metropolitan_cities_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The metropolitan-city lookup from statistical areas and state codes."""
     return _metro(spark, folder)
 
 
 def state_capitals_build(spark: SparkSession, folder: str) -> DataFrame:
+    """State capitals from the landing JSON file with postal abbreviations."""
     return _capitals(spark, folder)
 
 
 def address_geocode_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Gazetteer answer per distinct silver address, with the fallback query where needed."""
     s = _silver(spark, folder)
     return enrich.geocode_fallback_report(s.addresses, read_table(spark, folder, "gazetteer"))
 
 
 def address_lines_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched address dimension of a first run, with dense ids."""
     return _enriched(spark, folder)
 
 
 def address_enrich_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched dimension grown by yearly runs, ids continuing between runs."""
     from furrow.plans.enrich_runs import enrich_by_creation_year
     s = _silver(spark, folder)
     return enrich_by_creation_year(s.addresses, read_table(spark, folder, "gazetteer"))
 
 
 def address_match_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Street edit distance and house numbers of each enriched address."""
     return enrich.match_scores(_enriched(spark, folder))
 
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete the enriched dimension is against silver addresses."""
     s = _silver(spark, folder)
     return enrich.coverage(s.addresses, _enriched(spark, folder, s, ids=False))
 
@@ -331,26 +383,31 @@ def cells_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cells_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The two newest versions of every personal_data cell."""
     from furrow.plans import cells
     return cells.versions(_cells(spark, folder), family="personal_data", n=2)
 
 
 def cells_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest value of every cell."""
     from furrow.plans import cells
     return cells.snapshot(_cells(spark, folder))
 
 
 def cells_where(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest cells of rows whose latest age is >= '40' as text, or that have no age."""
     from furrow.plans import cells
     return cells.where(cells.snapshot(_cells(spark, folder)), "personal_data", "age", ">=", "40")
 
 
 def cells_where_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells_where rows whose qualifier starts with 'sur' or 'ro'."""
     from furrow.plans import cells
     return cells.with_qualifier_prefix(cells_where(spark, folder), ["sur", "ro"])
 
 
 def cells_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows holding a latest cell equal to 'Spark'."""
     from furrow.plans import cells
     return cells.count_rows_with_value(cells.snapshot(_cells(spark, folder)), "Spark")
 
@@ -368,17 +425,20 @@ def logs_to_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Log records numbered newest first by parsed time."""
     from furrow.plans import logs
     sess.use_utc(spark)
     return logs.recent_logs(logs.logs_to_table(read_table(spark, folder, "landing_files")))
 
 
 def normalize_product_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mixed-shape product JSON documents as one typed table."""
     from furrow.plans.documents import normalize_documents
     return normalize_documents(read_table(spark, folder, "landing_files"))
 
 
 def dump_customers_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers Ctrl-A dump parts as one all-string table."""
     from furrow.sources.delimited import DUMP_COLUMNS, read_dump_table
     return read_dump_table(read_table(spark, folder, "landing_files"), "dump/customers/",
                            DUMP_COLUMNS["customers"])
@@ -395,6 +455,7 @@ def dump_products_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts per dump part file, per table and in total."""
     from furrow.sources.delimited import dump_row_counts as counts
     return counts(read_table(spark, folder, "landing_files"))
 
@@ -412,17 +473,20 @@ def load_kpis(spark: SparkSession, folder: str) -> DataFrame:
 # --- weather and restaurants -------------------------------------------------
 
 def restaurant_coordinate_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Restaurant coordinates with missing ones taken from the gazetteer."""
     from furrow.plans import weather
     return weather.backfill_coordinates(read_table(spark, folder, "restaurants"),
                                         read_table(spark, folder, "gazetteer")).select("id", "lat", "lng")
 
 
 def restaurant_geohash(spark: SparkSession, folder: str) -> DataFrame:
+    """Each restaurant's 4-character geohash cell."""
     from furrow.plans import weather
     return weather.restaurant_cells(read_table(spark, folder, "restaurants")).select("id", "geohash")
 
 
 def weather_cell_day_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One weather reading per geohash cell and day."""
     from furrow.plans import weather
     return weather.weather_cell_day(read_table(spark, folder, "weather"))
 
@@ -441,6 +505,7 @@ def weather_restaurant_enrichment(spark: SparkSession, folder: str) -> DataFrame
 
 
 def weather_partitioned_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather written as a year/month/day partitioned folder and read back."""
     from furrow.sources.files import read_partitioned, write_partitioned
     w = read_table(spark, folder, "weather")
     path = sess.fresh_dir(spark, "weather")
@@ -451,6 +516,7 @@ def weather_partitioned_roundtrip(spark: SparkSession, folder: str) -> DataFrame
 # --- streaming -----------------------------------------------------------------
 
 def orders_stream_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Order snapshot rows upserted into bronze as a restartable stream."""
     from furrow.sources.tables import read_stream_table
     from furrow.streaming.orders import upsert_stream
     root = sess.fresh_dir(spark, "orders-stream")
@@ -459,6 +525,7 @@ def orders_stream_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue kept up to date from a stream of raw order lines."""
     from furrow.sources.tables import read_stream_table
     from furrow.streaming.aggregates import daily_revenue_running
     s = _silver(spark, folder)
@@ -469,6 +536,7 @@ def daily_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-log files ingested into the log records table as a restartable stream."""
     from furrow.sources.tables import read_stream_table
     from furrow.streaming.logs import ingest_logs
     sess.use_utc(spark)
@@ -478,6 +546,7 @@ def log_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_cell_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running readings and mean temperatures per geohash cell and date from a stream."""
     from furrow.sources.tables import read_stream_table
     from furrow.streaming.aggregates import weather_cell_daily
     root = sess.fresh_dir(spark, "weather-stream")
@@ -488,6 +557,7 @@ def weather_cell_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
 # --- the daily load -------------------------------------------------------------
 
 def layer_tables_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty typed bronze and silver tables created under a new folder."""
     from furrow.plans.daily_load import create_layer_tables
     return create_layer_tables(spark, sess.fresh_dir(spark, "layers"))
 
