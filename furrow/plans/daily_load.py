@@ -273,28 +273,48 @@ TABLES = {
 
 
 def create_layer_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create empty typed bronze, silver and ops tables under ``root`` (or reset
-    them to empty); returns (table, columns) of what was created."""
+    """Create (or reset to empty) every table of the load under ``root``:
+    typed bronze and silver tables, lookups, the enriched dimension, ops
+    tables, and gold and dashboard tables whose schemas come from running the
+    reports over the empty silver tables. Returns (table, columns)."""
+    from furrow.plans.enrich import ENRICHED_COLUMNS
+    from furrow.plans.kpis import KPI_COLUMNS, METRICS
+    from furrow.plans.logs import LOG_COLUMNS
     from furrow.sources import tables as t
-    empty = {
-        "bronze/customers": t.CUSTOMERS, "bronze/addresses": t.ADDRESSES,
-        "bronze/items": t.PRODUCTS, "bronze/orders": t.ORDERS,
-        "bronze/order_details": t.ORDER_DETAILS,
-    }
-    created = []
-    for name, schema in empty.items():
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/{name}")
-        created.append((name, ", ".join(f.name for f in schema.fields)))
-    derived = {
-        "silver/customers": silver.conform_customers(spark.createDataFrame([], t.CUSTOMERS)),
-        "silver/items": silver.conform_products(spark.createDataFrame([], t.PRODUCTS)),
-        "silver/orders": silver.rename_orders(spark.createDataFrame([], t.ORDERS)),
-        "silver/order_details": silver.conform_order_details(spark.createDataFrame([], t.ORDER_DETAILS)),
-        "silver/addresses": addr.rename_addresses(spark.createDataFrame([], t.ADDRESSES)),
-        "silver/addresses_dlq": addr.rename_addresses(spark.createDataFrame([], t.ADDRESSES))
+
+    def empty(schema) -> DataFrame:
+        return spark.createDataFrame([], schema)
+
+    typed = {
+        "bronze/customers": empty(t.CUSTOMERS), "bronze/addresses": empty(t.ADDRESSES),
+        "bronze/items": empty(t.PRODUCTS), "bronze/orders": empty(t.ORDERS),
+        "bronze/order_details": empty(t.ORDER_DETAILS),
+        "silver/customers": silver.conform_customers(empty(t.CUSTOMERS)),
+        "silver/items": silver.conform_products(empty(t.PRODUCTS)),
+        "silver/orders": silver.rename_orders(empty(t.ORDERS)),
+        "silver/order_details": silver.conform_order_details(empty(t.ORDER_DETAILS)),
+        "silver/addresses": addr.rename_addresses(empty(t.ADDRESSES)),
+        "silver/addresses_dlq": addr.rename_addresses(empty(t.ADDRESSES))
         .withColumn("is_processed", F.lit(False)).withColumn("dlq_timestamp", F.current_timestamp()),
+        "silver/metropolitan_cities": empty("city string, state string, metropolitan string"),
+        "silver/state_capital_cities": empty("city string, state string, abbreviation string"),
+        "silver/addressline_enriched": empty(
+            "id bigint, addressline string, country string, state string, city string, "
+            "full_address string, completed_address string, lat double, lng double, "
+            "postal_code string, county string, neighborhood string").select(*ENRICHED_COLUMNS),
+        "ops/logs": empty("log_file string, record_no int, log_date string, task_name string, "
+                          "log_level string, log_message string, log_ts timestamp").select(*LOG_COLUMNS),
+        "ops/kpis": empty("tablename string, version bigint, timestamp timestamp, operation string, "
+                          + ", ".join(f"{m} bigint" for m in METRICS)).select(*KPI_COLUMNS),
+        "ops/load_metrics": empty("tablename string, as_of timestamp, num_source_rows bigint, "
+                                  "num_inserted bigint, num_updated bigint, num_output_rows bigint"),
     }
-    for name, df in derived.items():
+    for name, df in typed.items():
         df.limit(0).write.mode("overwrite").parquet(f"{root}/{name}")
-        created.append((name, ", ".join(df.columns)))
-    return spark.createDataFrame(created, "table string, columns string")
+    load = DailyLoad(spark, source="", root=root)
+    load.gold()
+    load.marts()
+    names = list(typed) + load.written
+    return spark.createDataFrame(
+        [(n, ", ".join(spark.read.parquet(f"{root}/{n}").columns)) for n in names],
+        "table string, columns string")
