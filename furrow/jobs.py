@@ -594,3 +594,10 @@ def order_line_issues(spark: SparkSession, folder: str) -> DataFrame:
     from furrow.plans.quality import order_line_issues as issues
     s = _silver(spark, folder)
     return issues(read_table(spark, folder, "order_details"), s.orders, s.items)
+
+
+def late_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders arriving with a creation time well behind earlier arrivals, per creation month."""
+    from furrow.plans.quality import late_orders_by_month as late
+    sess.use_utc(spark)
+    return late(read_table(spark, folder, "store_orders"))

@@ -64,3 +64,25 @@ def order_line_issues(order_details: DataFrame, orders: DataFrame, items: DataFr
                        lambda x: x.isNotNull())
     return (lines.select("OrderId", "ItemId", "Quantity", reasons.alias("reasons"))
             .filter(F.size("reasons") > 0))
+
+
+def late_orders_by_month(orders: DataFrame, grace_days: int = 7, width: int = 1 << 20) -> DataFrame:
+    """Late-arriving orders per creation month.
+
+    Order ids follow arrival. An order is late when its creation time is more
+    than ``grace_days`` before the latest creation time among orders that
+    arrived before it; such rows land behind already-loaded periods, so this
+    sizes how far back an incremental load must look. Output: order_year,
+    order_month, orders, late_orders, max_late_days (orders without an id or
+    creation time are left out).
+    """
+    from furrow.operators.prefix import running_max_before
+    rows = (orders.filter(F.col("id").isNotNull() & F.col("createdOn").isNotNull())
+            .select("id", "createdOn"))
+    seen = running_max_before(rows, "id", "createdOn", "latest_before", width)
+    lag = F.datediff(F.to_date("latest_before"), F.to_date("createdOn"))
+    late = F.col("createdOn") < F.col("latest_before") - F.make_interval(days=F.lit(grace_days))
+    return (seen.withColumn("late", F.coalesce(late, F.lit(False)))
+            .groupBy(F.year("createdOn").alias("order_year"), F.month("createdOn").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if("late").alias("late_orders"),
+                 F.max(F.when(F.col("late"), lag)).alias("max_late_days")))

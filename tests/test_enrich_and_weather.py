@@ -146,3 +146,30 @@ def test_corrected_variants(spark, small):
     inner = weather_restaurants(w, r, g).count()
     left = weather_restaurants(w, r, g, how="left")
     assert left.count() >= inner and left.filter(F.col("id").isNull()).count() > 0
+
+
+def test_late_orders_match_pandas(spark, medium):
+    import pandas as pd
+    from furrow import jobs
+    o = pd.read_parquet(f"{medium}/store_orders.parquet").dropna(subset=["id", "createdOn"]).sort_values("id")
+    o["createdOn"] = o["createdOn"].dt.tz_convert("UTC").dt.tz_localize(None)
+    before = o["createdOn"].cummax().shift(1)
+    o["late"] = o["createdOn"] < before - pd.Timedelta(days=7)
+    o["lag"] = (before.dt.normalize() - o["createdOn"].dt.normalize()).dt.days.where(o["late"])
+    g = o.groupby([o.createdOn.dt.year, o.createdOn.dt.month])
+    want = {(int(y), int(m)): (len(v), int(v.late.sum()), None if v.late.sum() == 0 else int(v.lag.max()))
+            for (y, m), v in g}
+    got = {(r.order_year, r.order_month): (r.orders, r.late_orders, r.max_late_days)
+           for r in jobs.late_orders_by_month(spark, medium).collect()}
+    assert got == want and sum(v[1] for v in got.values()) > 0
+
+
+def test_running_max_crosses_buckets(spark):
+    from furrow.operators.prefix import running_max_before
+    vals = [(i, (i * 7919) % 1000) for i in range(1, 3000)]
+    df = spark.createDataFrame(vals, "id bigint, v bigint")
+    got = {r.id: r.m for r in running_max_before(df, "id", "v", "m", width=97).collect()}
+    best = None
+    for i, v in vals:
+        assert got[i] == best
+        best = v if best is None else max(best, v)
