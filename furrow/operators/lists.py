@@ -1,4 +1,4 @@
-"""Sorted id lists per group, built in two phases.
+"""Sorted id lists per group, built in two phases, and one-row combinations.
 
 Phase one sorts and de-duplicates ids within (group, id range) buckets in
 parallel, so a hot group's sort is spread over many tasks; phase two only
@@ -27,3 +27,16 @@ def sorted_id_lists(df: DataFrame, keys: Sequence[str], id_col: str, out: str,
     return (parts.groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct("__bucket", "__ids"))).alias("__parts"))
             .select(*keys, F.flatten(F.transform("__parts", lambda p: p["__ids"])).alias(out)))
+
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Combine one-row aggregates with different columns into a single row.
+
+    The rows are stacked (missing columns NULL) and folded with ``max``, which
+    ignores the NULLs; no join between the aggregates is needed.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    columns = [c for f in frames for c in f.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])

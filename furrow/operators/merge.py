@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.lists import one_row
+
 _T = "__t"
 _S = "__s"
 _ROWS = "__rows"
@@ -224,5 +226,5 @@ def merge_counts(merged_with_action: DataFrame, source: DataFrame) -> DataFrame:
         F.count_if(F.col("__action") == "update").alias("num_updated"),
         F.count(F.lit(1)).alias("num_output_rows"))
     src = source.agg(F.count(F.lit(1)).alias("num_source_rows"))
-    return src.crossJoin(counts).select(
+    return one_row(src, counts).select(
         "num_source_rows", "num_inserted", "num_updated", "num_output_rows")

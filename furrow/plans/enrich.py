@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from furrow.functions.streets import (abbreviate_street_names, expand_street_names,
                                       house_number, street_part)
 from furrow.operators.ids import assign_positions
+from furrow.operators.lists import one_row
 
 ADDRESS_KEY = ["addressline", "country", "state", "city"]
 ANSWER = ["lat", "lng", "postal_code", "county", "neighborhood", "completed_address"]
@@ -138,10 +139,8 @@ def coverage(silver_addresses: DataFrame, enriched: DataFrame) -> DataFrame:
     keys = silver_addresses.select(*ADDRESS_KEY).distinct()
     missing = keys.join(enriched.select(*ADDRESS_KEY), ADDRESS_KEY, "left_anti").agg(
         F.count(F.lit(1)).alias("not_enriched"))
-    # Each side is a global aggregate of exactly one row.
-    return (e.crossJoin(lines).crossJoin(missing)
-            .select("enriched_rows", "distinct_address_lines", "missing_postal_codes",
-                    "not_enriched"))
+    return one_row(e, lines, missing).select(
+        "enriched_rows", "distinct_address_lines", "missing_postal_codes", "not_enriched")
 
 
 def retry_queue(silver_addresses: DataFrame, gazetteer: DataFrame,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import week_start
@@ -28,12 +28,13 @@ def vip_map_feed(points: DataFrame, min_count: int = 250,
     the unweighted centre of all kept points on every row."""
     kept = points.filter((F.col("total_vip_customers") > min_count)
                          & ~F.col("city").isin(*exclude))
-    centre = kept.agg(F.avg("lat").alias("center_lat"), F.avg("lng").alias("center_lng"))
-    # The centre is a global aggregate: exactly one row.
-    return (kept.crossJoin(centre)
-            .select("city", "lat", "lng", "total_vip_customers",
-                    (F.col("total_vip_customers") * 10).cast("long").alias("radius"),
-                    "center_lat", "center_lng"))
+    # The kept points are a few cities (one row each), so one window over all
+    # of them gives the centre on every row.
+    everything = Window.partitionBy()
+    return kept.select("city", "lat", "lng", "total_vip_customers",
+                       (F.col("total_vip_customers") * 10).cast("long").alias("radius"),
+                       F.avg("lat").over(everything).alias("center_lat"),
+                       F.avg("lng").over(everything).alias("center_lng"))
 
 
 def revenue_by_segment(o: DataFrame, a: DataFrame, c: DataFrame, od: DataFrame, i: DataFrame,
