@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "furrow", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None,
+                  large_stream_state: bool = False) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     UTC session time zone (dates of timestamps are UTC dates), adaptive
     execution with partition coalescing and skew-join splitting, and no UI.
+    ``large_stream_state`` keeps streaming aggregation state in RocksDB (off
+    the JVM heap), for streams whose keyed state outgrows executor memory;
+    it applies to streams started with a new checkpoint.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +29,9 @@ def build_session(app_name: str = "furrow", master: str | None = None,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if large_stream_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
