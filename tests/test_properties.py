@@ -30,3 +30,16 @@ def test_results_do_not_depend_on_partitioning(spark, small):
             assert results[0][name] == results[1][name], name
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_vip_map_feed_filters_and_centres(spark):
+    from furrow.plans.marts import vip_map_feed
+    # Made-up map points.
+    points = spark.createDataFrame(
+        [(10.0, 20.0, "Alpha", 300), (30.0, 40.0, "Beta", 251), (50.0, 60.0, "Hamilton", 900),
+         (70.0, 80.0, "Gamma", 250)], "lat double, lng double, city string, total_vip_customers bigint")
+    got = {r.city: r for r in vip_map_feed(points).collect()}
+    assert set(got) == {"Alpha", "Beta"}
+    assert got["Alpha"].radius == 3000 and got["Beta"].radius == 2510
+    assert all((r.center_lat, r.center_lng) == (20.0, 30.0) for r in got.values())
+    assert vip_map_feed(points, min_count=1000).count() == 0
