@@ -129,11 +129,15 @@ def first_cycle(bronze: DataFrame, as_of: dt.datetime = AS_OF,
 
 
 def address_dlq_cycle(bronze: DataFrame, silver: DataFrame | None, dlq: DataFrame | None,
-                      as_of: dt.datetime = AS_OF, shortcut: bool = True) -> tuple[DataFrame, DataFrame]:
+                      as_of: dt.datetime = AS_OF, shortcut: bool = True,
+                      materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """One validation and repair cycle; returns (new silver addresses, new queue).
 
     ``silver`` and ``dlq`` may be None for a first run on empty tables, which
-    takes :func:`first_cycle` unless ``shortcut`` is False.
+    takes :func:`first_cycle` unless ``shortcut`` is False. With
+    ``materialize`` the two intermediate states (silver after the valid rows,
+    queue after the rejects) are checkpointed once, so writing both outputs
+    does not run the merges twice.
     """
     if silver is None and dlq is None and shortcut:
         return first_cycle(bronze, as_of)
@@ -142,6 +146,8 @@ def address_dlq_cycle(bronze: DataFrame, silver: DataFrame | None, dlq: DataFram
     rejects = checked.filter(~F.col("ok")).drop("ok")
     silver1 = upsert_changed(silver, valid, ["id"])
     queue1 = dlq_enqueue(dlq, rejects, as_of)
+    if materialize:
+        silver1, queue1 = silver1.checkpoint(), queue1.checkpoint()
     repaired = repair(queue1.filter(~F.col("is_processed")))
     stored = repaired.filter("is_valid").select(*ADDRESS_COLUMNS)
     silver2 = upsert_changed(silver1, stored, ["id"])

@@ -139,9 +139,9 @@ class DailyLoad:
     def silver(self) -> None:
         b = {n: self.table(f"bronze/{n}") for n in SNAPSHOTS}
 
-        def addresses() -> tuple[DataFrame, DataFrame]:
-            return addr.address_dlq_cycle(b["addresses"], self.prior("silver/addresses"),
-                                          self.prior("silver/addresses_dlq"), self.as_of)
+        new_addresses, new_queue = addr.address_dlq_cycle(
+            b["addresses"], self.prior("silver/addresses"), self.prior("silver/addresses_dlq"),
+            self.as_of, materialize=True)
 
         self.write_all({
             "silver/customers": lambda: upsert_changed(
@@ -153,8 +153,8 @@ class DailyLoad:
             "silver/order_details": lambda: upsert_changed(
                 self.prior("silver/order_details"), silver.conform_order_details(b["order_details"]),
                 ["order_id", "item_id"]),
-            "silver/addresses_dlq": lambda: addresses()[1],
-            "silver/addresses": lambda: addresses()[0],
+            "silver/addresses_dlq": lambda: new_queue,
+            "silver/addresses": lambda: new_addresses,
         })
 
     def lookups(self) -> None:
