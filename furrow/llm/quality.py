@@ -17,21 +17,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.llm.tokens import Memory
+
 _BITS = 18
-#: Forms remembered per worker before the memory is cleared.
-_REMEMBERED = 1_000_000
 
 
-class _Forms(dict):
+class _Forms(Memory):
     """Hash of each word's form."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > _REMEMBERED:
-            self.clear()
+    def make(self, word: str) -> int:
         form = re.sub(r"\d+", "0", word)
         form = re.sub(r"[^\W\d_]+", lambda m: "a" if m[0].islower() else "A" if m[0].isupper() else "Aa", form)
-        self[word] = value = xxhash.xxh64_intdigest(form.encode("utf-8", "surrogatepass"))
-        return value
+        return xxhash.xxh64_intdigest(form.encode("utf-8", "surrogatepass"))
 
 
 _forms = _Forms()

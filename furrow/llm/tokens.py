@@ -1,8 +1,8 @@
 """Token ids of whole texts by a public tokenizer file, fast enough for a corpus.
 
-The tokenizers used here cut a text at white space before they look for
-subwords, so the ids of a text are the ids of its white-space chunks put
-together. Chunks repeat, and each is encoded once per worker.
+The tokenizers used here cut a text before white space, and between letters
+and other signs, before they look for subwords. So the ids of a text are those
+of such chunks put together. Chunks repeat, and workers remember their ids.
 """
 
 from __future__ import annotations
@@ -10,19 +10,55 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
+from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: A chunk: white space with the word behind it.
-_CHUNKS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+").findall
+#: Letters that only lower-casing changes when a text is normalised.
+_LETTERS = r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]"
+#: White space with the word behind it: its letters if an ASCII sign ends them, or else all up to the next space.
+_CHUNKS = re.compile(rf"[ \t\n\r]*(?:{_LETTERS}++(?![^\x00-\x7f])|[^ \t\n\r]+)|[ \t\n\r]+").findall
+#: The parts of a chunk without white space.
+_WORDS = re.compile(rf"{_LETTERS}++(?![^\x00-\x7f])|[^ \t\n\r]+").findall
+_PLAIN = re.compile(f"{_LETTERS}+").fullmatch
+_LATIN = re.compile(r"[\x00-\xff]*").fullmatch
 #: White space besides blank, tab, newline and carriage return: such a text is encoded whole.
 _RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
-#: A chunk that ends in a letter or digit followed by ASCII punctuation; tokenizers always cut there.
-_TAIL = re.compile(r"(.*[^\W_])([!-/:-@\[-`{-~]+)", re.DOTALL).fullmatch
-#: Chunks remembered per worker before the memory is cleared.
-_REMEMBERED = 1_000_000
+
+
+class Memory(dict):
+    """Values by key that a subclass makes in ``make``; the least used are forgotten.
+
+    When ``most`` are held, they become the old generation, from which what
+    is asked for again returns, and the generation before goes.
+    """
+
+    most = 200_000
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.old: dict = {}
+
+    def __missing__(self, key):
+        value = self.old.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.most:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+def byte_signs() -> dict[int, str]:
+    """The sign by which byte-level vocabularies write each byte: itself if it prints, else from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_SIGNS = byte_signs()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,11 +66,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder(dict):
+class TextEncoder(Memory):
     """Ids of texts as bytes: little-endian unsigned 32-bit numbers.
 
-    Also the memory of encoded chunks (chunk -> bytes). Special tokens'
-    strings in a text are ordinary text.
+    Also the memory of encoded chunks. Special tokens' strings in a text are
+    ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -43,36 +79,32 @@ class TextEncoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         parts = json.loads(definition)
-        # Plain ASCII words skip normalising and splitting, in the two forms whose rules are known here.
+        # Plain words skip normalising and splitting, in the two forms whose rules are known here.
         self.lower = "Lowercase" in json.dumps(parts["normalizer"])
-        self.plain = self.lower or parts["normalizer"] is None and parts["pre_tokenizer"]["type"] == "ByteLevel"
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) > _REMEMBERED:
-            self.clear()
-        tail = _TAIL(chunk)
-        word = chunk.lstrip(" \t\n\r") if self.lower else chunk[chunk[:1] == " ":]
-        if tail:
-            ids = self[tail[1]] + self[tail[2]]
-        elif self.plain and word.isascii() and word.isalpha():
-            piece = word.lower() if self.lower else "Ġ" * (len(chunk) - len(word)) + word
-            ids = self._packed([t.id for t in self.model.tokenize(piece)])
-        else:
-            ids = self._whole(chunk)
-        self[chunk] = ids
-        return ids
-
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+        self.direct = self.lower or parts["normalizer"] is None and parts["pre_tokenizer"]["type"] == "ByteLevel"
+
+    def make(self, chunk: str) -> bytes:
+        word = chunk if self.lower else chunk[chunk[0] == " ":]
+        if self.direct and _PLAIN(word):
+            piece = word.lower() if self.lower else chunk
+            signs = (piece.replace(" ", _SIGNS[32]) if piece.isascii()
+                     else piece.encode().decode("latin-1").translate(_SIGNS))
+            return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
+        if self.lower and len(parts := _WORDS(chunk)) > 1:
+            return b"".join(map(self.__getitem__, parts))
+        return self._whole(chunk)
 
     def _whole(self, text: str) -> bytes:
-        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
         if _RARE_SPACE(text):
             return self._whole(text)
-        return b"".join(map(self.__getitem__, _CHUNKS(text)))
+        if not self.lower:
+            return b"".join(map(self.__getitem__, _CHUNKS(text)))
+        # Lower-casing all at once is the same as sign by sign if every sign is Latin.
+        text = text.lower() if text.isascii() or _LATIN(text) else text
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)
