@@ -22,7 +22,8 @@ _CHUNKS = re.compile(rf"[ \t\n\r]*(?:{_LETTERS}++(?![^\x00-\x7f])|[^ \t\n\r]+)|[
 #: The parts of a chunk without white space.
 _WORDS = re.compile(rf"{_LETTERS}++(?![^\x00-\x7f])|[^ \t\n\r]+").findall
 _PLAIN = re.compile(f"{_LETTERS}+").fullmatch
-_LATIN = re.compile(r"[\x00-\xff]*").fullmatch
+#: The same as Latin-1 bytes.
+_RARE_BYTES = b"\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"
 #: White space besides blank, tab, newline and carriage return: such a text is encoded whole.
 _RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
 
@@ -34,7 +35,7 @@ class Memory(dict):
     is asked for again returns, and the generation before goes.
     """
 
-    most = 200_000
+    most = 250_000
 
     def __init__(self) -> None:
         super().__init__()
@@ -90,21 +91,23 @@ class TextEncoder(Memory):
             signs = (piece.replace(" ", _SIGNS[32]) if piece.isascii()
                      else piece.encode().decode("latin-1").translate(_SIGNS))
             return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
-        if self.lower and len(parts := _WORDS(chunk)) > 1:
-            return b"".join(map(self.__getitem__, parts))
         return self._whole(chunk)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
-        if _RARE_SPACE(text):
+        try:
+            raw = text.encode("latin-1")
+            latin = len(raw.translate(None, _RARE_BYTES)) == len(raw)
+        except UnicodeEncodeError:
+            latin = False
+        if not latin and _RARE_SPACE(text):
             return self._whole(text)
         if not self.lower:
             return b"".join(map(self.__getitem__, _CHUNKS(text)))
         # Lower-casing all at once is the same as sign by sign if every sign is Latin.
-        text = text.lower() if text.isascii() or _LATIN(text) else text
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, _WORDS(text.lower() if latin else text)))
 
 
 @lru_cache(maxsize=2)
