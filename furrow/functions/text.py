@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Address shape rules of the validation step (Java regular expressions).
+# Address shape rules of the validation step (Java regular expressions); \z is
+# the very end, where $ would also accept a final newline.
 # ADDRESS_LINE: a house number (optionally with a 'b'), then capitalised words.
 # DIGITS_ONLY: a line made only of digit groups, which is rejected.
 # PLACE_NAME: one or more capitalised words of letters (city, state, country).
-ADDRESS_LINE = r"^\d+b?\s[A-Z0-9][a-z0-9']*(?:\s[A-Z0-9][a-z0-9']*)*$"
-DIGITS_ONLY = r"^\s*\d+(\s+\d+)*\s*$"
-PLACE_NAME = r"^[A-Z][a-z]+(?:\s[A-Z][a-z]+)*$"
+ADDRESS_LINE = r"^\d+b?\s[A-Z0-9][a-z0-9']*(?:\s[A-Z0-9][a-z0-9']*)*\z"
+DIGITS_ONLY = r"^\s*\d+(\s+\d+)*\s*\z"
+PLACE_NAME = r"^[A-Z][a-z]+(?:\s[A-Z][a-z]+)*\z"
 
 # Characters kept by the text cleaner: ASCII letters, digits and the apostrophe.
 _NOT_KEPT = r"[^A-Za-z0-9']+"

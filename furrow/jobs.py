@@ -9,17 +9,33 @@ write tables write them under the session's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow import session as sess
 from furrow.plans import addresses as addr
 from furrow.plans import enrich, lookups, marts, reports, silver
+from furrow.sources.files import write_replace
 from furrow.sources.tables import read_table
 
 AS_OF = silver.AS_OF
 
 
+def writes(table: str):
+    """A job that writes its rows as a new version of ``table`` and returns them read back.
+
+    ``job.rows`` computes the rows without writing, for jobs that build on them.
+    """
+    def wrap(job):
+        @functools.wraps(job)
+        def run(spark: SparkSession, folder: str, *args, **options) -> DataFrame:
+            return write_replace(job(spark, folder, *args, **options), sess.fresh_dir(spark, table))
+        run.rows = job
+        return run
+    return wrap
+
+
 def _silver(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> silver.Silver:
     sess.use_utc(spark)
     return silver.load_silver(spark, folder, as_of)
@@ -47,6 +63,7 @@ def _enriched(spark: SparkSession, folder: str, s: silver.Silver | None = None,
 
 # --- gold reports -----------------------------------------------------------
 
+@writes("gold/vip_customers_by_city")
 def vip_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct VIP customers who ordered to each city name."""
     s = _silver(spark, folder)
@@ -62,20 +79,22 @@ def approx_vip_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_vip_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Cities with dense VIP-count rank 1 to 5; ties can add rows."""
-    return reports.top_vip_cities(vip_customers_by_city(spark, folder))
+    return reports.top_vip_cities(vip_customers_by_city.rows(spark, folder))
 
 
 def dashboard_top_vip_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly the first five cities by VIP count, ties broken by city name."""
-    return reports.dashboard_top_cities(vip_customers_by_city(spark, folder))
+    return reports.dashboard_top_cities(vip_customers_by_city.rows(spark, folder))
 
 
+@writes("gold/orders_by_address")
 def orders_by_address(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct delivered orders per address line text."""
     s = _silver(spark, folder)
     return reports.orders_by_address(s.addresses, s.orders)
 
 
+@writes("gold/customers_by_type")
 def customers_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Regular and VIP customer counts per type with a Total row."""
     return reports.customers_by_type(_silver(spark, folder).customers)
@@ -86,23 +105,27 @@ def customers_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customers_rollup(_silver(spark, folder).customers)
 
 
+@writes("gold/customer_ids_by_segment")
 def customer_ids_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Ascending customer ids per type and status."""
     return reports.customer_ids_by_segment(_silver(spark, folder).customers)
 
 
+@writes("gold/low_activity_affiliates")
 def low_activity_affiliates(spark: SparkSession, folder: str) -> DataFrame:
     """Affiliates with orders but no Monday-based week of five or more orders."""
     s = _silver(spark, folder)
     return reports.low_activity_affiliates(s.addresses, s.orders, s.customers)
 
 
+@writes("gold/vip_coupons")
 def vip_coupons(spark: SparkSession, folder: str) -> DataFrame:
     """Coupon amount per VIP customer: five per distinct order to a metropolitan city."""
     s = _silver(spark, folder)
     return reports.vip_coupons(s.addresses, s.orders, s.customers, _metro(spark, folder))
 
 
+@writes("gold/city_delivery_stats")
 def city_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Order-weighted delivery days and orders per active day, per state and city."""
     s = _silver(spark, folder)
@@ -115,6 +138,7 @@ def avg_delivery_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return reports.avg_delivery_by_city(s.addresses, s.orders)
 
 
+@writes("gold/delays_by_order_type")
 def delays_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
     """Orders delivered more than seven days after creation, metropolitan versus regional."""
     s = _silver(spark, folder)
@@ -127,6 +151,7 @@ def delays_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delays_by_customer_type(s.orders, s.customers)
 
 
+@writes("gold/capital_vs_state_orders")
 def capital_vs_state_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each state capital's order count next to its whole state's."""
     s = _silver(spark, folder)
@@ -140,6 +165,7 @@ def order_lines_full(spark: SparkSession, folder: str) -> DataFrame:
                                     _metro(spark, folder), _capitals(spark, folder))
 
 
+@writes("gold/order_detail_lookup")
 def order_detail_lookup(spark: SparkSession, folder: str, order_id: int | None = None) -> DataFrame:
     """The full lines of one order (by default the smallest order id with lines)."""
     s = _silver(spark, folder)
@@ -153,6 +179,7 @@ def order_header(spark: SparkSession, folder: str, order_id: int | None = None)
     return reports.order_header(s.orders, s.addresses, s.customers, order_id)
 
 
+@writes("gold/monthly_order_ids_by_state")
 def monthly_order_ids_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Ascending order ids per state and creation month."""
     s = _silver(spark, folder)
@@ -165,18 +192,21 @@ def monthly_order_counts_by_state(spark: SparkSession, folder: str) -> DataFrame
     return reports.monthly_order_counts_by_state(s.addresses, s.orders)
 
 
+@writes("gold/affiliate_order_counts")
 def affiliate_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of orders per affiliate customer."""
     s = _silver(spark, folder)
     return reports.affiliate_order_counts(s.orders, s.customers)
 
 
+@writes("gold/customer_deliveries")
 def customer_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer and delivery day: the day's orders, delivery days and all-time orders."""
     s = _silver(spark, folder)
     return reports.customer_deliveries(s.orders, s.customers)
 
 
+@writes("gold/daily_orders_by_city")
 def daily_orders_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered orders per city name and delivery day."""
     s = _silver(spark, folder)
@@ -202,6 +232,7 @@ def city_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return marts.city_centroids(_enriched(spark, folder, ids=False))
 
 
+@writes("gold/vip_city_points")
 def vip_city_points(spark: SparkSession, folder: str) -> DataFrame:
     """City centroids with their VIP customer counts, for maps."""
     s = _silver(spark, folder)
@@ -211,9 +242,10 @@ def vip_city_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def vip_map_feed(spark: SparkSession, folder: str) -> DataFrame:
     """VIP map points above a minimum count with circle radius and map centre."""
-    return marts.vip_map_feed(vip_city_points(spark, folder))
+    return marts.vip_map_feed(vip_city_points.rows(spark, folder))
 
 
+@writes("gold/revenue_by_segment")
 def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders, priced line count and revenue by state, segment and lookup flags."""
     s = _silver(spark, folder)
@@ -224,9 +256,10 @@ def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_state_metro(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders, priced line count and revenue per state and metropolitan flag."""
-    return marts.revenue_by_state_metro(revenue_by_segment(spark, folder))
+    return marts.revenue_by_state_metro(revenue_by_segment.rows(spark, folder))
 
 
+@writes("gold/daily_revenue")
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, line count and distinct orders per delivery day."""
     s = _silver(spark, folder)
@@ -235,9 +268,10 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_series(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue as a date and value series."""
-    return marts.revenue_series(daily_revenue(spark, folder))
+    return marts.revenue_series(daily_revenue.rows(spark, folder))
 
 
+@writes("gold/customer_city_activity")
 def customer_city_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and customer, whether no Monday-based week reached five orders."""
     s = _silver(spark, folder)
@@ -246,7 +280,7 @@ def customer_city_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def inactivity_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Per state and city: the dashboard's inactive count, never-reached count and all customers."""
-    return marts.inactivity_by_city(customer_city_activity(spark, folder))
+    return marts.inactivity_by_city(customer_city_activity.rows(spark, folder))
 
 
 # --- silver conforming and address repair -----------------------------------
@@ -256,31 +290,37 @@ def _bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+@writes("silver/silver_customers_conform")
 def silver_customers_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze customers conformed and flagged (invalid rows kept)."""
     return silver.conform_customers(_bronze(spark, folder, "customers"))
 
 
+@writes("silver/silver_products_conform")
 def silver_products_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze items renamed and flagged (invalid rows kept)."""
     return silver.conform_products(_bronze(spark, folder, "products"))
 
 
+@writes("silver/silver_orders_conform")
 def silver_orders_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Complete, plausibly dated orders delivered after creation."""
     return _silver(spark, folder).orders
 
 
+@writes("silver/silver_order_details_conform")
 def silver_order_details_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity summed per order and item over all raw lines."""
     return silver.conform_order_details(_bronze(spark, folder, "order_details"))
 
 
+@writes("silver/silver_addresses_dlq_cycle")
 def silver_addresses_dlq_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Silver addresses after one validation and repair cycle."""
     return _silver(spark, folder).addresses
 
 
+@writes("silver/address_dlq_state")
 def address_dlq_state(spark: SparkSession, folder: str) -> DataFrame:
     """The address queue after one cycle: rejects that repair could not fix."""
     _, queue = addr.address_dlq_cycle(_bronze(spark, folder, "addresses"), None, None, AS_OF)
@@ -328,11 +368,13 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- lookups and enrichment -------------------------------------------------
 
+@writes("silver/metropolitan_cities_build")
 def metropolitan_cities_build(spark: SparkSession, folder: str) -> DataFrame:
     """The metropolitan-city lookup from statistical areas and state codes."""
     return _metro(spark, folder)
 
 
+@writes("silver/state_capitals_build")
 def state_capitals_build(spark: SparkSession, folder: str) -> DataFrame:
     """State capitals from the landing JSON file with postal abbreviations."""
     return _capitals(spark, folder)
@@ -344,6 +386,7 @@ def address_geocode_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.geocode_fallback_report(s.addresses, read_table(spark, folder, "gazetteer"))
 
 
+@writes("silver/address_lines_enrich")
 def address_lines_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched address dimension of a first run, with dense ids."""
     return _enriched(spark, folder)
@@ -593,7 +636,8 @@ def order_line_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order lines failing a silver rule or pointing at unknown orders or items."""
     from furrow.plans.quality import order_line_issues as issues
     s = _silver(spark, folder)
-    return issues(read_table(spark, folder, "order_details"), s.orders, s.items)
+    return issues(read_table(spark, folder, "order_details"), read_table(spark, folder, "store_orders"),
+                  s.orders, s.items)
 
 
 def late_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,14 +16,13 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.merge import insert_missing, upsert_changed
 from furrow.plans import addresses as addr
 from furrow.plans import enrich, kpis, logs, lookups, marts, reports, silver
-from furrow.sources.tables import read_table
+from furrow.sources.tables import read_if_exists, read_table
 
 STEPS = ["bronze", "silver", "lookups", "enrichment", "gold", "marts", "logs", "kpis"]
 
@@ -53,10 +52,7 @@ class DailyLoad:
         return f"{(root or self.root)}/{name}"
 
     def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        return read_if_exists(self.spark, path)
 
     def table(self, name: str) -> DataFrame:
         df = self._read(self.path(name))
@@ -221,14 +217,19 @@ class DailyLoad:
         self.write("dashboard/vip_map_feed", marts.vip_map_feed(t("gold/vip_city_points")))
 
     def logs(self) -> None:
-        landing = self.snapshot("landing_files")
-        earlier = self.prior("ops/logs")
-        files = landing.filter(F.col("path").startswith("logs/"))
+        """Records of new log files and of those modified since they were read, which replace the old ones."""
+        files = self.snapshot("landing_files").filter(F.col("path").startswith("logs/"))
+        earlier, read = self.prior("ops/logs"), self.prior("ops/log_files")
+        changed = files if read is None else files.join(read, ["path", "modified_at"], "left_anti")
+        new = logs.parse_log_files(changed)
         if earlier is not None:
-            files = files.join(earlier.select(F.col("log_file").alias("path")).distinct(),
-                               "path", "left_anti")
-        new = logs.parse_log_files(files)
-        self.write("ops/logs", new if earlier is None else earlier.unionByName(new))
+            replaced = changed.select(F.col("path").alias("log_file"))
+            new = earlier.join(replaced, "log_file", "left_anti").unionByName(new)
+        self.write("ops/logs", new)
+        known = files.select("path", "modified_at")
+        if read is not None:
+            known = known.unionByName(read.join(known, "path", "left_anti"))
+        self.write("ops/log_files", known)
 
     def kpis(self) -> None:
         self.write("ops/kpis", kpis.upsert_kpis(self.prior("ops/kpis"),
@@ -236,7 +237,12 @@ class DailyLoad:
 
     # -- running the steps --------------------------------------------------
     def run(self, stop_after: str | None = None) -> DataFrame:
-        """Run every unfinished step in order; returns the run summary."""
+        """Run every unfinished step in order; returns the run summary.
+
+        Fails if ``previous`` names a folder without a finished run.
+        """
+        if self.previous and self._read(self.path(f"_steps/{STEPS[-1]}", self.previous)) is None:
+            raise ValueError(f"{self.previous} holds no finished run to continue from")
         for step in STEPS:
             if not self.done(step):
                 getattr(self, step)()

@@ -25,10 +25,9 @@ def _string_or_array(v: Column, path: str) -> Column:
 
 
 def normalize_documents(landing: DataFrame, prefix: str = "docs/") -> DataFrame:
-    """One row per non-blank JSON line under ``prefix``; a line that is not
-    JSON is not a document and is skipped rather than failing the job."""
+    """One row per non-blank line under ``prefix``; a line that is not JSON fails the job."""
     docs = (file_lines(landing, prefix).filter(F.trim("line") != "")
-            .select(F.try_parse_json("line").alias("v")).filter(F.col("v").isNotNull()))
+            .select(F.parse_json("line").alias("v")))
     v = F.col("v")
     limits = _get(v, "$.limits", "map<string,variant>")
 

@@ -53,17 +53,18 @@ def revenue_by_segment(o: DataFrame, a: DataFrame, c: DataFrame, od: DataFrame,
     metro = mc.select("city", "state", F.lit(True).alias("__mc"))
     capitals = cap.select("state", F.col("city").alias("cap_city"),
                           F.col("abbreviation").alias("state_code"))
+    # Lookups and enriched addresses join the addresses, a far smaller table than the order lines.
+    places = (addr.join(ae, ["addressline", "country", "state", "city"])
+              .join(metro, ["state", "city"], "left")
+              .join(capitals, "state", "left")
+              .select("a_id", "state", "state_code", F.col("__mc").isNotNull().alias("is_metropolitan"),
+                      (F.col("cap_city") == F.col("city")).alias("is_state_capital_city")))
     rows = (o.select("id", "customer_id", "address_id")
-            .join(addr, F.col("address_id") == F.col("a_id"))
+            .join(places, F.col("address_id") == F.col("a_id"))
             .join(cust, F.col("customer_id") == F.col("c_id"))
             .join(lines, F.col("id") == F.col("order_id"))
             .join(items, F.col("item_id") == F.col("i_id"))
-            .join(ae, ["addressline", "country", "state", "city"])
-            .join(metro, ["state", "city"], "left")
-            .join(capitals, "state", "left")
-            .withColumn("amount", F.col("quantity") * F.col("price"))
-            .withColumn("is_metropolitan", F.col("__mc").isNotNull())
-            .withColumn("is_state_capital_city", F.col("cap_city") == F.col("city")))
+            .withColumn("amount", F.col("quantity") * F.col("price")))
     return (rows.groupBy("state", "state_code", "status", "type", "is_metropolitan",
                          "is_state_capital_city")
             .agg(F.count_distinct("id").alias("cnt"),
@@ -100,16 +101,13 @@ def customer_city_activity(a: DataFrame, o: DataFrame, c: DataFrame, threshold:
     """city, state, customer_id, reached_at_least_5_orders_all_weeks — true when
     NO Monday-based week of the customer in that city reached ``threshold``
     orders (the name says the opposite of the value)."""
-    rows = (o.select("customer_id", "address_id", "created_on")
-            .join(a.select(F.col("id").alias("a_id"), "city", "state"),
-                  F.col("address_id") == F.col("a_id"))
-            .join(c.select(F.col("id").alias("c_id"), "status"),
-                  F.col("customer_id") == F.col("c_id"))
-            .withColumn("week", week_start("created_on")))
-    weekly = rows.groupBy("c_id", "status", "city", "state", "week").agg(
-        F.count(F.lit(1)).alias("orders"))
-    return (weekly.groupBy("city", "state", F.col("c_id").alias("customer_id"))
-            .agg((F.max("orders") < threshold).alias("reached_at_least_5_orders_all_weeks")))
+    weekly = (o.select("customer_id", "address_id", week_start("created_on").alias("week"))
+              .join(a.select(F.col("id").alias("a_id"), "city", "state"), F.col("address_id") == F.col("a_id"))
+              .groupBy("customer_id", "city", "state", "week").agg(F.count(F.lit(1)).alias("orders")))
+    active = (weekly.groupBy("city", "state", "customer_id").agg(F.max("orders").alias("peak"))
+              .join(c.select(F.col("id").alias("c_id")), F.col("customer_id") == F.col("c_id")))
+    return active.select("city", "state", "customer_id",
+                         (F.col("peak") < threshold).alias("reached_at_least_5_orders_all_weeks"))
 
 
 def inactivity_by_city(activity: DataFrame) -> DataFrame:

@@ -38,16 +38,21 @@ def validation_report(customers: DataFrame, products: DataFrame, orders: DataFra
     return out.withColumn("has_invalid", F.col("invalid_rows") > 0)
 
 
-def order_line_issues(order_details: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_line_issues(order_details: DataFrame, snapshot: DataFrame, orders: DataFrame,
+                      items: DataFrame) -> DataFrame:
     """Raw order lines that fail a rule, with every reason that applies.
 
     Reasons: ``missing_order_id``, ``missing_item_id``, ``missing_quantity``,
-    ``non_positive_quantity``, ``unknown_order`` (no silver order with that id)
-    and ``unknown_item`` (no item with that id). Repeated lines are repeated.
+    ``non_positive_quantity``, ``unknown_order`` (no order with that id in the
+    shop's ``snapshot``), ``dropped_order`` (there, but its rules keep it out of
+    the silver ``orders``) and ``unknown_item`` (no item with that id). Repeated
+    lines are repeated.
     The existence checks are left outer joins against the distinct ids, so no
     line is multiplied.
     """
-    known_orders = orders.select(F.col("id").alias("__oid")).distinct().withColumn("__o", F.lit(True))
+    kept = orders.select("id", F.lit(True).alias("kept"))
+    known_orders = (snapshot.select("id", F.lit(False).alias("kept")).unionByName(kept)
+                    .groupBy(F.col("id").alias("__oid")).agg(F.max("kept").alias("__o")))
     known_items = items.select(F.col("id").alias("__iid")).distinct().withColumn("__i", F.lit(True))
     lines = (order_details
              .join(known_orders, F.col("OrderId") == F.col("__oid"), "left")
@@ -58,6 +63,7 @@ def order_line_issues(order_details: DataFrame, orders: DataFrame, items: DataFr
         (F.col("Quantity").isNull(), "missing_quantity"),
         (F.col("Quantity") <= 0, "non_positive_quantity"),
         (F.col("OrderId").isNotNull() & F.col("__o").isNull(), "unknown_order"),
+        (~F.col("__o"), "dropped_order"),
         (F.col("ItemId").isNotNull() & F.col("__i").isNull(), "unknown_item"),
     ]
     reasons = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for c, name in checks]),

@@ -99,20 +99,16 @@ def customer_ids_by_segment(c: DataFrame) -> DataFrame:
     return sorted_id_lists(c, ["type", "status"], "id", "ids")
 
 
-def _weekly_counts(a: DataFrame, o: DataFrame, c: DataFrame, keys: list[str]) -> DataFrame:
-    rows = _with_customer(_orders_at(a, o), c).withColumn("week", week_start("created_on"))
-    return rows.groupBy(*keys, "week").agg(F.count(F.lit(1)).alias("orders"))
-
-
 def low_activity_affiliates(a: DataFrame, o: DataFrame, c: DataFrame,
                             threshold: int = 5) -> DataFrame:
     """customer_id, customer_status of Affiliates with orders but no Monday-based
     week of ``threshold`` or more orders."""
-    aff = c.filter(F.col("type") == "Affiliate")
-    weekly = _weekly_counts(a, o, aff, ["c_id", "c_status"])
-    return (weekly.groupBy("c_id", "c_status").agg(F.max("orders").alias("peak"))
-            .filter(F.col("peak") < threshold)
-            .select(F.col("c_id").alias("customer_id"), F.col("c_status").alias("customer_status")))
+    # Orders are counted before the join, so a customer with many orders joins as one row.
+    peaks = (_orders_at(a, o).groupBy("customer_id", week_start("created_on").alias("week"))
+             .agg(F.count(F.lit(1)).alias("orders"))
+             .groupBy("customer_id").agg(F.max("orders").alias("peak")).filter(F.col("peak") < threshold))
+    return (_with_customer(peaks, c.filter(F.col("type") == "Affiliate"))
+            .select("customer_id", F.col("c_status").alias("customer_status")))
 
 
 def vip_coupons(a: DataFrame, o: DataFrame, c: DataFrame, mc: DataFrame,
@@ -121,9 +117,9 @@ def vip_coupons(a: DataFrame, o: DataFrame, c: DataFrame, mc: DataFrame,
     customers delivered to a metropolitan (city, state)."""
     vip = c.filter(F.col("status") == "VIP")
     metro = mc.select(F.col("city").alias("a_city"), F.col("state").alias("a_state")).distinct()
-    rows = _with_customer(_orders_at(a, o), vip).join(metro, ["a_city", "a_state"], "left_semi")
-    return (rows.groupBy(F.col("c_id").alias("customer_id"))
-            .agg((F.count_distinct("id") * F.lit(amount)).cast("long").alias("total_coupon_amount")))
+    coupons = (_orders_at(a, o).join(metro, ["a_city", "a_state"], "left_semi").groupBy("customer_id")
+               .agg((F.count_distinct("id") * F.lit(amount)).cast("long").alias("total_coupon_amount")))
+    return _with_customer(coupons, vip).select("customer_id", "total_coupon_amount")
 
 
 def city_delivery_stats(a: DataFrame, o: DataFrame) -> DataFrame:
@@ -276,22 +272,26 @@ def monthly_order_counts_by_state(a: DataFrame, o: DataFrame) -> DataFrame:
 def affiliate_order_counts(o: DataFrame, c: DataFrame) -> DataFrame:
     """customer_id, total_order for Affiliates with at least one order."""
     aff = c.filter(F.col("type") == "Affiliate")
-    return (_with_customer(o, aff).groupBy(F.col("c_id").alias("customer_id"))
-            .agg(F.count(F.lit(1)).alias("total_order")))
+    counts = o.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_order"))
+    return _with_customer(counts, aff).select("customer_id", "total_order")
 
 
 def _daily_with_totals(daily: DataFrame, key: str) -> DataFrame:
-    """Add total_orders (number of delivery days) and all_time_orders per key."""
-    totals = daily.groupBy(key).agg(F.count(F.lit(1)).alias("total_orders"),
-                                    F.sum("daily_total_orders").alias("all_time_orders"))
-    return daily.join(totals, key)
+    """Add total_orders (number of delivery days) and all_time_orders per key.
+
+    ``daily`` has one row per key and day, so a key's window stays small.
+    """
+    whole = Window.partitionBy(key)
+    return daily.filter(F.col(key).isNotNull()).select(
+        "*", F.count(F.lit(1)).over(whole).alias("total_orders"),
+        F.sum("daily_total_orders").over(whole).alias("all_time_orders"))
 
 
 def customer_deliveries(o: DataFrame, c: DataFrame) -> DataFrame:
     """id, delivered_on, daily_total_orders, total_orders (delivery days),
     all_time_orders per customer."""
-    daily = (_with_customer(o, c).groupBy(F.col("c_id").alias("id"), "delivered_on")
-             .agg(F.count(F.lit(1)).alias("daily_total_orders")))
+    daily = o.groupBy("customer_id", "delivered_on").agg(F.count(F.lit(1)).alias("daily_total_orders"))
+    daily = _with_customer(daily, c).select(F.col("c_id").alias("id"), "delivered_on", "daily_total_orders")
     return _daily_with_totals(daily, "id").select(
         "id", "delivered_on", "daily_total_orders", "total_orders",
         F.col("all_time_orders").cast("long"))

@@ -1,5 +1,5 @@
 --with-silver
-known_orders AS (SELECT DISTINCT id FROM silver_orders),
+known_orders AS (SELECT id, bool_or(id IN (SELECT id FROM silver_orders)) AS kept FROM store_orders GROUP BY id),
 known_items AS (SELECT DISTINCT id FROM silver_items),
 checked AS (
   SELECT d.OrderId, d.ItemId, d.Quantity,
@@ -9,6 +9,7 @@ checked AS (
            CASE WHEN d.Quantity IS NULL THEN 'missing_quantity' END,
            CASE WHEN d.Quantity <= 0 THEN 'non_positive_quantity' END,
            CASE WHEN d.OrderId IS NOT NULL AND o.id IS NULL THEN 'unknown_order' END,
+           CASE WHEN NOT o.kept THEN 'dropped_order' END,
            CASE WHEN d.ItemId IS NOT NULL AND i.id IS NULL THEN 'unknown_item' END
          ], lambda r: r IS NOT NULL) AS reasons
   FROM order_details d

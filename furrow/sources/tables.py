@@ -6,6 +6,7 @@ Column names and order are those of the source systems; nothing is cleaned.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -98,11 +99,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of the folder as a file stream (new files become micro-batches)."""
+                      max_files_per_trigger: int = 1000) -> DataFrame:
+    """Read one table as a stream of its files, be it one file or a folder of part files.
+
+    A micro-batch takes at most ``max_files_per_trigger`` files.
+    """
     schema = SCHEMAS.get(name) or spark.read.parquet(table_path(folder, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream starts from a folder or a pattern; this pattern matches the table's own path only.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(table_path(folder, name)[:-1] + "[t]"))
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; a damaged table fails."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

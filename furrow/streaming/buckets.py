@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.sources.tables import read_if_exists
+
 BUCKET = "__bucket"
 NULL_BUCKET = "__null__"
 
@@ -29,10 +30,10 @@ def _manifest_path(table: str, batch_id: int) -> str:
 
 def live_buckets(spark: SparkSession, table: str, before: int | None = None) -> dict[str, int]:
     """bucket -> version of the newest manifest (below ``before`` when given)."""
-    try:
-        versions = spark.read.parquet(f"{table}/manifest").select("v").distinct()
-    except AnalysisException:
+    manifest = read_if_exists(spark, f"{table}/manifest")
+    if manifest is None:
         return {}
+    versions = manifest.select("v").distinct()
     if before is not None:
         versions = versions.filter(F.col("v") < before)
     newest = versions.agg(F.max("v")).first()[0]
@@ -57,7 +58,19 @@ def read_table(spark: SparkSession, table: str, columns: Sequence[str]) -> DataF
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
                 bucket: Column, merge: Merge) -> None:
-    """Merge one micro-batch into the buckets it touches and commit a manifest."""
+    """Merge one micro-batch into the buckets it touches and commit a manifest.
+
+    The batch is kept until it is merged, so its source is read once.
+    """
+    batch = batch.persist()
+    try:
+        _merge_kept_batch(batch, batch_id, table, keys, bucket, merge)
+    finally:
+        batch.unpersist()
+
+
+def _merge_kept_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
+                      bucket: Column, merge: Merge) -> None:
     spark = batch.sparkSession
     columns = batch.columns
     value = F.coalesce(bucket.cast("string"), F.lit(NULL_BUCKET))

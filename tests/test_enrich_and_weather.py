@@ -104,9 +104,10 @@ def test_retry_queue_lists_unlocated_addresses(spark):
 
 def test_order_line_issues_brute_force(spark):
     from furrow.plans.quality import order_line_issues
-    lines = [(1, 10, 2), (1, 10, 2), (None, 10, 1), (2, None, 0), (9, 10, 1), (1, 99, None), (1, 10, -1)]
+    lines = [(1, 10, 2), (1, 10, 2), (None, 10, 1), (2, None, 0), (9, 10, 1), (3, 10, 1), (1, 99, None), (1, 10, -1)]
     od = spark.createDataFrame(lines, "OrderId bigint, ItemId bigint, Quantity bigint")
     orders = spark.createDataFrame([(1,), (2,), (2,)], "id bigint")
+    snapshot = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
     items = spark.createDataFrame([(10,)], "id bigint")
 
     def expected(o, i, q):
@@ -115,12 +116,13 @@ def test_order_line_issues_brute_force(spark):
         if i is None: out.append("missing_item_id")
         if q is None: out.append("missing_quantity")
         if q is not None and q <= 0: out.append("non_positive_quantity")
-        if o is not None and o not in {1, 2}: out.append("unknown_order")
+        if o is not None and o not in {1, 2, 3}: out.append("unknown_order")
+        if o == 3: out.append("dropped_order")
         if i is not None and i != 10: out.append("unknown_item")
         return out
     want = sorted(((o, i, q, tuple(expected(o, i, q))) for o, i, q in lines if expected(o, i, q)), key=repr)
     got = sorted(((r.OrderId, r.ItemId, r.Quantity, tuple(r.reasons))
-                  for r in order_line_issues(od, orders, items).collect()), key=repr)
+                  for r in order_line_issues(od, snapshot, orders, items).collect()), key=repr)
     assert got == want
 
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from furrow.plans.cells import count_rows_with_value, load_cells, snapshot, versions, where, with_qualifier_prefix
 from furrow.plans.documents import normalize_documents
 from furrow.plans.logs import logs_to_table, recent_logs
@@ -100,7 +102,6 @@ def test_documents(spark):
         '{"_id": {"$oid": "00ff"}, "type": ["accessory", "cable"], "for": "a-1"}',
         '',
         '   ',
-        'not json {',
         '{"_id": "p-2", "type": "service", "monthly_price": 9.5, "limits": {"data": {"units": "gb", "n": "unlimited", "over_rate": 0.1}, "sms": {"units": "t", "n": 300}}, '
         '"additional_tarriffs": [{"kind": "fee", "amount": 3}, {"kind": "tax", "amount": {"percent_of_service": 0.05}}]}',
     ])
@@ -114,6 +115,12 @@ def test_documents(spark):
         ("fee", 3.0, None), ("tax", None, 0.05)]
 
 
+def test_a_malformed_document_fails_the_job(spark):
+    broken = landing(spark, [("docs/products-0.json", '{"_id": "a-1"}\nnot json {')])  # made up
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        normalize_documents(broken).collect()
+
+
 def test_delimited_files_in_a_folder(spark):
     import os
     folder = fresh_dir(spark, "dump-files")
