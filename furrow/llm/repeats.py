@@ -89,6 +89,8 @@ class Block:
     def __init__(self, number: int, data: bytes, rule: Rule):
         table = pa.ipc.open_stream(data).read_all()
         self.rule, self.doc_ids, self.texts = rule, table["doc_id"], table["text"].to_pylist()
+        #: Places of other blocks compare by doc_id, or else by the number of the block.
+        self.number = None if rule.earlier_only else number
         values, counts = rule.elements(self.texts)
         self.bounds = np.concatenate([[0], np.cumsum(counts)])
         self.spans, window = Spans(values), rule.window
@@ -113,7 +115,7 @@ class Block:
         if rule.earlier_only:
             self.place = self.doc_ids.fill_null(0).to_numpy()[self.doc]
         else:
-            self.place = mixed(mixed(np.array([number], np.uint64)) ^ self.start.astype(np.uint64)).view(np.int64)
+            self.place = self.start
 
     def _anchors(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Position of the anchor of the window that starts at each element, and the seeds' hashes."""
@@ -132,7 +134,7 @@ class Block:
 
     def judged(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Which runs are repeats as a whole, and which must be looked at window by window."""
-        first, several, is_open = _verdicts(self.name, self.place, replies)
+        first, several, is_open = _verdicts(self.name, self.place, replies, self.number)
         repeats = (self.place > first) | (several & (not self.rule.earlier_only))
         return repeats, is_open & (self.place == first)
 
@@ -145,16 +147,19 @@ class Block:
         return at, mixed(self.spans.of(at, self.rule.window)) ^ anchor, place
 
 
-def _verdicts(names: np.ndarray, places: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _verdicts(names: np.ndarray, places: np.ndarray, replies: pa.Table,
+              number: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First place, whether there are several, and whether others on the anchor differ, of each name.
 
-    Names without a reply occur in this block only.
+    Names without a reply occur in this block only. With the block's
+    ``number``, replies name the first block; places in it are known here.
     """
     known, first, last, inverse = _summary(names, places)
     several, is_open = first < last, np.zeros(len(known), bool)
     got = np.concatenate([np.frombuffer(x, np.uint64) for x in replies["names"].to_pylist()] or [np.empty(0, np.uint64)])
     at = np.searchsorted(known, got)
-    first[at] = np.concatenate([np.frombuffer(x, np.int64) for x in replies["first"].to_pylist()] or [np.empty(0, np.int64)])
+    told = np.concatenate([np.frombuffer(x, np.int64) for x in replies["first"].to_pylist()] or [np.empty(0, np.int64)])
+    first[at] = told if number is None else np.where(told == number, first[at], -1)
     more = np.concatenate([np.frombuffer(x, np.uint8) for x in replies["more"].to_pylist()] or [np.empty(0, np.uint8)])
     several[at], is_open[at] = more & 1 > 0, more & 2 > 0
     return first[inverse], several[inverse], is_open[inverse]
@@ -170,9 +175,12 @@ def _summary(names: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _letters(number: int, kind: int, buckets: int, anchors: np.ndarray | None, names: np.ndarray,
-             places: np.ndarray) -> pa.RecordBatch:
+             places: np.ndarray, by_block: bool) -> pa.RecordBatch:
     """What a block holds, once per name, one row for each bucket of anchors."""
     known, first, last, inverse = _summary(names, places)
+    several = (first < last).astype(np.uint8)
+    if by_block:
+        first[:] = number
     if anchors is None:
         group = known
     else:
@@ -180,14 +188,13 @@ def _letters(number: int, kind: int, buckets: int, anchors: np.ndarray | None, n
         group[inverse] = anchors
     bucket = ((group >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    bucket, known, first, last, group = (x[order] for x in (bucket, known, first, last, group))
+    bucket, known, first, several, group = (x[order] for x in (bucket, known, first, several, group))
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)) if len(bucket) else np.zeros(1, int)
     parts = list(zip(cuts[:-1], cuts[1:]))
 
     def packed(a: int, b: int) -> bytes:
         """Low half of the anchors, then whether a name has several places."""
-        several = (first[a:b] < last[a:b]).astype(np.uint8).tobytes()
-        return (b"" if anchors is None else group[a:b].astype(np.uint32).tobytes()) + several
+        return (b"" if anchors is None else group[a:b].astype(np.uint32).tobytes()) + several[a:b].tobytes()
 
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(len(parts), number)), pa.array(np.full(len(parts), kind, np.int32)),
@@ -287,7 +294,8 @@ def remove_repeats(docs: DataFrame, rule: Rule, kept: Callable[[bytes, np.ndarra
         for batch in batches:
             for number, data in zip(batch["block"].to_pylist(), batch["names"]):
                 block = Block(number, data.as_py(), rule)
-                yield _letters(number, _RUNS, buckets, block.anchor, block.name, block.place)
+                yield _letters(number, _RUNS, buckets, block.anchor, block.name, block.place,
+                               not rule.earlier_only)
 
     def opened(rows: pa.Table) -> tuple[Block, np.ndarray, np.ndarray]:
         kinds = rows["kind"].to_numpy()
@@ -298,10 +306,8 @@ def remove_repeats(docs: DataFrame, rule: Rule, kept: Callable[[bytes, np.ndarra
     def send_windows(rows: pa.Table) -> pa.Table:
         block, _, unclear = opened(rows)
         _, names, places = block.windows(np.flatnonzero(unclear))
-        return pa.Table.from_batches([_letters(block_number(rows), _WINDOWS, buckets, None, names, places)])
-
-    def block_number(rows: pa.Table) -> int:
-        return rows["block"][0].as_py()
+        return pa.Table.from_batches([_letters(rows["block"][0].as_py(), _WINDOWS, buckets, None, names, places,
+                                                not rule.earlier_only)])
 
     def finish(rows: pa.Table) -> pa.Table:
         block, repeats, unclear = opened(rows)
@@ -312,7 +318,7 @@ def remove_repeats(docs: DataFrame, rule: Rule, kept: Callable[[bytes, np.ndarra
         at, names, places = block.windows(np.flatnonzero(unclear & ~repeats))
         answers = rows.take(np.flatnonzero(rows["kind"].to_numpy() == _WINDOWS))
         every = block.windows(np.flatnonzero(unclear))
-        first, several, _ = _verdicts(every[1], every[2], answers)
+        first, several, _ = _verdicts(every[1], every[2], answers, block.number)
         gone = every[0][(every[2] > first) | (several & (not rule.earlier_only))]
         np.add.at(edges, gone, 1)
         np.add.at(edges, gone + rule.window, -1)

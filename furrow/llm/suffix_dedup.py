@@ -18,7 +18,7 @@ def _kept_bytes(text: bytes, stays: np.ndarray) -> bytes:
     return text if stays.all() else np.frombuffer(text, np.uint8)[stays].tobytes()
 
 
-def drop_repeated_bytes(docs: DataFrame, window: int = 200, seed: int = 32) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, window: int = 200, seed: int = 96) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else.
 
     Texts count as UTF-8 bytes, NULL as none, and strings lie within one
