@@ -24,10 +24,10 @@ def test_reports_use_no_python_evaluation(spark, small):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small):
-    df = jobs.order_detail_lookup(spark, small, order_id=5000001)
+    df = jobs.order_detail_lookup.rows(spark, small, order_id=5000001)
     p = plan(df)
     assert "EqualTo(OrderId,5000001)" in p and "EqualTo(id,5000001)" in p
-    vip = plan(jobs.vip_customers_by_city(spark, small))
+    vip = plan(jobs.vip_customers_by_city.rows(spark, small))
     # Only the columns the report needs are read from the wide snapshots.
     assert "ReadSchema: struct<id:bigint,status:string>" in vip
     assert "ReadSchema: struct<city:string,state:string,country:string,id:bigint,addressline:string>" in vip
@@ -61,3 +61,17 @@ def test_top_ranks_are_cut_before_the_single_ranking_task(spark, small):
     p = plan(jobs.top_vip_cities(spark, small))
     single = p.index("Exchange SinglePartition")
     assert "WindowGroupLimit" in p[single:] and "Partial" in p[single:]
+
+
+def test_orders_are_counted_before_they_join_customers(spark, small):
+    """A customer with a large share of all orders joins as few rows, not as all of its orders."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.affiliate_order_counts, jobs.customer_deliveries, jobs.low_activity_affiliates,
+                    jobs.vip_coupons, jobs.customer_city_activity):
+            text = plan(job.rows(spark, small))
+            join = next(part for part in text.split("SortMergeJoin ")[1:] if "customer_id" in part.split("]")[0])
+            assert "HashAggregate" in join, job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
