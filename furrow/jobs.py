@@ -552,7 +552,7 @@ def weather_partitioned_roundtrip(spark: SparkSession, folder: str) -> DataFrame
     from furrow.sources.files import read_partitioned, write_partitioned
     w = read_table(spark, folder, "weather")
     path = sess.fresh_dir(spark, "weather")
-    write_partitioned(w, path)
+    write_partitioned(w, path, order=["lat", "lng"])  # a crowded day is spread over tasks
     return read_partitioned(spark, path).select(*w.columns)
 
 
