@@ -10,16 +10,21 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrow import session as sess
+from furrow.operators.merge import upsert_changed
 from furrow.plans import addresses as addr
 from furrow.plans import enrich, lookups, marts, reports, silver
-from furrow.sources.files import write_replace
-from furrow.sources.tables import read_table
+from furrow.sources.files import write_append, write_replace
+from furrow.sources.tables import master_snapshots, read_table
 
 AS_OF = silver.AS_OF
+NEXT_DAY = AS_OF + dt.timedelta(days=1)
+log = logging.getLogger(__name__)
 
 
 def writes(table: str):
@@ -219,6 +224,51 @@ def daily_orders_by_city_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_orders_by_city_totals(s.addresses, s.orders)
 
 
+@writes("gold/customer_order_lists")
+def customer_order_lists(spark: SparkSession, folder: str,
+                         period: tuple[dt.date, dt.date] = (dt.date(2022, 1, 1), dt.date(2022, 2, 1)),
+                         ) -> DataFrame:
+    """Each customer's orders, for all time and delivered in ``period``, as counts and id lists."""
+    s = _silver(spark, folder)
+    return reports.customer_order_lists(s.orders, s.customers, period)
+
+
+def city_day_order_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per city and delivery day as counts and id lists, for queries by name.
+
+    Stores the tables ``silver_orders`` and ``silver_addresses`` and reads them
+    by name; the result is the view ``city_day_order_lists``.
+    """
+    from furrow.sources.tables import save_named
+    s = _silver(spark, folder)
+    orders = save_named(s.orders, "silver_orders", sess.fresh_dir(spark, "silver/orders"))
+    places = save_named(s.addresses, "silver_addresses", sess.fresh_dir(spark, "silver/addresses"))
+    reports.city_day_order_lists(places, orders).createOrReplaceTempView("city_day_order_lists")
+    return spark.table("city_day_order_lists")
+
+
+def delivery_promises(spark: SparkSession, folder: str) -> DataFrame:
+    """How promised delivery days before the load day were kept, per state and month."""
+    s = _silver(spark, folder)
+    return reports.delivery_promises(s.addresses, read_table(spark, folder, "store_orders"),
+                                     silver.EARLIEST.date(), (AS_OF - dt.timedelta(days=1)).date())
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of items held by the same orders, and how strongly each pair belongs together."""
+    from furrow.plans.items import bought_together
+    s = _silver(spark, folder)
+    return bought_together(s.orders, s.order_details)
+
+
+def item_demand_forecast(spark: SparkSession, folder: str,
+                         first_week: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """Expected weekly units per item for the four weeks from ``first_week``."""
+    from furrow.plans.items import demand_forecast
+    s = _silver(spark, folder)
+    return demand_forecast(s.orders, s.order_details, first_week)
+
+
 def delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per state."""
     s = _silver(spark, folder)
@@ -290,28 +340,43 @@ def _bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-@writes("silver/silver_customers_conform")
-def silver_customers_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze customers conformed and flagged (invalid rows kept)."""
-    return silver.conform_customers(_bronze(spark, folder, "customers"))
+def _merge_silver(spark: SparkSession, name: str, rows: DataFrame, keys: list[str],
+                  previous: str | None, invalid: DataFrame) -> DataFrame:
+    """Write ``rows`` merged into the table stored at ``previous`` (None: an empty
+    one) as a new version and return it; warn if there are ``invalid`` rows."""
+    if previous is not None:
+        rows = upsert_changed(spark.read.parquet(previous), rows, keys)
+    stored = write_replace(rows, sess.fresh_dir(spark, f"silver/{name}"))
+    failing = invalid.count()
+    if failing:
+        log.warning("%s: %d rows fail their rules", name, failing)
+    return stored
+
+
+def silver_customers_conform(spark: SparkSession, folder: str, previous: str | None = None) -> DataFrame:
+    """Bronze customers conformed and flagged (invalid rows kept), merged into the table at ``previous``."""
+    rows = silver.conform_customers(_bronze(spark, folder, "customers"))
+    return _merge_silver(spark, "customers", rows, ["id"], previous, rows.filter(~F.col("is_valid")))
 
 
-@writes("silver/silver_products_conform")
-def silver_products_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze items renamed and flagged (invalid rows kept)."""
-    return silver.conform_products(_bronze(spark, folder, "products"))
+def silver_products_conform(spark: SparkSession, folder: str, previous: str | None = None) -> DataFrame:
+    """Bronze items renamed and flagged (invalid rows kept), merged into the table at ``previous``."""
+    rows = silver.conform_products(_bronze(spark, folder, "products"))
+    return _merge_silver(spark, "items", rows, ["id"], previous, rows.filter(~F.col("is_valid")))
 
 
-@writes("silver/silver_orders_conform")
-def silver_orders_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete, plausibly dated orders delivered after creation."""
-    return _silver(spark, folder).orders
+def silver_orders_conform(spark: SparkSession, folder: str, previous: str | None = None) -> DataFrame:
+    """Complete, plausibly dated orders delivered after creation, merged into the table at ``previous``."""
+    orders = silver.rename_orders(_bronze(spark, folder, "store_orders"))
+    kept = silver.order_kept(AS_OF)
+    return _merge_silver(spark, "orders", orders.filter(kept), ["id"], previous, orders.filter(~kept))
 
 
-@writes("silver/silver_order_details_conform")
-def silver_order_details_conform(spark: SparkSession, folder: str) -> DataFrame:
-    """Quantity summed per order and item over all raw lines."""
-    return silver.conform_order_details(_bronze(spark, folder, "order_details"))
+def silver_order_details_conform(spark: SparkSession, folder: str, previous: str | None = None) -> DataFrame:
+    """Quantity summed per order and item over all raw lines, merged into the table at ``previous``."""
+    lines = _bronze(spark, folder, "order_details")
+    return _merge_silver(spark, "order_details", silver.conform_order_details(lines), ["order_id", "item_id"],
+                         previous, lines.filter(~silver.order_line_ok()))
 
 
 @writes("silver/silver_addresses_dlq_cycle")
@@ -335,15 +400,15 @@ def address_dlq_repair(spark: SparkSession, folder: str) -> DataFrame:
 def address_dlq_repeated_cycles(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
     """The queue after ``days`` daily cycles over the same bronze snapshot.
 
-    Each day's silver and queue are checkpointed so the plan stays small.
+    Each day's silver and checked queue are checkpointed so the plan stays small.
     """
     bronze = _bronze(spark, folder, "addresses")
     sess.work_root(spark)
     silver_t, queue = None, None
     for n in range(days):
         as_of = AS_OF + dt.timedelta(days=n)
-        silver_t, queue = addr.address_dlq_cycle(bronze, silver_t, queue, as_of)
-        silver_t, queue = silver_t.checkpoint(), queue.checkpoint()
+        silver_t, queue = addr.address_dlq_cycle(bronze, silver_t, queue, as_of, materialize=True)
+        silver_t = silver_t.checkpoint()
     return queue
 
 
@@ -419,12 +484,26 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def cells_load(spark: SparkSession, folder: str) -> DataFrame:
     """Cell puts appended to a cell table under the work folder, read back."""
-    from furrow.sources.files import write_append
     path = sess.fresh_dir(spark, "cells")
     write_append(_cells(spark, folder), path)
     return spark.read.parquet(path)
 
 
+def product_cells_put(spark: SparkSession, folder: str) -> DataFrame:
+    """Two days of product rows put into a cell table, so earlier prices and descriptions stay readable."""
+    from furrow.plans import cells
+    path = sess.fresh_dir(spark, "product-cells")
+    days = {AS_OF: read_table(spark, folder, "products"),
+            NEXT_DAY: master_snapshots(read_table(spark, folder, "master_data_day2"))["products"]}
+    for day, products in days.items():
+        rows = products.select("id", F.col("Codes").alias("code"), F.col("Descriptions").alias("description"),
+                               F.col("price").cast("decimal(12,2)").alias("price"))
+        version = int(day.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        write_append(cells.put_cells(None, rows, "id", {"catalog": ["code", "description"], "sales": ["price"]},
+                                     version), path)
+    return spark.read.parquet(path)
+
+
 def cells_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The two newest versions of every personal_data cell."""
     from furrow.plans import cells
@@ -460,7 +539,6 @@ def cells_count(spark: SparkSession, folder: str) -> DataFrame:
 def logs_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Log records appended to a logs table under the work folder, read back."""
     from furrow.plans import logs
-    from furrow.sources.files import write_append
     sess.use_utc(spark)
     path = sess.fresh_dir(spark, "logs")
     write_append(logs.logs_to_table(read_table(spark, folder, "landing_files")), path)
@@ -508,11 +586,17 @@ def dump_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def load_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """KPI rows upserted into an empty KPI table written under the work folder."""
     from furrow.plans import kpis
-    from furrow.sources.files import write_replace
     rows = kpis.kpi_rows(read_table(spark, folder, "table_history"))
     return write_replace(kpis.upsert_kpis(None, rows), sess.fresh_dir(spark, "kpis"))
 
 
+def load_lag_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from the newest data received to the load, per table version."""
+    from furrow.plans import kpis
+    sess.use_utc(spark)
+    return kpis.load_lag(read_table(spark, folder, "table_history"), read_table(spark, folder, "table_files"))
+
+
 # --- weather and restaurants -------------------------------------------------
 
 def restaurant_coordinate_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -624,6 +708,34 @@ def daily_load_restart(spark: SparkSession, folder: str, stop_after: str = "enri
     return DailyLoad(spark, folder, root, AS_OF).run()
 
 
+def _load_two_days(spark: SparkSession, folder: str, tables: list[str]) -> tuple[str, str]:
+    """Load the snapshots of two days into bronze and silver; returns both days' roots."""
+    from furrow.plans.day_load import load_day
+    sess.use_utc(spark)
+    root = sess.fresh_dir(spark, "two-days")
+    first, second = f"{root}/{AS_OF.date()}", f"{root}/{NEXT_DAY.date()}"
+    later = master_snapshots(read_table(spark, folder, "master_data_day2"))
+    later |= {n: read_table(spark, folder, f"{n}_day2") for n in ["store_orders", "order_details"]}
+    load_day(spark, {n: read_table(spark, folder, n) for n in tables}, first, AS_OF)
+    load_day(spark, {n: later[n] for n in tables}, second, NEXT_DAY, previous=first)
+    return first, second
+
+
+def next_day_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Two days of snapshots loaded; the second day's inserted, updated, stored and invalid rows per table."""
+    from furrow.plans.day_load import TABLES, load_report
+    first, second = _load_two_days(spark, folder, TABLES)
+    return load_report(spark, second, NEXT_DAY, previous=first)
+
+
+def gold_daily_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders per city after a second day's load, renewed only where that load changed rows."""
+    from furrow.plans.day_load import build_daily_orders, refresh_daily_orders
+    first, second = _load_two_days(spark, folder, ["store_orders", "addresses"])
+    build_daily_orders(spark, first, AS_OF)
+    return refresh_daily_orders(spark, second, NEXT_DAY, previous=first)
+
+
 # --- data-quality follow-ups ------------------------------------------------------
 
 def enrichment_retry_queue(spark: SparkSession, folder: str) -> DataFrame:

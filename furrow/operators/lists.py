@@ -10,23 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_WIDTH = 1 << 16
 
 
 def sorted_id_lists(df: DataFrame, keys: Sequence[str], id_col: str, out: str,
-                    bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """One row per group of ``keys`` with ``out`` = its distinct non-NULL ids ascending."""
+                    bucket_width: int = BUCKET_WIDTH, only: dict[str, Column] | None = None) -> DataFrame:
+    """One row per group of ``keys`` with ``out`` = its distinct non-NULL ids ascending.
+
+    ``only`` adds lists by name that hold just the ids whose rows pass a condition.
+    """
     keys = list(keys)
+    lists = {out: F.col(id_col)} | {n: F.when(c, F.col(id_col)) for n, c in (only or {}).items()}
+
+    def joined(name: str) -> Column:
+        return F.flatten(F.transform("__parts", lambda part: part[name])).alias(name)
+
     bucket = F.floor(F.col(id_col) / F.lit(bucket_width))
     parts = (df.filter(F.col(id_col).isNotNull())
              .groupBy(*keys, bucket.alias("__bucket"))
-             .agg(F.sort_array(F.collect_set(id_col)).alias("__ids")))
+             .agg(*[F.sort_array(F.collect_set(ids)).alias(name) for name, ids in lists.items()]))
     return (parts.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct("__bucket", "__ids"))).alias("__parts"))
-            .select(*keys, F.flatten(F.transform("__parts", lambda p: p["__ids"])).alias(out)))
+            .agg(F.sort_array(F.collect_list(F.struct("__bucket", *lists))).alias("__parts"))
+            .select(*keys, *[joined(name) for name in lists]))
 
 
 def one_row(*frames: DataFrame) -> DataFrame:

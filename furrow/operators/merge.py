@@ -99,7 +99,8 @@ def _check_single(matched: Column) -> Column:
 
 
 def upsert_changed(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
-                   null_safe: bool = False, with_action: bool = False) -> DataFrame:
+                   null_safe: bool = False, with_action: bool = False,
+                   compare: Sequence[str] | None = None) -> DataFrame:
     """Change-only upsert.
 
     Keys only in the source are inserted; keys only in the target stay; a
@@ -107,7 +108,8 @@ def upsert_changed(target: DataFrame | None, source: DataFrame, keys: Sequence[s
     unequal (plain ``!=`` unless ``null_safe``), otherwise the target row is
     kept. Exact copies in the source count once; two different source rows
     for one matched key fail the job. With ``target=None`` the result is the
-    source with exact copies removed.
+    source with exact copies removed. ``compare`` names the non-key columns that
+    make a change (by default all), so a row can carry the time it last changed.
 
     With ``with_action`` an ``__action`` column tells what happened to each
     output row: ``insert``, ``update``, ``keep`` (matched, unchanged) or
@@ -126,7 +128,7 @@ def upsert_changed(target: DataFrame | None, source: DataFrame, keys: Sequence[s
                 .withColumn("__check", _check_single(matched))
                 .select(*keys, _T, _ROWS,
                         F.explode_outer(F.col(_ROWS)).alias(_NEW), "__check"))
-    changed = _changed(values, null_safe)
+    changed = _changed(values if compare is None else compare, null_safe)
     action = (F.when(F.col(_T).isNull(), F.lit("insert"))
               .when(F.col(_ROWS).isNull(), F.lit("target"))
               .when(changed, F.lit("update"))

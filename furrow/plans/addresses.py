@@ -78,28 +78,30 @@ def dlq_enqueue(dlq: DataFrame | None, rejects: DataFrame, as_of: dt.datetime) -
     """Upsert rejects into the queue on id: a new or changed reject gets
     ``is_processed = false`` and ``dlq_timestamp = as_of``; an unchanged one
     keeps both (plain inequality, as in the change-only upsert)."""
-    fresh = rejects.select(*ADDRESS_COLUMNS)
-    if dlq is None:
-        return (upsert_changed(None, fresh, ["id"])
-                .withColumn("is_processed", F.lit(False))
-                .withColumn("dlq_timestamp", ts(as_of)))
-    merged = upsert_changed(dlq.select(*ADDRESS_COLUMNS), fresh, ["id"], with_action=True)
-    state = dlq.select("id", "is_processed", "dlq_timestamp")
-    touched = F.col("__action").isin("insert", "update")
-    joined = merged.join(state.withColumnRenamed("id", "__qid"),
-                         merged["id"].eqNullSafe(F.col("__qid")) & ~touched, "left")
-    return joined.select(
-        *ADDRESS_COLUMNS,
-        F.when(touched, F.lit(False)).otherwise(F.col("is_processed")).alias("is_processed"),
-        F.when(touched, ts(as_of)).otherwise(F.col("dlq_timestamp")).alias("dlq_timestamp"))
-
-
-def dlq_settle(dlq: DataFrame, repaired_ok: DataFrame) -> DataFrame:
-    """Delete queued ids that were repaired and stored; mark every other row processed."""
-    done = repaired_ok.select("id").distinct()
-    return (dlq.join(done, "id", "left_anti")
-            .withColumn("is_processed", F.lit(True))
-            .select(*DLQ_COLUMNS))
+    fresh = (rejects.select(*ADDRESS_COLUMNS)
+             .withColumn("is_processed", F.lit(False)).withColumn("dlq_timestamp", ts(as_of)))
+    return upsert_changed(dlq, fresh, ["id"], compare=["created_on", *TEXT_COLUMNS])
+
+
+def check_and_repair(bronze: DataFrame, dlq: DataFrame | None, as_of: dt.datetime = AS_OF,
+                     materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The rows that one cycle brings to silver (valid and repaired ones) and the new queue.
+
+    Repaired rows leave the queue, every other row in it is marked processed.
+    The queue is joined once. Both results come from that join, so
+    ``materialize`` checkpoints it.
+    """
+    checked = first_check(rename_addresses(bronze))
+    queue = dlq_enqueue(dlq, checked.filter(~F.col("ok")), as_of)
+    fixed, fixed_ok = repaired_columns()
+    queue = queue.withColumn("fixed", ~F.col("is_processed") & F.coalesce(fixed_ok, F.lit(False)))
+    if materialize:
+        queue = queue.checkpoint()
+    repaired = queue.filter("fixed").select(*[fixed[c].alias(c) if c in fixed else F.col(c)
+                                              for c in ADDRESS_COLUMNS])
+    left = (queue.filter(~F.col("fixed") | F.col("id").isNull())
+            .withColumn("is_processed", F.lit(True)).select(*DLQ_COLUMNS))
+    return checked.filter("ok").select(*ADDRESS_COLUMNS).unionByName(repaired), left
 
 
 def first_cycle(bronze: DataFrame, as_of: dt.datetime = AS_OF,
@@ -135,24 +137,13 @@ def address_dlq_cycle(bronze: DataFrame, silver: DataFrame | None, dlq: DataFram
 
     ``silver`` and ``dlq`` may be None for a first run on empty tables, which
     takes :func:`first_cycle` unless ``shortcut`` is False. With
-    ``materialize`` the two intermediate states (silver after the valid rows,
-    queue after the rejects) are checkpointed once, so writing both outputs
-    does not run the merges twice.
+    ``materialize`` the checked queue is checkpointed once, so writing both
+    outputs does not merge it twice.
     """
     if silver is None and dlq is None and shortcut:
         return first_cycle(bronze, as_of)
-    checked = first_check(rename_addresses(bronze))
-    valid = checked.filter("ok").drop("ok")
-    rejects = checked.filter(~F.col("ok")).drop("ok")
-    silver1 = upsert_changed(silver, valid, ["id"])
-    queue1 = dlq_enqueue(dlq, rejects, as_of)
-    if materialize:
-        silver1, queue1 = silver1.checkpoint(), queue1.checkpoint()
-    repaired = repair(queue1.filter(~F.col("is_processed")))
-    stored = repaired.filter("is_valid").select(*ADDRESS_COLUMNS)
-    silver2 = upsert_changed(silver1, stored, ["id"])
-    queue2 = dlq_settle(queue1, stored)
-    return silver2, queue2
+    incoming, queue = check_and_repair(bronze, dlq, as_of, materialize)
+    return upsert_changed(silver, incoming, ["id"]), queue
 
 
 def first_rejects_repaired(bronze: DataFrame) -> DataFrame:

@@ -40,19 +40,13 @@ def put_cells(cells: DataFrame | None, rows: DataFrame, key: str, families: dict
     with the new cells appended (older versions stay).
     """
     version_col = F.lit(version) if isinstance(version, int) else version
-    pieces = []
-    for fam, cols in families.items():
-        stacked = rows.select(
-            F.col(key).cast("string").alias("row_key"),
-            F.explode(F.array(*[F.struct(F.lit(c).alias("qualifier"),
-                                         F.col(c).cast("string").alias("value"))
-                                for c in cols])).alias("kv"))
-        pieces.append(stacked.select("row_key", F.lit(fam).alias("family"), "kv.qualifier",
-                                     version_col.cast("bigint").alias("version"), "kv.value")
-                      .filter(F.col("value").isNotNull()))
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
+    puts = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(c).alias("qualifier"),
+                              F.col(c).cast("string").alias("value"))
+                     for family, cols in families.items() for c in cols])
+    out = (rows.select(F.col(key).cast("string").alias("row_key"),
+                       version_col.cast("bigint").alias("version"), F.explode(puts).alias("put"))
+           .select("row_key", "put.family", "put.qualifier", "version", "put.value")
+           .filter(F.col("value").isNotNull()))
     return out if cells is None else cells.select(*CELL_COLUMNS).unionByName(out)
 
 

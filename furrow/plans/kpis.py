@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.merge import upsert_columns
@@ -36,3 +36,30 @@ def upsert_kpis(kpis: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Matched (tablename, version) rows take only the metric columns; new
     versions are inserted whole."""
     return upsert_columns(kpis, rows.select(*KPI_COLUMNS), KPI_KEY, METRICS)
+
+
+def load_lag(history: DataFrame, files: DataFrame) -> DataFrame:
+    """Freshness of each table version: tablename, version, layer, loaded_at,
+    newest_data_at and lag_seconds.
+
+    newest_data_at is the newest data time the table had received by
+    loaded_at, from files of any version; a file dated after its own load is
+    faulty and ignored. The running maximum is taken within days and carried
+    over from the days before, so a table with very many versions is spread
+    over tasks.
+    """
+    loads = history.select("tablename", "version", F.col("timestamp").alias("loaded_at"))
+    newest = (files.select("tablename", "version", "newest_data_at").join(loads, ["tablename", "version"])
+              .filter(F.col("newest_data_at") <= F.col("loaded_at"))
+              .groupBy("tablename", "version").agg(F.max("newest_data_at").alias("own")))
+    rows = (loads.join(newest, ["tablename", "version"], "left")
+            .withColumn("day", F.to_date("loaded_at")))
+    before = Window.partitionBy("tablename").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy("tablename", "day").agg(F.max("own").alias("own"))
+            .select("tablename", "day", F.max("own").over(before).alias("carried")))
+    so_far = Window.partitionBy("tablename", "day").orderBy("loaded_at")  # equal times count as loaded
+    lag = F.unix_micros("loaded_at") - F.unix_micros("newest_data_at")
+    return (rows.join(days, ["tablename", "day"])
+            .withColumn("newest_data_at", F.greatest("carried", F.max("own").over(so_far)))
+            .select("tablename", "version", F.substring_index("tablename", ".", 1).alias("layer"),
+                    "loaded_at", "newest_data_at", F.floor(lag / 1_000_000).alias("lag_seconds")))

@@ -8,16 +8,19 @@ task, and many files spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.ids import assign_positions
+from furrow.sources.files import read_merged
 from furrow.sources.landing import files_under
 
 SEPARATOR = "↭"
 RECORD_START = r"\n(?=\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}" + SEPARATOR + ")"
 LOG_COLUMNS = ["log_file", "record_no", "log_date", "task_name", "log_level", "log_message",
                "log_ts"]
+ARCHIVE = ("log_date string, task_name string, log_level string, log_message string, "
+           "log_file string, record_no int")
 
 
 def parse_log_files(files: DataFrame) -> DataFrame:
@@ -44,6 +47,12 @@ def logs_to_table(landing: DataFrame, prefix: str = "logs/") -> DataFrame:
     return parse_log_files(files_under(landing, prefix))
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """An archive of records appended over time; log_file and record_no are
+    NULL in parts stored before those columns existed."""
+    return read_merged(spark, path, ARCHIVE)
+
+
 def recent_logs(logs: DataFrame) -> DataFrame:
     """Records newest first with a 1-based position (log_ts desc NULLs last,
     then log_file, then record_no), numbered without a single-task window."""

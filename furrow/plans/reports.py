@@ -10,6 +10,8 @@ with a window over a possibly hot partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -319,3 +321,48 @@ def delivery_days_quantiles(a: DataFrame, o: DataFrame, accuracy: int = 10000) -
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
             .select("state", "orders", F.col("q")[0].cast("int").alias("p50_days"),
                     F.col("q")[1].cast("int").alias("p90_days")))
+
+
+def customer_order_lists(o: DataFrame, c: DataFrame, period: tuple[dt.date, dt.date]) -> DataFrame:
+    """customer_id, customer_type, total_orders, order_ids, period_orders and
+    period_order_ids: each customer's orders, and those delivered in ``period``
+    (both days included). Lists ascend; customers without orders are left out."""
+    lists = sorted_id_lists(o, ["customer_id"], "id", "order_ids",
+                            only={"period_order_ids": F.col("delivered_on").between(*period)})
+    return _with_customer(lists, c).select(
+        "customer_id", F.col("c_type").alias("customer_type"),
+        F.size("order_ids").cast("long").alias("total_orders"), "order_ids",
+        F.size("period_order_ids").cast("long").alias("period_orders"), "period_order_ids")
+
+
+def city_day_order_lists(a: DataFrame, o: DataFrame) -> DataFrame:
+    """city, delivered_on, total_orders, order_ids ascending (states merged)."""
+    rows = _orders_at(a, o).select(F.col("a_city").alias("city"), "delivered_on", "id")
+    return (sorted_id_lists(rows, ["city", "delivered_on"], "id", "order_ids")
+            .select("city", "delivered_on", F.size("order_ids").cast("long").alias("total_orders"),
+                    "order_ids"))
+
+
+def delivery_promises(a: DataFrame, snapshot: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """How promised delivery days from ``first`` to ``last`` were kept, per state and month.
+
+    Takes the shop's order ``snapshot``, since silver lacks undelivered orders.
+    Output: state (NULL without a silver address), promised_month,
+    promised_orders, on_time, late, overdue (not delivered), on_time_share and
+    avg_days_late over the late orders. Orders are summed per address before
+    the join, so an address with many orders joins as a few rows.
+    """
+    days_late = F.datediff("deliveredOn", "deliveryDate")
+    sums = ["promised_orders", "on_time", "late", "overdue", "days_late"]
+    per_address = (snapshot.filter(F.col("deliveryDate").between(first, last))
+                   .groupBy("addressId", F.trunc("deliveryDate", "month").alias("promised_month"))
+                   .agg(F.count(F.lit(1)).alias("promised_orders"), F.count_if(days_late <= 0).alias("on_time"),
+                        F.count_if(days_late > 0).alias("late"),
+                        F.count_if(F.col("deliveredOn").isNull()).alias("overdue"),
+                        F.sum(F.greatest(days_late, F.lit(0))).alias("days_late")))
+    states = a.select(F.col("id").alias("addressId"), "state")
+    return (per_address.join(states, "addressId", "left").groupBy("state", "promised_month")
+            .agg(*[F.sum(c).alias(c) for c in sums])
+            .select("state", "promised_month", *sums[:4],
+                    (F.col("on_time") / F.col("promised_orders")).alias("on_time_share"),
+                    F.try_divide("days_late", "late").alias("avg_days_late")))

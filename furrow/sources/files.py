@@ -29,8 +29,13 @@ def write_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """Read an appended table whose parts may carry extra columns."""
+def read_merged(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read an appended table whose parts may carry extra columns (NULL where a part lacks them).
+
+    With ``schema`` the columns are known and no file footers are read to find them.
+    """
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     return spark.read.option("mergeSchema", True).parquet(path)
 
 

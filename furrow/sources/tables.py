@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CUSTOMERS = T.StructType([
@@ -98,6 +99,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def master_snapshots(master: DataFrame) -> dict[str, DataFrame]:
+    """The customers, addresses and products of a snapshot that delivers them as one table."""
+    return {
+        "customers": master.filter(F.col("customerId").isNotNull()).select(
+            F.col("customerId").alias("id"), "type", "status", F.col("createdOn").alias("CreatedOn")),
+        "addresses": master.filter(F.col("addressId").isNotNull()).select(
+            "createdOn", "city", "state", "country", F.col("addressId").alias("id"), "addressline"),
+        "products": master.filter(F.col("productId").isNotNull()).select(
+            "Codes", "Descriptions", F.col("productId").alias("id"), "price"),
+    }
+
+
+def save_named(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store ``df`` at ``path`` as the catalog table ``name`` (replacing its registration) and return it.
+
+    Files of an earlier table with that name stay where they are.
+    """
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def read_stream_table(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int = 1000) -> DataFrame:
     """Read one table as a stream of its files, be it one file or a folder of part files.

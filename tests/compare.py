@@ -12,7 +12,8 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "furrow" / "plans" / "sql"
 TABLES = ["customers", "addresses", "products", "store_orders", "order_details", "statistical_areas",
-          "state_geocodes", "landing_files", "gazetteer", "table_history", "weather", "restaurants"]
+          "state_geocodes", "landing_files", "gazetteer", "table_history", "weather", "restaurants",
+          "table_files", "master_data_day2", "store_orders_day2", "order_details_day2"]
 
 
 def reference_sql(name: str) -> str:
