@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 #: Units of measure that may follow a number.
 UNITS = ("km", "m", "cm", "mm", "miles", "feet", "inches", "kg", "g", "mg", "pounds", "tons", "l", "ml", "litres",
          "hours", "minutes", "seconds", "days", "weeks", "months", "years", "percent", "dollars", "euros", "degrees")
+#: Words by which a question in a document may shift against the benchmark's, as names differ in length.
+DRIFT = 16
 #: Benchmark windows that are broadcast at most (about 50 bytes each); more are joined by shuffling.
 MAX_BROADCAST = 500_000
 
@@ -49,8 +51,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least_
     """Documents that hold a benchmark item: (``doc_id``, ``item_id``, ``share``, ``same_values``).
 
     An item is in a document if at least ``least_share`` of its windows of
-    ``size`` template words are, and if each value in the item's placeholders
-    stands for one value in the document throughout. ``same_values`` is false
+    ``size`` template words are, in one passage, and if each value in the item's
+    placeholders stands for one value there throughout. ``same_values`` is false
     for a question with other numbers, names or units. Items of fewer than
     ``size`` words match nothing, nor do NULL texts; rows without doc_id or
     item_id take no part. Rows that share a doc_id are one document. Other
@@ -63,11 +65,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least_
     known = asked.join(totals, "item_id").withColumnRenamed("at", "item_at")
     if known.count() <= MAX_BROADCAST:
         known = F.broadcast(known)
-    hits = (_windows(docs, "doc_id", size).join(known, "window")
-            .groupBy("doc_id", "item_id", "windows", "item_at").agg(F.min("at").alias("at")))
-    found = (hits.groupBy("doc_id", "item_id", "windows")
-             .agg(F.collect_list(F.struct("item_at", "at")).alias("hits"))
-             .filter(F.size("hits") >= F.lit(least_share) * F.col("windows")))
+    # Windows of one passage lie at about the same distance from their places in the item. Passages
+    # overlap by half, so one of them has all windows of a question; others with its template don't mix in.
+    distance = F.col("at") - F.col("item_at")
+    passages = F.array(F.floor(distance / DRIFT), F.floor(distance / DRIFT) + 1)
+    hits = (_windows(docs, "doc_id", size).join(known, "window").withColumn("passage", F.explode(passages))
+            .groupBy("doc_id", "item_id", "windows", "passage", "item_at").agg(F.min("at").alias("at")))
+    found = (hits.groupBy("doc_id", "item_id", "windows", "passage")
+             .agg(F.sort_array(F.collect_list(F.struct("item_at", "at"))).alias("hits"))
+             .filter(F.size("hits") >= F.lit(least_share) * F.col("windows"))
+             .drop("passage").distinct())
     return _consistent(found, docs, items, size)
 
 

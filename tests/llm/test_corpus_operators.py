@@ -151,10 +151,11 @@ def test_benchmark_questions_with_other_values(spark):
     question = "If Anna buys 12 apples for 3.50 euros and Anna eats 5 of them how many apples does Anna have left"
     docs = [(1, f"Before it. {question} after"), (2, question.replace("Anna", "Omar").replace("12", "40")),
             (3, "If Anna buys 12 apples for 3.50 euros and Omar eats 5 of them how many apples does Eve have left"),
-            (4, "Nothing of the kind is in this text, only 12 apples."), (5, None), (None, question), (6, "")]
+            (4, "Nothing of the kind is in this text, only 12 apples."), (5, None), (None, question), (6, ""),
+            (7, "If Zoe buys 7 apples for 2 dollars she smiles. " + "and so on " * 20 + question)]
     items = spark.createDataFrame([(9, question), (10, "too short"), (11, None)], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.same_values) for r in decontamination.benchmark_leaks(frame(spark, docs), items).collect()}
-    assert got == {(1, 9, True), (2, 9, False)}
+    assert got == {(1, 9, True), (2, 9, False), (7, 9, True)}
 
 
 def test_quality_on_held_out_rows(spark, medium):
