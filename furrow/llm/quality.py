@@ -1,9 +1,10 @@
 """Quality scores by logistic regression over hashed word n-grams.
 
-Words enter by their form: runs of lower-case letters, of capitals and of
-digits count as one sign each, other signs as they are, and a word equal to
-the one before is marked. Forms recur where words are rare, so a few thousand
-labelled documents suffice.
+Words enter in lower case. Their forms enter beside them: runs of lower-case
+letters, of capitals and of digits count as one sign each, other signs as they
+are, and a word equal to the one before is marked. Words tell what a text is
+made of; forms recur where words are rare, so a few thousand labelled
+documents suffice.
 """
 
 from __future__ import annotations
@@ -13,49 +14,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.tokens import Memory
 
-_BITS = 18
+_BITS = 20
 
 
-class _Forms(Memory):
-    """Hash of each word's form."""
+class _Signs(Memory):
+    """Hashes of each word in lower case and of its form, 8 bytes each."""
 
-    def make(self, word: str) -> int:
+    def make(self, word: str) -> bytes:
         form = re.sub(r"\d+", "0", word)
         form = re.sub(r"[^\W\d_]+", lambda m: "a" if m[0].islower() else "A" if m[0].isupper() else "Aa", form)
-        return xxhash.xxh64_intdigest(form.encode("utf-8", "surrogatepass"))
+        return b"".join(xxhash.xxh64_intdigest(sign.encode("utf-8", "surrogatepass"), seed).to_bytes(8, "little")
+                        for seed, sign in enumerate((form, word.lower())))
 
 
-_forms = _Forms()
+_signs = _Signs()
 
 
 def features(text: str, longest: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Index and weight of every hashed n-gram of 1 to ``longest`` word forms.
+    """Index and weight of every hashed n-gram of 1 to ``longest`` words, and of as many forms.
 
-    Weights are root counts, scaled to length 1. Index 0 has weight 1 in
-    every text, also in one without words.
+    Weights are root counts, scaled to length 1 for words and for forms. Index
+    0 has weight 1 in every text, also in one without words.
     """
-    words = text.split()
-    forms = np.array([_forms[w] for w in words], np.uint64)
-    if len(words) > 1:
-        forms[1:][np.array([a == b for a, b in zip(words, words[1:])])] ^= np.uint64(0x9E3779B97F4A7C15)
-    grams, gram = [], np.zeros(len(forms) + 1, np.uint64)
-    for n in range(1, longest + 1):
-        gram = gram[:-1][:len(forms) - n + 1] * np.uint64(0x9DDFEA08EB382D69) + forms[n - 1:]
-        if not len(gram):
-            break
+    forms, words = np.frombuffer(b"".join([_signs[w] for w in text.split()]), "<u8").reshape(-1, 2).T.copy()
+    forms[1:][words[1:] == words[:-1]] ^= np.uint64(0x9E3779B97F4A7C15)
+    index, weights = [np.zeros(1, np.int32)], [np.ones(1, np.float32)]
+    for signs in (words, forms) if len(words) else ():
+        found, counts = np.unique(_grams(signs, longest), return_counts=True)
+        index.append(found.astype(np.int32))
+        weights.append(np.sqrt(counts / counts.sum()).astype(np.float32))
+    return np.concatenate(index), np.concatenate(weights)
+
+
+def _grams(signs: np.ndarray, longest: int) -> np.ndarray:
+    """Hashes, ``_BITS`` wide, of every run of 1 to ``longest`` signs."""
+    grams, gram = [], np.zeros(len(signs) + 1, np.uint64)
+    for n in range(1, min(longest, len(signs)) + 1):
+        gram = gram[:-1][:len(signs) - n + 1] * np.uint64(0x9DDFEA08EB382D69) + signs[n - 1:]
         mixed = gram ^ (gram >> np.uint64(29))
         grams.append(mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - _BITS))
-    if not grams:
-        return np.zeros(1, np.int32), np.ones(1)
-    index, counts = np.unique(np.concatenate(grams), return_counts=True)
-    weights = np.sqrt(counts / counts.sum())
-    return np.concatenate([[0], index]).astype(np.int32), np.concatenate([[1.0], weights])
+    return np.concatenate(grams)
 
 
 def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 4, rate: float = 0.5,
@@ -97,22 +102,23 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> np.ndar
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("quality"),
                  pa.array([i for i, _ in found], pa.list_(pa.int32())),
-                 pa.array([v for _, v in found], pa.list_(pa.float64()))],
+                 pa.array([v for _, v in found], pa.list_(pa.float32()))],
                 names=["doc_id", "quality", "at", "weights"])
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
+        order = pc.sort_indices(table.select(["doc_id", "quality"]),
+                                [("doc_id", "ascending"), ("quality", "ascending")]).to_pylist()
         rows = [(at.values.to_numpy(), values.values.to_numpy(), label) for at, values, label in
                 zip(table["at"], table["weights"], table["quality"].to_pylist())]
-        fitted = follow_the_leader(rows)
+        fitted = follow_the_leader([rows[i] for i in order])
         used = np.flatnonzero(fitted)
         return pa.table({"at": pa.array(used.astype(np.int32)), "weight": pa.array(fitted[used])})
 
     extracted = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
                  .select(F.col("doc_id").cast("long"), "text", "quality")
-                 .mapInArrow(extract, "doc_id long, quality int, at array<int>, weights array<double>"))
+                 .mapInArrow(extract, "doc_id long, quality int, at array<int>, weights array<float>"))
     weights = np.zeros(1 << _BITS)
-    fitted = extracted.groupBy().applyInArrow(fit, "at int, weight double").toArrow()  # at most 2^18 rows
+    fitted = extracted.groupBy().applyInArrow(fit, "at int, weight double").toArrow()  # at most 2^20 rows
     weights[fitted["at"].to_numpy()] = fitted["weight"].to_numpy()
     return weights
 

@@ -168,6 +168,15 @@ def test_quality_on_held_out_rows(spark, medium):
     assert {r.score for r in quality.score(frame(spark, [(1, None), (2, "")]), none).collect()} == {0.5}
 
 
+def test_quality_tells_texts_apart_by_their_words(spark):
+    draw = random.Random(5)
+    kinds = [[f"{a}{b}" for a in start for b in ("an", "or", "el", "um")] for start in ("bdfgk", "lmnpr")]
+    rows = [(i, " ".join(draw.choices(kinds[i % 2], k=40)).capitalize() + ".") for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scores = quality.score(frame(spark, rows), quality.train(frame(spark, rows), labels)).filter("doc_id >= 200").collect()
+    assert all((r.score >= 0.5) == r.doc_id % 2 for r in scores)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert not any(df.take(1) for df in (
