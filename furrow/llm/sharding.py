@@ -1,13 +1,14 @@
 """Deal documents into shards of equal row counts that keep equal texts together.
 
-Documents with equal texts are linked. Balanced label propagation moves them
-towards the shard where most of their group already is, as far as that shard
-has room; documents without links then fill the shards up to the row.
+Documents with equal texts are a group. Large groups are placed first, one by
+one. The others go in units, each of many groups, to the shards with most
+room; what fits nowhere is dealt into smaller units and placed again.
+Documents without a group then fill the shards up to the row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.tables import numbered, stored
@@ -15,13 +16,13 @@ from furrow.llm.tables import numbered, stored
 _TEXT = ["text_hash", "text_crc32", "size"]  # together they name a text
 
 
-def shard_documents(docs: DataFrame, shards: int, rounds: int = 5) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """(``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot``) for every row of ``docs``.
 
     Row counts of shards differ by at most one; ``slot`` numbers the rows of a
     shard from 0. ``size`` is the text's UTF-8 bytes plus 8. A NULL text
-    counts as empty. Groups larger than a shard are split over as few shards
-    as propagation finds within ``rounds``. Other columns are ignored.
+    counts as empty. A group that no shard has room for is split over as few
+    shards as can take it. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     nodes = stored(docs.select(
@@ -29,43 +30,75 @@ def shard_documents(docs: DataFrame, shards: int, rounds: int = 5) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "nodes")
     total = nodes.count()
     quota = [total // shards + (i < total % shards) for i in range(shards)]
-    groups = nodes.groupBy(*_TEXT).agg(F.count(F.lit(1)).alias("copies"))
-    marked = stored(nodes.join(groups, _TEXT).withColumn(
-        "shard", F.when(F.col("copies") > 1, F.pmod(F.xxhash64("doc_id"), F.lit(shards))).otherwise(-1).cast("int"))
-        .drop("copies"), "marked")
-    linked = _propagate(marked.filter(F.col("shard") >= 0), quota, rounds)
-    placed, counts = numbered(linked.unionByName(marked.filter(F.col("shard") < 0)), "shard", "slot")
+    groups = stored(nodes.groupBy(*_TEXT).agg(F.count(F.lit(1)).alias("copies")), "groups")
+    room, large = list(quota), max(1, quota[0] // 50)
+    pieces = _place_large(groups.filter(F.col("copies") > large), room)
+    shard = _place_units(groups.filter(F.col("copies").between(2, large)), room)
+    marked = nodes.join(groups, _TEXT).withColumn(
+        "shard", F.when(F.col("copies").between(2, large), F.coalesce(shard, F.lit(-1))).otherwise(-1))
+    marked = _deal_large(marked.withColumn("large", F.col("copies") > large).drop("copies"), pieces)
+    placed, counts = numbered(marked, "shard", "slot")
     return _fill(placed, {r["shard"]: r["rows"] for r in counts.collect()}, quota)
 
 
-def _propagate(linked: DataFrame, quota: list[int], rounds: int) -> DataFrame:
-    """Move linked documents to the shard that holds most of their group and has room."""
-    for turn in range(rounds):
-        held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}  # one row per shard
-        room = [q - held.get(i, 0) for i, q in enumerate(quota)]
-        spread = linked.groupBy(*_TEXT, "shard").agg(F.count(F.lit(1)).alias("n"))
-        has_room = F.get(F.array(*[F.lit(r > 0) for r in room]), F.col("shard"))
-        best = (spread.filter(has_room).groupBy(*_TEXT)
-                .agg(F.max(F.struct("n", F.hash(*_TEXT, "shard").alias("tie"), F.col("shard").alias("target"))).alias("best")))
-        moves = stored(
-            spread.join(best, _TEXT)
-            .filter((F.col("shard") != F.col("best.target"))
-                    & (F.struct("n", F.hash(*_TEXT, "shard")) < F.struct(F.col("best.n"), F.col("best.tie"))))
-            .select(*_TEXT, "shard", "n", F.col("best.target").alias("target")), "moves")
-        wanted = {r["target"]: r["n"] for r in moves.groupBy("target").agg(F.sum("n").alias("n")).collect()}
-        if not wanted:
-            break
-        # A shard that too many want takes its quota's share of them: whole groups, or single rows of a large one.
-        share = F.get(F.array(*[F.lit(min(1.0, max(0, room[i]) / max(1, wanted.get(i, 0)))) for i in range(len(quota))]),
-                      F.col("target"))
-        large = F.col("n") > max(1, quota[0] // 50)
-        draw = F.pmod(F.when(large, F.xxhash64("doc_id", F.lit(turn))).otherwise(F.xxhash64(*_TEXT, F.lit(turn))),
-                      F.lit(1_000_000)) / 1_000_000
-        linked = stored(linked.join(moves, [*_TEXT, "shard"], "left")
-                        .withColumn("shard", F.when(F.col("target").isNotNull() & (draw < share), F.col("target"))
-                                    .otherwise(F.col("shard")))
-                        .select(*linked.columns), "linked")
-    return linked
+def _place_large(groups: DataFrame, room: list[int]) -> list[tuple[tuple, list[tuple[int, int]]]]:
+    """(text, [(shard, rows)]) of every large group; takes the rows from ``room``.
+
+    A group goes where it fits most closely, or else fills the emptiest shards.
+    """
+    out = []
+    for *text, left in sorted(groups.select(*_TEXT, "copies").collect(), key=lambda g: (-g["copies"], g)):  # 50 a shard at most
+        parts = []
+        while left:
+            fits = [i for i, r in enumerate(room) if r >= left]
+            shard = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__)
+            parts.append((shard, min(left, room[shard])))
+            room[shard] -= parts[-1][1]
+            left -= parts[-1][1]
+        out.append((tuple(text), parts))
+    return out
+
+
+def _place_units(groups: DataFrame, room: list[int]) -> Column:
+    """The shard of a text by its hash, NULL if its group fits nowhere; takes the rows from ``room``."""
+    units, found = 64 * len(room), [F.lit(None).cast("int")]
+    while True:
+        unit = F.pmod(F.xxhash64(*_TEXT, F.lit(len(found))), F.lit(units)).cast("int")
+        waiting = (groups.filter(F.coalesce(*found).isNull()).groupBy(unit.alias("unit"))
+                   .agg(F.sum("copies").alias("rows")).collect())  # one row per unit
+        target = [""] * units
+        for r in sorted(waiting, key=lambda r: (-r["rows"], r["unit"])):
+            shard = max(range(len(room)), key=room.__getitem__)
+            if room[shard] >= r["rows"]:
+                target[r["unit"]] = str(shard)
+                room[shard] -= r["rows"]
+        if not any(target):
+            return F.coalesce(*found)
+        # One literal in place of a column for every unit; "" becomes NULL.
+        found.append(F.get(F.split(F.lit(",".join(target)), ","), unit).try_cast("int"))
+
+
+def _deal_large(marked: DataFrame, pieces: list[tuple[tuple, list[tuple[int, int]]]]) -> DataFrame:
+    """Give the rows of large groups their shards, those of a split group by their number in it."""
+    columns = [c for c in marked.columns if c != "large"]
+    if not pieces:
+        return marked.select(*columns)
+    spark = marked.sparkSession
+    marked = stored(marked, "marked")
+    names = spark.createDataFrame([(*text, i) for i, (text, _) in enumerate(pieces)],
+                                  "text_hash long, text_crc32 long, size long, group_no int")
+    rows, _ = numbered(marked.filter("large").join(F.broadcast(names), _TEXT), "group_no", "row_in_group")
+    parts = []
+    for i, (_, dealt) in enumerate(pieces):
+        start = 0
+        for shard, n in dealt:
+            parts.append((i, start, start + n, shard))
+            start += n
+    parts = spark.createDataFrame(parts, "group_no int, first long, after long, part_shard int")
+    within = (F.col("row_in_group") >= F.col("first")) & (F.col("row_in_group") < F.col("after"))
+    dealt = (rows.join(F.broadcast(parts), "group_no").filter(within)
+             .withColumn("shard", F.col("part_shard")).select(*columns))
+    return marked.filter(~F.col("large")).select(*columns).unionByName(dealt)
 
 
 def _fill(placed: DataFrame, held: dict[int, int], quota: list[int]) -> DataFrame:

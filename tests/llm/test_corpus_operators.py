@@ -147,6 +147,14 @@ def test_shards_are_even_and_hold_equal_texts_together(spark):
     assert (split.drop("hot") > 1).sum() <= 7 and got.text_crc32.iloc[0] == zlib.crc32(texts[got.doc_id.iloc[0]].encode())
 
 
+def test_shards_split_no_more_than_they_must(spark):
+    rows = [(i, f"pair {i // 2}") for i in range(340)] + [(340 + i, "hot" if i < 250 else f"one {i}") for i in range(260)]
+    got = shard_documents(frame(spark, rows), 6).toPandas()
+    assert set(got["shard"].value_counts()) == {100}
+    split = got.groupby(got.doc_id.map(dict(rows)))["shard"].nunique()
+    assert split["hot"] == 3 and (split.drop("hot") == 1).all()
+
+
 def test_benchmark_questions_with_other_values(spark):
     question = "If Anna buys 12 apples for 3.50 euros and Anna eats 5 of them how many apples does Anna have left"
     docs = [(1, f"Before it. {question} after"), (2, question.replace("Anna", "Omar").replace("12", "40")),
