@@ -70,12 +70,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least_
     distance = F.col("at") - F.col("item_at")
     passages = F.array(F.floor(distance / DRIFT), F.floor(distance / DRIFT) + 1)
     hits = (_windows(docs, "doc_id", size).join(known, "window").withColumn("passage", F.explode(passages))
-            .groupBy("doc_id", "item_id", "windows", "passage", "item_at").agg(F.min("at").alias("at")))
+            .groupBy("doc_id", "item_id", "windows", "passage", "item_at").agg(F.collect_set("at").alias("places")))
     found = (hits.groupBy("doc_id", "item_id", "windows", "passage")
-             .agg(F.sort_array(F.collect_list(F.struct("item_at", "at"))).alias("hits"))
-             .filter(F.size("hits") >= F.lit(least_share) * F.col("windows"))
-             .drop("passage").distinct())
-    return _consistent(found, docs, items, size)
+             .agg(F.sort_array(F.collect_list(F.struct("item_at", "places"))).alias("hits"))
+             .filter(F.size("hits") >= F.lit(least_share) * F.col("windows")))
+    return _consistent(_aligned(found), docs, items, size)
+
+
+def _aligned(found: DataFrame) -> DataFrame:
+    """One place for every window: the one closest to the most frequent distance in its passage.
+
+    A window that an item repeats is found at each of its places.
+    """
+    distances = F.flatten(F.transform("hits", lambda h: F.transform(h["places"], lambda at: at - h["item_at"])))
+    usual = F.array_max(F.transform(F.array_distinct("distances"), lambda d: F.struct(
+        F.size(F.filter("distances", lambda other: other == d)).alias("n"), d.alias("distance"))))["distance"]
+    hits = F.transform("hits", lambda h: F.struct(h["item_at"].alias("item_at"), F.array_min(F.transform(
+        h["places"], lambda at: F.struct(F.abs(at - h["item_at"] - F.col("usual")).alias("off"), at.alias("at"))))["at"].alias("at")))
+    return (found.withColumn("distances", distances).withColumn("usual", usual)
+            .select("doc_id", "item_id", "windows", hits.alias("hits")).distinct())
 
 
 def _consistent(found: DataFrame, docs: DataFrame, items: DataFrame, size: int) -> DataFrame:

@@ -166,6 +166,18 @@ def test_benchmark_questions_with_other_values(spark):
     assert got == {(1, 9, True), (2, 9, False), (7, 9, True)}
 
 
+def leaks(spark, docs, items):
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_leaks(frame(spark, list(enumerate(docs))), items).collect()
+    return {(r.doc_id, r.item_id, r.same_values) for r in found}
+
+
+def test_benchmark_questions_that_repeat_a_pattern(spark):
+    question = "Tom has {} apples and Ann has {} apples and Bob has {} apples"
+    docs = ["so it is " * n + question.format(*values) for n in range(8) for values in ((3, 5, 7), (4, 6, 9))]
+    assert leaks(spark, docs, [question.format(3, 5, 7)]) == {(i, 0, i % 2 == 0) for i in range(16)}
+
+
 def test_quality_on_held_out_rows(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     weights = quality.train(docs, labels.filter("doc_id % 3 > 0"))
