@@ -1,7 +1,7 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
-Texts are compared as templates: numbers, capitalised words and units become
-typed placeholders. Windows of template words are joined by hash, and what
+Texts are compared as templates: numbers, names (runs of capitalised words) and
+units become typed placeholders. Windows of template words are joined by hash, and what
 stands in the placeholders must change in a consistent way. Only DataFrame
 functions are used.
 """
@@ -14,24 +14,32 @@ from pyspark.sql import functions as F
 #: Units of measure that may follow a number.
 UNITS = ("km", "m", "cm", "mm", "miles", "feet", "inches", "kg", "g", "mg", "pounds", "tons", "l", "ml", "litres",
          "hours", "minutes", "seconds", "days", "weeks", "months", "years", "percent", "dollars", "euros", "degrees")
-#: Words by which a question in a document may shift against the benchmark's, as names differ in length.
+#: Words by which a question in a document may shift against the benchmark's, as some words are added or left out.
 DRIFT = 16
 #: Benchmark windows that are broadcast at most (about 50 bytes each); more are joined by shuffling.
 MAX_BROADCAST = 500_000
 
 
+def _joined(text: Column) -> Column:
+    """The text with § inside decimal numbers and between the words of a name."""
+    out = F.regexp_replace(F.translate(text, "§", " "), r"(?<=\d)[.,](?=\d)", "§")
+    return F.regexp_replace(out, r"(\p{Lu}\p{L}*)\s+(?=\p{Lu})", "$1§")
+
+
+def _split(text: Column) -> Column:
+    return F.filter(F.split(text, r"[^\p{L}\p{N}§]+"), lambda w: w != "")
+
+
 def words(text: Column) -> Column:
-    """The words of a text as they stand; a decimal number is one word."""
-    joined = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "§")
-    return F.filter(F.split(joined, r"[^\p{L}\p{N}§]+"), lambda w: w != "")
+    """The words of a text as they stand; a decimal number is one word, and so is a run of capitalised words."""
+    return _split(_joined(text))
 
 
 def template(text: Column) -> Column:
-    """:func:`words` with 0 for numbers, U for units behind them, N for capitalised words."""
-    out = F.regexp_replace(text, r"\d+(?:[.,]\d+)*", "0")
-    out = F.regexp_replace(out, rf"0([^\p{{L}}\p{{N}}]*)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "0$1U")
-    out = F.regexp_replace(out, r"\p{Lu}[\p{L}]*", "N")
-    return F.filter(F.split(out, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """:func:`words` with 0 for numbers, U for units behind them, N for names."""
+    out = F.regexp_replace(_joined(text), r"\d+(?:§\d+)*", "0")
+    out = F.regexp_replace(out, r"\p{Lu}\p{L}*(?:§\p{Lu}\p{L}*)*", "N")
+    return _split(F.regexp_replace(out, rf"0([^\p{{L}}\p{{N}}]*)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "0$1U"))
 
 
 def _windows(df: DataFrame, key: str, size: int) -> DataFrame:

@@ -178,6 +178,12 @@ def test_benchmark_questions_that_repeat_a_pattern(spark):
     assert leaks(spark, docs, [question.format(3, 5, 7)]) == {(i, 0, i % 2 == 0) for i in range(16)}
 
 
+def test_benchmark_questions_with_names_of_other_lengths(spark):
+    question = "Every day on the way to school {} buys two red apples and then gives one of them to a friend"
+    docs = [question.format(name) for name in ("Anna", "Mary Ann", "Mary Ann Lee")]
+    assert leaks(spark, docs, [question.format("Anna")]) == {(0, 0, True), (1, 0, False), (2, 0, False)}
+
+
 def test_quality_on_held_out_rows(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     weights = quality.train(docs, labels.filter("doc_id % 3 > 0"))
