@@ -1,9 +1,10 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
 Texts are compared as templates: numbers, names (runs of capitalised words) and
-units become typed placeholders. Windows of template words are joined by hash, and what
-stands in the placeholders must change in a consistent way. Only DataFrame
-functions are used.
+units become typed placeholders. Windows of template words are joined by hash,
+and what stands in the placeholders must change in a consistent way. Windows of
+the plain words in lower case are joined too, for copies whose capitals differ.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -42,24 +43,35 @@ def template(text: Column) -> Column:
     return _split(F.regexp_replace(out, rf"0([^\p{{L}}\p{{N}}]*)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "0$1U"))
 
 
+def plain_words(text: Column) -> Column:
+    """Every word of a text by itself; a decimal number is one word."""
+    return _split(F.regexp_replace(F.translate(text, "§", " "), r"(?<=\d)[.,](?=\d)", "§"))
+
+
 def _windows(df: DataFrame, key: str, size: int) -> DataFrame:
-    """(``key``, ``at``, ``window``) of every run of ``size`` template words."""
-    hashes = F.transform(template(F.col("text")), lambda w: F.xxhash64(w))
+    """(``key``, ``plain``, ``at``, ``window``) of every run of ``size`` template words and of ``size`` plain words."""
     # Hashes of runs twice as long come from two neighbours; the last runs reach past the end and go.
-    runs, length = F.col("words"), 1
-    while length < size:
-        step = min(length, size - length)
-        runs = F.zip_with(runs, F.slice(runs, step + 1, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-        length += step
-    whole = F.slice(runs, 1, F.greatest(F.size("words") - (size - 1), F.lit(0)))
-    return df.select(key, hashes.alias("words")).select(key, F.posexplode(whole).alias("at", "window"))
+    def runs_of(hashed: DataFrame) -> DataFrame:
+        runs, length = F.col("words"), 1
+        while length < size:
+            step = min(length, size - length)
+            runs = F.zip_with(runs, F.slice(runs, step + 1, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+            length += step
+        whole = F.slice(runs, 1, F.greatest(F.size("words") - (size - 1), F.lit(0)))
+        return hashed.select(key, "plain", F.posexplode(whole).alias("at", "window"))
+
+    kinds = ((False, template(F.col("text"))), (True, plain_words(F.lower("text"))))
+    templates, plain = (runs_of(df.select(key, F.lit(is_plain).alias("plain"), F.transform(
+        found, lambda w: F.xxhash64(w)).alias("words"))) for is_plain, found in kinds)
+    return templates.unionByName(plain)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least_share: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item: (``doc_id``, ``item_id``, ``share``, ``same_values``).
 
     An item is in a document if at least ``least_share`` of its windows of
-    ``size`` template words are, in one passage, and if each value in the item's
+    ``size`` words are, in one passage: either of its plain words, whatever
+    their case, or of its template words if each value in the item's
     placeholders stands for one value there throughout. ``same_values`` is false
     for a question with other numbers, names or units. Items of fewer than
     ``size`` words match nothing, nor do NULL texts; rows without doc_id or
@@ -69,20 +81,34 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least_
     docs = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
     asked = _windows(items, "item_id", size)
-    totals = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
-    known = asked.join(totals, "item_id").withColumnRenamed("at", "item_at")
+    totals = asked.groupBy("item_id", "plain").agg(F.count(F.lit(1)).alias("windows"))
+    known = asked.join(totals, ["item_id", "plain"]).withColumnRenamed("at", "item_at")
     if known.count() <= MAX_BROADCAST:
         known = F.broadcast(known)
     # Windows of one passage lie at about the same distance from their places in the item. Passages
     # overlap by half, so one of them has all windows of a question; others with its template don't mix in.
     distance = F.col("at") - F.col("item_at")
     passages = F.array(F.floor(distance / DRIFT), F.floor(distance / DRIFT) + 1)
-    hits = (_windows(docs, "doc_id", size).join(known, "window").withColumn("passage", F.explode(passages))
-            .groupBy("doc_id", "item_id", "windows", "passage", "item_at").agg(F.collect_set("at").alias("places")))
-    found = (hits.groupBy("doc_id", "item_id", "windows", "passage")
-             .agg(F.sort_array(F.collect_list(F.struct("item_at", "places"))).alias("hits"))
+    passage = ["doc_id", "item_id", "plain", "windows", "passage"]
+    hits = (_windows(docs, "doc_id", size).join(known, ["window", "plain"]).withColumn("passage", F.explode(passages))
+            .groupBy(*passage, "item_at").agg(F.collect_set("at").alias("places")))
+    found = (hits.groupBy(*passage).agg(F.sort_array(F.collect_list(F.struct("item_at", "places"))).alias("hits"))
              .filter(F.size("hits") >= F.lit(least_share) * F.col("windows")))
-    return _consistent(_aligned(found), docs, items, size)
+    copies = _same_words(found.filter("plain"), items, size)
+    alike = _consistent(_aligned(found.filter(~F.col("plain"))), docs, items, size)
+    return (copies.unionByName(alike).groupBy("doc_id", "item_id")
+            .agg(F.max("share").alias("share"), F.max("same_values").alias("same_values")))
+
+
+def _same_words(found: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Pairs that share plain words; values are the same if shared windows hold all of the item's."""
+    asked = items.select("item_id", plain_words(F.col("text")).alias("asked"))
+    value = F.transform("asked", lambda w: w.rlike(r"^[\p{Lu}\d]") | w.isin(*UNITS))
+    held = F.flatten(F.transform("hits", lambda h: F.sequence(h["item_at"], h["item_at"] + (size - 1))))
+    at = F.filter(F.sequence(F.lit(0), F.size("asked") - 1), lambda i: F.get("value", i))
+    return (found.join(asked.withColumn("value", value), "item_id")
+            .select("doc_id", "item_id", (F.size("hits") / F.col("windows")).alias("share"),
+                    (F.size(F.array_except(at, held)) == 0).alias("same_values")))
 
 
 def _aligned(found: DataFrame) -> DataFrame:

@@ -184,6 +184,11 @@ def test_benchmark_questions_with_names_of_other_lengths(spark):
     assert leaks(spark, docs, [question.format("Anna")]) == {(0, 0, True), (1, 0, False), (2, 0, False)}
 
 
+def test_benchmark_questions_in_other_case(spark):
+    question = "When Anna met Omar in Paris they took the train to Rome. There Eve and Omar saw 12 boats"
+    assert leaks(spark, [question.lower(), question.upper()], [question]) == {(0, 0, True), (1, 0, True)}
+
+
 def test_quality_on_held_out_rows(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     weights = quality.train(docs, labels.filter("doc_id % 3 > 0"))
