@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.decontamination import benchmark_leaks
+from furrow.llm.lexical_search import build_index, search
 from furrow.llm.line_dedup import drop_repeated_lines
 from furrow.llm.packing import pack, token_pieces
+from furrow.llm.personal_data import KINDS, find_personal_data
 from furrow.llm.quality import score, train
 from furrow.llm.sharding import shard_documents
 from furrow.llm.simhash import hex_digits, near_duplicate_groups
 from furrow.llm.substring_dedup import drop_repeated_passages
 from furrow.llm.suffix_dedup import drop_repeated_bytes
+from furrow.llm.tables import stored
 from furrow.llm.token_files import read_token_files, token_checksums, write_token_files
 from furrow.llm.tokens import tokenizer_path
 from furrow.llm.top_k import top_k, whole_numbers
@@ -90,3 +93,23 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     weights = train(docs, read_table(spark, sf_dir, "labels").filter(~held_out))
     return (score(docs, weights).select("doc_id", held_out.alias("held_out"), "score",
                                         (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Emails, addresses, numbers and credentials in every document, by kind and place."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    base = KINDS[:4]
+    return (find_personal_data(read_table(spark, sf_dir, "documents"))
+            .select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+                    F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark question best."""
+    docs = read_table(spark, sf_dir, "documents")
+    return search(stored(build_index(docs), "word-index"), docs, read_table(spark, sf_dir, "benchmark"), k=10)
