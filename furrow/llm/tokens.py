@@ -70,16 +70,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder(Memory):
     """Ids of texts as bytes: little-endian unsigned 32-bit numbers.
 
-    Also the memory of encoded chunks. Special tokens' strings in a text are
-    ordinary text.
+    Also the memory of encoded chunks. A text that holds the string of an added
+    token, such as ``<|endoftext|>``, is encoded whole and gets that token's id.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         parts = json.loads(definition)
+        self.added = [token["content"] for token in parts["added_tokens"]]
         # Plain words skip normalising and splitting, in the two forms whose rules are known here.
         self.lower = "Lowercase" in json.dumps(parts["normalizer"])
         self.direct = self.lower or parts["normalizer"] is None and parts["pre_tokenizer"]["type"] == "ByteLevel"
@@ -93,10 +93,14 @@ class TextEncoder(Memory):
             return array("I", [t.id for t in self.model.tokenize(signs)]).tobytes()
         return self._whole(chunk)
 
-    def _whole(self, text: str) -> bytes:
+    def _whole(self, text: str, added_tokens: bool = False) -> bytes:
+        # Else a lower-cased part could become the string of an added token.
+        self.tokenizer.encode_special_tokens = not added_tokens
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return self._whole(text, added_tokens=True)
         try:
             raw = text.encode("latin-1")
             latin = len(raw.translate(None, _RARE_BYTES)) == len(raw)

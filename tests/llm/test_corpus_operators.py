@@ -6,6 +6,7 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -76,10 +77,40 @@ def test_repeated_passages_and_bytes(spark):
     assert Counter(got) == Counter((d, n, bytes(k)) for d, n, k in plain_removal(corpus(), list, 200, False))
 
 
+def plain_line_dedup(rows, min_chars=10):
+    """(doc_id, lines, dropped lines, text) of every row, line by line."""
+    def key(line: str) -> str:
+        return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\x0c\r"))
+
+    first: dict[str, int] = {}
+    for doc, text in rows:
+        for line in (text or "").split("\n") if doc is not None else []:
+            first[key(line)] = min(first.get(key(line), doc), doc)
+    out = []
+    for doc, text in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if doc is None or len(key(x)) < min_chars or first[key(x)] == doc]
+        out.append((doc, len(lines), len(lines) - len(kept), "\n".join(kept)))
+    return Counter(out)
+
+
 def test_repeated_lines(spark):
-    rows = {r.doc_id: r for r in drop_repeated_lines(frame(spark, corpus())).collect() if r.doc_id is not None}
-    assert rows[38].text.startswith("This line") and rows[39].text == "y" and rows[39].n_dropped == 1
-    assert rows[32].text == "" and rows[32].n_lines == 1 and rows[26].n_dropped > 0
+    draw = random.Random(8)
+    lines = ["This line is shared", "  THIS line is shared\t", "\xa0this line is shared", "short", "", "Éine längere Zeile", "éine längere Zeile"]
+    lines += [f"line number {i}" for i in range(20)]
+    rows = [*corpus(), *((i, "\n".join(draw.choices(lines, k=draw.randrange(9)))) for i in range(50, 90))]
+    rows += [(60, "line number 3\nonly here in this row"), (60, "only there in that row\nline number 3")]  # two texts of one doc_id
+    got = drop_repeated_lines(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in got) == plain_line_dedup(rows)
+
+
+def test_a_text_of_very_many_lines_takes_seconds(spark):
+    many = "\n".join(f"line number {i}" for i in range(100_000))
+    docs = frame(spark, [(1, "line number 7"), (2, many)]).withColumn("dropped_at", F.lit("x"))
+    started = time.monotonic()
+    row = drop_repeated_lines(docs).filter("doc_id = 2").first()
+    assert row.text == many.replace("line number 7\n", "", 1) and row.dropped_at == "x"
+    assert time.monotonic() - started < 60
 
 
 def test_near_duplicates(spark):
@@ -105,8 +136,7 @@ def test_near_duplicates(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_hold_the_tokenizers_ids(spark, name):
     tokenizer, path = Tokenizer.from_file(tokenizer_path(name)), fresh_dir(spark, "ids")
-    tokenizer.encode_special_tokens = True
-    rows = [(d, t) for d, t in corpus() if d is not None]
+    rows = [(d, t) for d, t in corpus() if d is not None] + [(90, "hello <|endoftext|> world"), (91, "<|EndOfText|>")]
     write_token_files(frame(spark, rows), path, tokenizer_path(name), end_id=2)
     start = 0
     got = sorted((r.doc_id, r.start, r.n_tokens, r.tokens) for r in read_token_files(spark, path).collect())
