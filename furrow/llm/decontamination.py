@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Units of measure that may follow a number.
-UNITS = ("km", "m", "cm", "mm", "miles", "feet", "inches", "kg", "g", "mg", "pounds", "tons", "l", "ml", "litres",
-         "hours", "minutes", "seconds", "days", "weeks", "months", "years", "percent", "dollars", "euros", "degrees")
+from furrow.llm.tables import stored
+
+#: Short units of measure that may follow a number, and words for units, which may have a plural s.
+_SIGNS = ("km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "feet", "inches")
+_WORDS = ("mile", "metre", "meter", "kilometre", "kilometer", "foot", "inch", "yard", "gram", "kilogram", "pound", "ounce",
+          "ton", "litre", "liter", "hour", "minute", "second", "day", "week", "month", "year", "percent", "dollar", "cent",
+          "euro", "degree")
+UNITS = (*_SIGNS, *_WORDS, *(f"{word}s" for word in _WORDS))
 #: Words by which a question in a document may shift against the benchmark's, as some words are added or left out.
 DRIFT = 16
 #: Benchmark windows that are broadcast at most (about 50 bytes each); more are joined by shuffling.
@@ -94,8 +99,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least_
             .groupBy(*passage, "item_at").agg(F.collect_set("at").alias("places")))
     found = (hits.groupBy(*passage).agg(F.sort_array(F.collect_list(F.struct("item_at", "places"))).alias("hits"))
              .filter(F.size("hits") >= F.lit(least_share) * F.col("windows")))
+    found = stored(found, "shared-windows")
     copies = _same_words(found.filter("plain"), items, size)
-    alike = _consistent(_aligned(found.filter(~F.col("plain"))), docs, items, size)
+    alike = _consistent(stored(_aligned(found.filter(~F.col("plain"))), "aligned-windows"), docs, items, size)
     return (copies.unionByName(alike).groupBy("doc_id", "item_id")
             .agg(F.max("share").alias("share"), F.max("same_values").alias("same_values")))
 
@@ -136,6 +142,8 @@ def _consistent(found: DataFrame, docs: DataFrame, items: DataFrame, size: int)
                 F.get("kinds", h["item_at"] + j).alias("kind"), F.get("asked", h["item_at"] + j).alias("asked"),
                 F.get(told, h["at"] + j).alias("told")))))
 
+    # First by id alone, so that only the candidates' texts are shuffled.
+    docs = docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
     aligned = found.join(item_words, "item_id").join(docs, "doc_id")
     # An array of one element, so that a text is split once and not for every word.
     pairs = F.array_distinct(F.flatten(F.transform(F.array(words(F.col("text"))), beside)))

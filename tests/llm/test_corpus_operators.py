@@ -214,6 +214,12 @@ def test_benchmark_questions_with_names_of_other_lengths(spark):
     assert leaks(spark, docs, [question.format("Anna")]) == {(0, 0, True), (1, 0, False), (2, 0, False)}
 
 
+def test_benchmark_questions_with_one_unit_or_several(spark):
+    question = "A train leaves the station and after {} it is far from where all of the people got on"
+    docs = [question.format(time) for time in ("5 hours", "1 hour", "3 days")]
+    assert leaks(spark, docs, [question.format("5 hours")]) == {(0, 0, True), (1, 0, False), (2, 0, False)}
+
+
 def test_benchmark_questions_in_other_case(spark):
     question = "When Anna met Omar in Paris they took the train to Rome. There Eve and Omar saw 12 boats"
     assert leaks(spark, [question.lower(), question.upper()], [question]) == {(0, 0, True), (1, 0, True)}
