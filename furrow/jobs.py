@@ -20,22 +20,27 @@ from furrow.operators.merge import upsert_changed
 from furrow.plans import addresses as addr
 from furrow.plans import enrich, lookups, marts, reports, silver
 from furrow.sources.files import write_append, write_replace
-from furrow.sources.tables import master_snapshots, read_table
+from furrow.sources.tables import master_snapshots, read_if_exists, read_table, save_named
 
 AS_OF = silver.AS_OF
 NEXT_DAY = AS_OF + dt.timedelta(days=1)
 log = logging.getLogger(__name__)
 
 
-def writes(table: str):
-    """A job that writes its rows as a new version of ``table`` and returns them read back.
+def _replace(df: DataFrame, table: str) -> DataFrame:
+    """Replace the catalog table ``table`` by ``df`` and return it read back."""
+    return save_named(df, table, sess.fresh_dir(df.sparkSession, table))
+
+
+def replaces(table: str):
+    """A job that replaces the catalog table ``table`` by its rows and returns them read back.
 
     ``job.rows`` computes the rows without writing, for jobs that build on them.
     """
     def wrap(job):
         @functools.wraps(job)
         def run(spark: SparkSession, folder: str, *args, **options) -> DataFrame:
-            return write_replace(job(spark, folder, *args, **options), sess.fresh_dir(spark, table))
+            return _replace(job(spark, folder, *args, **options), table)
         run.rows = job
         return run
     return wrap
@@ -68,7 +73,7 @@ def _enriched(spark: SparkSession, folder: str, s: silver.Silver | None = None,
 
 # --- gold reports -----------------------------------------------------------
 
-@writes("gold/vip_customers_by_city")
+@replaces("gold_vip_customers_by_city")
 def vip_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct VIP customers who ordered to each city name."""
     s = _silver(spark, folder)
@@ -92,14 +97,14 @@ def dashboard_top_vip_cities(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_top_cities(vip_customers_by_city.rows(spark, folder))
 
 
-@writes("gold/orders_by_address")
+@replaces("gold_orders_by_address")
 def orders_by_address(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct delivered orders per address line text."""
     s = _silver(spark, folder)
     return reports.orders_by_address(s.addresses, s.orders)
 
 
-@writes("gold/customers_by_type")
+@replaces("gold_customers_by_type")
 def customers_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Regular and VIP customer counts per type with a Total row."""
     return reports.customers_by_type(_silver(spark, folder).customers)
@@ -110,27 +115,27 @@ def customers_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customers_rollup(_silver(spark, folder).customers)
 
 
-@writes("gold/customer_ids_by_segment")
+@replaces("gold_customer_ids_by_segment")
 def customer_ids_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Ascending customer ids per type and status."""
     return reports.customer_ids_by_segment(_silver(spark, folder).customers)
 
 
-@writes("gold/low_activity_affiliates")
+@replaces("gold_low_activity_affiliates")
 def low_activity_affiliates(spark: SparkSession, folder: str) -> DataFrame:
     """Affiliates with orders but no Monday-based week of five or more orders."""
     s = _silver(spark, folder)
     return reports.low_activity_affiliates(s.addresses, s.orders, s.customers)
 
 
-@writes("gold/vip_coupons")
+@replaces("gold_vip_coupons")
 def vip_coupons(spark: SparkSession, folder: str) -> DataFrame:
     """Coupon amount per VIP customer: five per distinct order to a metropolitan city."""
     s = _silver(spark, folder)
     return reports.vip_coupons(s.addresses, s.orders, s.customers, _metro(spark, folder))
 
 
-@writes("gold/city_delivery_stats")
+@replaces("gold_city_delivery_stats")
 def city_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Order-weighted delivery days and orders per active day, per state and city."""
     s = _silver(spark, folder)
@@ -143,7 +148,7 @@ def avg_delivery_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return reports.avg_delivery_by_city(s.addresses, s.orders)
 
 
-@writes("gold/delays_by_order_type")
+@replaces("gold_delays_by_order_type")
 def delays_by_order_type(spark: SparkSession, folder: str) -> DataFrame:
     """Orders delivered more than seven days after creation, metropolitan versus regional."""
     s = _silver(spark, folder)
@@ -156,7 +161,7 @@ def delays_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delays_by_customer_type(s.orders, s.customers)
 
 
-@writes("gold/capital_vs_state_orders")
+@replaces("gold_capital_vs_state_orders")
 def capital_vs_state_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each state capital's order count next to its whole state's."""
     s = _silver(spark, folder)
@@ -170,7 +175,7 @@ def order_lines_full(spark: SparkSession, folder: str) -> DataFrame:
                                     _metro(spark, folder), _capitals(spark, folder))
 
 
-@writes("gold/order_detail_lookup")
+@replaces("gold_order_detail_lookup")
 def order_detail_lookup(spark: SparkSession, folder: str, order_id: int | None = None) -> DataFrame:
     """The full lines of one order (by default the smallest order id with lines)."""
     s = _silver(spark, folder)
@@ -184,7 +189,7 @@ def order_header(spark: SparkSession, folder: str, order_id: int | None = None)
     return reports.order_header(s.orders, s.addresses, s.customers, order_id)
 
 
-@writes("gold/monthly_order_ids_by_state")
+@replaces("gold_monthly_order_ids_by_state")
 def monthly_order_ids_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Ascending order ids per state and creation month."""
     s = _silver(spark, folder)
@@ -197,21 +202,21 @@ def monthly_order_counts_by_state(spark: SparkSession, folder: str) -> DataFrame
     return reports.monthly_order_counts_by_state(s.addresses, s.orders)
 
 
-@writes("gold/affiliate_order_counts")
+@replaces("gold_affiliate_order_counts")
 def affiliate_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of orders per affiliate customer."""
     s = _silver(spark, folder)
     return reports.affiliate_order_counts(s.orders, s.customers)
 
 
-@writes("gold/customer_deliveries")
+@replaces("gold_customer_deliveries")
 def customer_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer and delivery day: the day's orders, delivery days and all-time orders."""
     s = _silver(spark, folder)
     return reports.customer_deliveries(s.orders, s.customers)
 
 
-@writes("gold/daily_orders_by_city")
+@replaces("gold_daily_orders_by_city")
 def daily_orders_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered orders per city name and delivery day."""
     s = _silver(spark, folder)
@@ -224,7 +229,7 @@ def daily_orders_by_city_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_orders_by_city_totals(s.addresses, s.orders)
 
 
-@writes("gold/customer_order_lists")
+@replaces("gold_customer_order_lists")
 def customer_order_lists(spark: SparkSession, folder: str,
                          period: tuple[dt.date, dt.date] = (dt.date(2022, 1, 1), dt.date(2022, 2, 1)),
                          ) -> DataFrame:
@@ -239,10 +244,8 @@ def city_day_order_lists(spark: SparkSession, folder: str) -> DataFrame:
     Stores the tables ``silver_orders`` and ``silver_addresses`` and reads them
     by name; the result is the view ``city_day_order_lists``.
     """
-    from furrow.sources.tables import save_named
     s = _silver(spark, folder)
-    orders = save_named(s.orders, "silver_orders", sess.fresh_dir(spark, "silver/orders"))
-    places = save_named(s.addresses, "silver_addresses", sess.fresh_dir(spark, "silver/addresses"))
+    orders, places = _replace(s.orders, "silver_orders"), _replace(s.addresses, "silver_addresses")
     reports.city_day_order_lists(places, orders).createOrReplaceTempView("city_day_order_lists")
     return spark.table("city_day_order_lists")
 
@@ -282,7 +285,7 @@ def city_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return marts.city_centroids(_enriched(spark, folder, ids=False))
 
 
-@writes("gold/vip_city_points")
+@replaces("gold_vip_city_points")
 def vip_city_points(spark: SparkSession, folder: str) -> DataFrame:
     """City centroids with their VIP customer counts, for maps."""
     s = _silver(spark, folder)
@@ -295,7 +298,7 @@ def vip_map_feed(spark: SparkSession, folder: str) -> DataFrame:
     return marts.vip_map_feed(vip_city_points.rows(spark, folder))
 
 
-@writes("gold/revenue_by_segment")
+@replaces("gold_revenue_by_segment")
 def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders, priced line count and revenue by state, segment and lookup flags."""
     s = _silver(spark, folder)
@@ -309,7 +312,7 @@ def revenue_by_state_metro(spark: SparkSession, folder: str) -> DataFrame:
     return marts.revenue_by_state_metro(revenue_by_segment.rows(spark, folder))
 
 
-@writes("gold/daily_revenue")
+@replaces("gold_daily_revenue")
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, line count and distinct orders per delivery day."""
     s = _silver(spark, folder)
@@ -321,7 +324,7 @@ def revenue_series(spark: SparkSession, folder: str) -> DataFrame:
     return marts.revenue_series(daily_revenue.rows(spark, folder))
 
 
-@writes("gold/customer_city_activity")
+@replaces("gold_customer_city_activity")
 def customer_city_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and customer, whether no Monday-based week reached five orders."""
     s = _silver(spark, folder)
@@ -379,13 +382,14 @@ def silver_order_details_conform(spark: SparkSession, folder: str, previous: str
                          previous, lines.filter(~silver.order_line_ok()))
 
 
-@writes("silver/silver_addresses_dlq_cycle")
 def silver_addresses_dlq_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver addresses after one validation and repair cycle."""
-    return _silver(spark, folder).addresses
+    """One validation and repair cycle: replaces the silver addresses, which it returns, and their queue."""
+    addresses, queue = addr.first_cycle(_bronze(spark, folder, "addresses"), AS_OF, unique_ids=True)
+    _replace(queue, "silver_addresses_dlq")
+    return _replace(addresses, "silver_addresses")
 
 
-@writes("silver/address_dlq_state")
+@replaces("silver_addresses_dlq")
 def address_dlq_state(spark: SparkSession, folder: str) -> DataFrame:
     """The address queue after one cycle: rejects that repair could not fix."""
     _, queue = addr.address_dlq_cycle(_bronze(spark, folder, "addresses"), None, None, AS_OF)
@@ -433,13 +437,13 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- lookups and enrichment -------------------------------------------------
 
-@writes("silver/metropolitan_cities_build")
+@replaces("silver_metropolitan_cities")
 def metropolitan_cities_build(spark: SparkSession, folder: str) -> DataFrame:
     """The metropolitan-city lookup from statistical areas and state codes."""
     return _metro(spark, folder)
 
 
-@writes("silver/state_capitals_build")
+@replaces("silver_state_capitals")
 def state_capitals_build(spark: SparkSession, folder: str) -> DataFrame:
     """State capitals from the landing JSON file with postal abbreviations."""
     return _capitals(spark, folder)
@@ -451,10 +455,16 @@ def address_geocode_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.geocode_fallback_report(s.addresses, read_table(spark, folder, "gazetteer"))
 
 
-@writes("silver/address_lines_enrich")
-def address_lines_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched address dimension of a first run, with dense ids."""
-    return _enriched(spark, folder)
+def address_lines_enrich(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Append addresses that the dimension stored at ``path`` lacks, located and with dense ids; returns all of it.
+
+    Without ``path`` a new dimension is started.
+    """
+    path = path or sess.fresh_dir(spark, "silver_address_lines")
+    new = enrich.new_enriched_rows(_silver(spark, folder).addresses, read_if_exists(spark, path),
+                                   read_table(spark, folder, "gazetteer"))
+    write_append(new, path)
+    return spark.read.parquet(path)
 
 
 def address_enrich_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -736,6 +746,62 @@ def gold_daily_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_daily_orders(spark, second, NEXT_DAY, previous=first)
 
 
+# --- history, normal form and nearest matches ---------------------------------------
+
+def _history(spark: SparkSession, days: tuple[str, str], table: str, key: str, columns: list[str]) -> DataFrame:
+    """The stored history ``silver_<table>_history`` after both days' loads."""
+    from furrow.plans.day_load import stored
+    from furrow.plans.history import add_versions
+    history = None
+    for root, loaded_at in zip(days, (AS_OF, NEXT_DAY)):
+        rows = stored(spark, root, f"silver/{table}").withColumnRenamed("id", key)
+        # A load brings the values of the day before it.
+        history = _replace(add_versions(history, rows, key, columns, loaded_at - dt.timedelta(days=1)),
+                           f"silver_{table}_history")
+    return history
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a customer's type and status over two days' loads, with the time it was valid."""
+    return _history(spark, _load_two_days(spark, folder, ["customers"]), "customers", "customer_id", ["type", "status"])
+
+
+def orders_as_created(spark: SparkSession, folder: str) -> DataFrame:
+    """The second day's orders with the customer and address values valid when each was created."""
+    from furrow.plans import history
+    days = _load_two_days(spark, folder, ["customers", "addresses"])
+    customers = _history(spark, days, "customers", "customer_id", ["type", "status"])
+    places = _history(spark, days, "addresses", "address_id", ["addressline", "city", "state", "country"])
+    orders = silver.rename_orders(read_table(spark, folder, "store_orders_day2")).select(
+        F.col("id").alias("order_id"), "created_on", "customer_id", "address_id")
+    return history.orders_as_created(orders, customers, places)
+
+
+def addresses_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver addresses split into tables of countries, states, cities and lines, and put together again."""
+    from furrow.plans.normal_form import joined_addresses, split_addresses
+    tables = split_addresses(_silver(spark, folder).addresses, lambda df, name: _replace(df, f"silver_normal_{name}"))
+    return joined_addresses(tables)
+
+
+def address_fuzzy_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Known addresses within five edits of those that the gazetteer can't locate."""
+    from furrow.plans.similar import fuzzy_matches
+    return fuzzy_matches(_silver(spark, folder).addresses, read_table(spark, folder, "gazetteer"))
+
+
+def restaurant_nearest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weather at every restaurant from the nearest reading within 50 km, in a folder partitioned by day."""
+    from furrow.plans import weather
+    from furrow.plans.nearest import nearest_readings
+    from furrow.sources.files import read_partitioned, write_partitioned
+    places = weather.backfill_coordinates(read_table(spark, folder, "restaurants"), read_table(spark, folder, "gazetteer"))
+    found = nearest_readings(places, read_table(spark, folder, "weather"))
+    path = sess.fresh_dir(spark, "restaurant-weather")
+    write_partitioned(found, path, order=["id"])
+    return read_partitioned(spark, path).select(*found.columns)
+
+
 # --- data-quality follow-ups ------------------------------------------------------
 
 def enrichment_retry_queue(spark: SparkSession, folder: str) -> DataFrame:

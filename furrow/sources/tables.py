@@ -112,12 +112,22 @@ def master_snapshots(master: DataFrame) -> dict[str, DataFrame]:
 
 
 def save_named(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` as the catalog table ``name`` (replacing its registration) and return it.
+    """Write ``df`` to the new folder ``path``, let the catalog table ``name`` point there, and return the table.
 
-    Files of an earlier table with that name stay where they are.
+    Readers of ``name`` see the earlier rows until the new ones are complete.
+    Files of earlier versions stay where they are, so ``df`` may read the table it replaces.
     """
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    df.write.parquet(path)
+    known = spark.catalog.tableExists(name)
+    if known and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        if known:
+            spark.sql(f"DROP TABLE {name}")  # an external table: only its registration goes
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str,

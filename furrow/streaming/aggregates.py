@@ -28,7 +28,7 @@ def updates_to_table(aggregate: DataFrame, table: str, checkpoint: str, keys: Se
         merge_batch(batch, batch_id, table, keys, bucket, upsert_always)
 
     run_available(aggregate.writeStream.outputMode("update").foreachBatch(each), checkpoint)
-    return read_table(aggregate.sparkSession, table, aggregate.columns)
+    return read_table(aggregate.sparkSession, table, aggregate.schema)
 
 
 def weather_cell_daily(stream: DataFrame, table: str, checkpoint: str,

@@ -1,86 +1,55 @@
-"""A table kept in buckets that micro-batches update in place of a full rewrite.
+"""A table in partitions of which a micro-batch replaces only those that it touches.
 
-Rows carry a bucket value computed from their key. The table's data lives in
-``<table>/data/v=N/__bucket=b``: batch N writes only the buckets its rows fall
-in, merged with those buckets' previous contents, and a small manifest
-``<table>/manifest/v=N`` (one row per live bucket) records which version
-holds each bucket. The cost of a batch follows the buckets it touches, not
-the table. A batch that re-runs after a failure rewrites its own version and
-manifest, so the result does not depend on retries.
+Rows carry a bucket computed from their key, and the table is partitioned by
+it. A batch is merged with the stored rows of its buckets; the result is first
+written to a staging folder and then replaces just these partitions. If a run
+ends in between, the batch runs again and finds its merged rows there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from furrow.sources.tables import read_if_exists
-
-BUCKET = "__bucket"
-NULL_BUCKET = "__null__"
+BUCKET, BATCH = "__bucket", "__batch"
 
 Merge = Callable[[DataFrame | None, DataFrame, Sequence[str]], DataFrame]
 
 
-def _manifest_path(table: str, batch_id: int) -> str:
-    return f"{table}/manifest/v={batch_id}"
-
-
-def live_buckets(spark: SparkSession, table: str, before: int | None = None) -> dict[str, int]:
-    """bucket -> version of the newest manifest (below ``before`` when given)."""
-    manifest = read_if_exists(spark, f"{table}/manifest")
-    if manifest is None:
-        return {}
-    versions = manifest.select("v").distinct()
-    if before is not None:
-        versions = versions.filter(F.col("v") < before)
-    newest = versions.agg(F.max("v")).first()[0]
-    if newest is None:
-        return {}
-    rows = spark.read.parquet(_manifest_path(table, newest)).collect()
-    return {r["bucket"]: r["version"] for r in rows}
-
-
-def read_buckets(spark: SparkSession, table: str, live: dict[str, int],
-                 columns: Sequence[str]) -> DataFrame | None:
-    paths = [f"{table}/data/v={v}/{BUCKET}={b}" for b, v in sorted(live.items())]
-    if not paths:
-        return None
-    return spark.read.option("basePath", f"{table}/data").parquet(*paths).select(*columns)
-
-
-def read_table(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame | None:
-    """The newest committed contents of a bucketed table."""
-    return read_buckets(spark, table, live_buckets(spark, table), columns)
+def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
+    """The rows stored at ``table``, which have the columns of ``schema``; None if nothing is there."""
+    try:
+        return spark.read.schema(schema).parquet(table).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
                 bucket: Column, merge: Merge) -> None:
-    """Merge one micro-batch into the buckets it touches and commit a manifest.
+    """Merge one micro-batch into the buckets it touches; a NULL bucket is one of its own.
 
     The batch is kept until it is merged, so its source is read once.
     """
-    batch = batch.persist()
-    try:
-        _merge_kept_batch(batch, batch_id, table, keys, bucket, merge)
-    finally:
-        batch.unpersist()
-
-
-def _merge_kept_batch(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str],
-                      bucket: Column, merge: Merge) -> None:
-    spark = batch.sparkSession
-    columns = batch.columns
-    value = F.coalesce(bucket.cast("string"), F.lit(NULL_BUCKET))
-    # One row per touched bucket, bounded by the batch.
-    touched = {r[0] for r in batch.select(value).distinct().collect()}
-    live = live_buckets(spark, table, before=batch_id)
-    previous = read_buckets(spark, table, {b: v for b, v in live.items() if b in touched}, columns)
-    merged = merge(previous, batch, keys)
-    (merged.withColumn(BUCKET, value).repartition(BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{table}/data/v={batch_id}"))
-    live.update({b: batch_id for b in touched})
-    (spark.createDataFrame(sorted(live.items()), "bucket string, version bigint")
-     .coalesce(1).write.mode("overwrite").parquet(_manifest_path(table, batch_id)))
+    spark, staging, name = batch.sparkSession, f"{table}-staging", F.coalesce(bucket.cast("string"), F.lit("null"))
+    schema = T.StructType([*batch.schema.fields, T.StructField(BUCKET, T.StringType())])
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    staged = read_table(spark, staging, with_batch)
+    if staged is None or staged.filter(F.col(BATCH) == batch_id).isEmpty():
+        batch = batch.persist()
+        try:
+            held = read_table(spark, table, schema)
+            if held is not None:
+                held = held.join(batch.select(name.alias(BUCKET)).distinct(), BUCKET, "left_semi").select(*batch.columns)
+            merged = merge(held, batch, keys).withColumns({BUCKET: name, BATCH: F.lit(batch_id).cast("long")})
+            merged.write.mode("overwrite").parquet(staging)
+        finally:
+            batch.unpersist()
+        staged = read_table(spark, staging, with_batch)
+    (staged.drop(BATCH).repartitionByRange(BUCKET, *keys)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))

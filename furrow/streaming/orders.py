@@ -30,4 +30,4 @@ def upsert_stream(stream: DataFrame, table: str, checkpoint: str, keys: list[str
         merge_batch(batch, batch_id, table, keys, bucket, upsert_changed)
 
     run_available(stream.writeStream.foreachBatch(each), checkpoint)
-    return read_table(stream.sparkSession, table, stream.columns)
+    return read_table(stream.sparkSession, table, stream.schema)

@@ -8,11 +8,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from furrow import jobs
+from furrow.operators.merge import upsert_changed
 from furrow.plans import addresses as addr
 from furrow.plans.daily_load import DailyLoad, StopRequested
 from furrow.session import fresh_dir
 from furrow.sources.tables import ORDERS
 from furrow.streaming.aggregates import weather_cell_daily
+from furrow.streaming.buckets import merge_batch, read_table
 from furrow.streaming.orders import upsert_stream
 from tests.compare import bag
 
@@ -22,6 +24,16 @@ def _split_into_files(spark, df, folder, parts):
     df.repartition(parts).write.mode("overwrite").parquet(folder)
 
 
+def _files(spark, table) -> dict[str, set[str]]:
+    """The files of every bucket of a streamed table."""
+    paths = spark.read.parquet(table).select(F.input_file_name()).distinct().collect()
+    out: dict[str, set[str]] = {}
+    for (path,) in paths:
+        folder, name = path.rsplit("/", 1)
+        out.setdefault(folder.rsplit("=", 1)[1], set()).add(name)
+    return out
+
+
 def test_orders_stream_resumes_without_reapplying(spark, small):
     root = fresh_dir(spark, "orders-stream-test")
     orders = spark.read.parquet(f"{small}/store_orders.parquet")
@@ -46,6 +58,7 @@ def test_orders_stream_updates_only_touched_buckets(spark):
     base.repartition(1).write.parquet(f"{root}/src/a")
     stream = spark.readStream.schema(ORDERS).parquet(f"{root}/src/*")
     upsert_stream(stream, f"{root}/t", f"{root}/ck", ["id"], width=100)
+    before = _files(spark, f"{root}/t")
     change = spark.createDataFrame([(2, None, 1, None, None, 5), (3, None, 1, None, None, None)], base.schema)
     change.repartition(1).write.parquet(f"{root}/src/b")
     stream = spark.readStream.schema(ORDERS).parquet(f"{root}/src/*")
@@ -53,9 +66,20 @@ def test_orders_stream_updates_only_touched_buckets(spark):
     rows = {r.id: r.customerId for r in state.collect() if r.id is not None}
     assert len(rows) == 1000 and rows[5] == 2 and rows[6] == 1
     assert state.filter(F.col("id").isNull()).count() == 1
-    manifest = {r.bucket: r.version for r in spark.read.parquet(f"{root}/t/manifest/v=1").collect()}
-    assert manifest["0"] == 1 and manifest["__null__"] == 1
-    assert all(v == 0 for b, v in manifest.items() if b not in ("0", "__null__"))
+    after = _files(spark, f"{root}/t")
+    assert set(after) - set(before) == {"null"} and {b for b in before if before[b] != after[b]} == {"0"}
+
+
+def test_a_batch_that_stopped_while_it_replaced_its_buckets_is_completed(spark):
+    """The rows of a bucket are lost midway; the batch's second run takes them from the staging folder."""
+    table = f"{fresh_dir(spark, 'half-written')}/t"
+    first, second = spark.range(0, 10).withColumn("v", F.lit(1)), spark.range(5, 6).withColumn("v", F.lit(2))
+    bucket = F.floor(F.col("id") / 100)
+    merge_batch(first, 0, table, ["id"], bucket, upsert_changed)
+    merge_batch(second, 1, table, ["id"], bucket, upsert_changed)
+    spark.range(0).withColumn("v", F.lit(1)).withColumn("__bucket", F.lit("0")).write.mode("overwrite").parquet(table)
+    merge_batch(second, 1, table, ["id"], bucket, upsert_changed)
+    assert {r.id: r.v for r in read_table(spark, table, first.schema).collect()} == {i: 1 + (i == 5) for i in range(10)}
 
 
 def test_weather_stream_restart_counts_once(spark, small):
@@ -65,15 +89,15 @@ def test_weather_stream_restart_counts_once(spark, small):
     _split_into_files(spark, weather.filter(F.col("month") <= 6), f"{root}/src/a", 2)
     stream = spark.readStream.schema(schema).parquet(f"{root}/src/*")
     weather_cell_daily(stream, f"{root}/out", f"{root}/ck")
+    before = _files(spark, f"{root}/out")
     _split_into_files(spark, weather.filter(F.col("month") > 6), f"{root}/src/b", 2)
     stream = spark.readStream.schema(schema).parquet(f"{root}/src/*")
     out = weather_cell_daily(stream, f"{root}/out", f"{root}/ck")
     from furrow.plans.weather import cell_daily_stats
     assert bag(out.collect()) == bag(cell_daily_stats(weather).collect())
     # The second batch only rewrote the month buckets of its own rows.
-    from furrow.streaming.buckets import live_buckets
-    live = live_buckets(spark, f"{root}/out")
-    assert live and all((int(b[5:7]) > 6) == (v > 0) for b, v in live.items())
+    after = _files(spark, f"{root}/out")
+    assert before and all(after[b] == before[b] for b in before) and all(int(b[5:7]) > 6 for b in set(after) - set(before))
 
 
 def test_daily_load_restart_equals_uninterrupted(spark, small):
