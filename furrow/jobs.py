@@ -87,6 +87,13 @@ def approx_vip_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_vip_customers_by_city(s.addresses, s.orders, s.customers)
 
 
+def vip_customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct VIP customers per city and calendar month, quarter and year, from stored daily summaries."""
+    from furrow.plans.summaries import daily_vip_summaries, vip_customers_by_period
+    s = _silver(spark, folder)
+    return vip_customers_by_period(_replace(daily_vip_summaries(s.addresses, s.orders, s.customers), "gold_daily_vip_summaries"))
+
+
 def top_vip_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Cities with dense VIP-count rank 1 to 5; ties can add rows."""
     return reports.top_vip_cities(vip_customers_by_city.rows(spark, folder))
@@ -691,6 +698,17 @@ def weather_cell_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     return weather_cell_daily(stream, f"{root}/cells", f"{root}/checkpoint")
 
 
+def overdue_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per order that had not arrived by the end of its promised day, from streams of orders and deliveries."""
+    from furrow.sources.tables import read_stream_table
+    from furrow.streaming.promises import overdue_alerts
+    sess.use_utc(spark)
+    root = sess.fresh_dir(spark, "overdue-orders")
+    placed, delivered = (read_stream_table(spark, folder, "store_orders") for _ in range(2))
+    return overdue_alerts(placed, delivered.filter(F.col("deliveredOn").isNotNull()), f"{root}/unkept",
+                          f"{root}/checkpoint", AS_OF)
+
+
 # --- the daily load -------------------------------------------------------------
 
 def layer_tables_init(spark: SparkSession, folder: str) -> DataFrame:

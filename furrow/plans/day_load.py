@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,23 +109,23 @@ def load_report(spark: SparkSession, root: str, as_of: dt.datetime, previous: st
     return report
 
 
-def daily_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Orders under ``root`` at their address: id, address_id, city, delivered_on, and whether
-    either row changed when (order_changed, address_changed)."""
-    orders = stored(spark, root, "silver/store_orders").select(
-        "id", "address_id", "delivered_on", F.col(CHANGED_AT).alias("order_changed"))
-    places = stored(spark, root, "silver/addresses").select(
-        F.col("id").alias("address_id"), "city", F.col(CHANGED_AT).alias("address_changed"))
-    return orders.join(places, "address_id")
+GROUPS = ["city", "delivered_on"]
+
+
+def _orders_and_places(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    orders = stored(spark, root, "silver/store_orders").select("id", "address_id", "delivered_on")
+    places = stored(spark, root, "silver/addresses").select(F.col("id").alias("address_id"), "city")
+    return orders, places
 
 
 def build_daily_orders(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
     """Write city, delivered_on, daily_total_orders and refreshed_at counted from all stored orders."""
-    return write_replace(_counted(daily_orders(spark, root), as_of), f"{root}/gold/daily_orders_by_city")
+    orders, places = _orders_and_places(spark, root)
+    return write_replace(_counted(orders.join(places, "address_id"), as_of), f"{root}/gold/daily_orders_by_city")
 
 
 def _counted(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return (orders.groupBy("city", "delivered_on").agg(F.count(F.lit(1)).alias("daily_total_orders"))
+    return (orders.groupBy(*GROUPS).agg(F.count(F.lit(1)).alias("daily_total_orders"))
             .withColumn("refreshed_at", silver.ts(as_of)))
 
 
@@ -133,19 +134,22 @@ def refresh_daily_orders(spark: SparkSession, root: str, as_of: dt.datetime, pre
 
     A group is touched if it held or holds an order whose own row or address
     changed in this load; all other groups keep their row and refresh time.
+    Changed rows are few, so they are picked before orders and addresses are joined.
     """
-    now, before = daily_orders(spark, root), daily_orders(spark, previous)
-    today = silver.ts(as_of)
-
     def changed(name: str, key: str) -> DataFrame:
-        return (stored(spark, root, f"silver/{name}").filter(F.col(CHANGED_AT) == today)
+        return (stored(spark, root, f"silver/{name}").filter(F.col(CHANGED_AT) == silver.ts(as_of))
                 .select(F.col("id").alias(key)))
 
-    groups = ["city", "delivered_on"]
-    touched = (now.filter((F.col("order_changed") == today) | (F.col("address_changed") == today)).select(*groups)
-               .unionByName(before.join(changed("store_orders", "id"), "id", "left_semi").select(*groups))
-               .unionByName(before.join(changed("addresses", "address_id"), "address_id", "left_semi")
-                            .select(*groups)).distinct())
-    renewed = _counted(now.join(touched, groups, "left_semi"), as_of)
-    kept = stored(spark, previous, "gold/daily_orders_by_city").join(touched, groups, "left_anti")
+    parts = []
+    for day in (root, previous):
+        orders, places = _orders_and_places(spark, day)
+        parts += [orders.join(changed("store_orders", "id"), "id", "left_semi").join(places, "address_id"),
+                  places.join(changed("addresses", "address_id"), "address_id", "left_semi").join(orders, "address_id")]
+    touched = write_replace(reduce(DataFrame.unionByName, [p.select(*GROUPS) for p in parts]).distinct(),
+                            f"{root}/gold/touched_city_days")
+    orders, places = _orders_and_places(spark, root)
+    places = places.join(touched.select("city").distinct(), "city", "left_semi")
+    orders = orders.join(touched.select("delivered_on").distinct(), "delivered_on", "left_semi")
+    renewed = _counted(orders.join(places, "address_id").join(touched, GROUPS, "left_semi"), as_of)
+    kept = stored(spark, previous, "gold/daily_orders_by_city").join(touched, GROUPS, "left_anti")
     return write_replace(kept.unionByName(renewed), f"{root}/gold/daily_orders_by_city")
