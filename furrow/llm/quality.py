@@ -10,15 +10,16 @@ documents suffice.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.llm.tables import stored
 from furrow.llm.tokens import Memory
 
 _BITS = 20
@@ -63,32 +64,30 @@ def _grams(signs: np.ndarray, longest: int) -> np.ndarray:
     return np.concatenate(grams)
 
 
-def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 4, rate: float = 0.5,
+def follow_the_leader(rows: Iterable[tuple[np.ndarray, np.ndarray, int]], rate: float = 0.5,
                       l1: float = 0.02, l2: float = 0.1) -> np.ndarray:
-    """Weights after follow-the-regularised-leader updates over ``rows`` (indexes, values, 0 or 1)."""
+    """Weights after follow-the-regularised-leader updates over ``rows`` (indexes, values, 0 or 1), one at a time."""
     pull, squares = np.zeros(1 << _BITS), np.zeros(1 << _BITS)
 
     def weights(at) -> np.ndarray:
         z = pull[at]
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(squares[at])) / rate + l2))
 
-    shuffled = np.random.default_rng(0)
-    for _ in range(passes):
-        for i in shuffled.permutation(len(rows)):
-            at, values, label = rows[i]
-            w = weights(at)
-            gradient = (1 / (1 + np.exp(-(w @ values))) - label) * values
-            grown = squares[at] + gradient ** 2
-            pull[at] += gradient - (np.sqrt(grown) - np.sqrt(squares[at])) / rate * w
-            squares[at] = grown
+    for at, values, label in rows:
+        w = weights(at)
+        gradient = (1 / (1 + np.exp(-(w @ values))) - label) * values
+        grown = squares[at] + gradient ** 2
+        pull[at] += gradient - (np.sqrt(grown) - np.sqrt(squares[at])) / rate * w
+        squares[at] = grown
     return weights(slice(None))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, passes: int = 4) -> np.ndarray:
     """Fit weights to ``labels`` (``doc_id``, ``quality`` 0 or 1) of documents in ``docs``.
 
     At most ``max_rows`` labelled documents are used, drawn by a hash of
-    their doc_id; training on them is one task. Labels that are NULL or
+    their doc_id. One task reads them ``passes`` times as a stream, so its memory
+    doesn't depend on their number or length. Labels that are NULL or
     without a document are left out; without any label all weights are 0 and
     every score is 0.5. A NULL text counts as empty.
     """
@@ -105,20 +104,20 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> np.ndar
                  pa.array([v for _, v in found], pa.list_(pa.float32()))],
                 names=["doc_id", "quality", "at", "weights"])
 
-    def fit(table: pa.Table) -> pa.Table:
-        order = pc.sort_indices(table.select(["doc_id", "quality"]),
-                                [("doc_id", "ascending"), ("quality", "ascending")]).to_pylist()
-        rows = [(at.values.to_numpy(), values.values.to_numpy(), label) for at, values, label in
-                zip(table["at"], table["weights"], table["quality"].to_pylist())]
-        fitted = follow_the_leader([rows[i] for i in order])
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = follow_the_leader((at.values.to_numpy(), values.values.to_numpy(), label.as_py()) for batch in batches
+                                   for at, values, label in zip(*(batch.column(c) for c in ("at", "weights", "quality"))))
         used = np.flatnonzero(fitted)
-        return pa.table({"at": pa.array(used.astype(np.int32)), "weight": pa.array(fitted[used])})
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(fitted[used])], names=["at", "weight"])
 
     extracted = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
                  .select(F.col("doc_id").cast("long"), "text", "quality")
                  .mapInArrow(extract, "doc_id long, quality int, at array<int>, weights array<float>"))
+    # In an order that tells nothing about the labels.
+    rows = stored(extracted.repartition("doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "quality"), "features")
+    repeated = reduce(DataFrame.unionByName, [rows] * passes).coalesce(1)
     weights = np.zeros(1 << _BITS)
-    fitted = extracted.groupBy().applyInArrow(fit, "at int, weight double").toArrow()  # at most 2^20 rows
+    fitted = repeated.mapInArrow(fit, "at int, weight double").toArrow()  # at most 2^20 rows
     weights[fitted["at"].to_numpy()] = fitted["weight"].to_numpy()
     return weights
 
