@@ -820,6 +820,52 @@ def restaurant_nearest_weather(spark: SparkSession, folder: str) -> DataFrame:
     return read_partitioned(spark, path).select(*found.columns)
 
 
+# --- sales warehouse, zones and forecasts ---------------------------------------------
+
+def sales_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales totals at every level of month, state and customer segment, from stored tables of lines and their attributes."""
+    from furrow.plans.sales import sales_totals, split_sales
+    s = _silver(spark, folder)
+    return sales_totals(split_sales(s.orders, s.order_details, s.items, s.customers, s.addresses,
+                                    lambda df, name: _replace(df, f"gold_sales_{name}")))
+
+
+def delivery_zones(spark: SparkSession, folder: str, max_addresses: int = 50) -> DataFrame:
+    """Located addresses in compact zones of at most ``max_addresses``, to plan delivery rounds."""
+    from furrow.plans import zones
+    return zones.delivery_zones(_enriched(spark, folder), max_addresses)
+
+
+def late_delivery_forecast(spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
+    """How likely each order created from ``since`` on is to miss its promised day, learnt from the orders before."""
+    from furrow.plans.forecasts import late_deliveries
+    sess.work_root(spark)
+    orders = silver.rename_orders(read_table(spark, folder, "store_orders"))
+    return late_deliveries(orders, _silver(spark, folder).addresses, since, AS_OF)
+
+
+def customer_return_forecast(spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2024, 4, 1)) -> DataFrame:
+    """How likely each customer is to order again within four weeks from ``since``, learnt from the orders before."""
+    from furrow.plans.forecasts import returning_customers
+    sess.work_root(spark)
+    s = _silver(spark, folder)
+    return returning_customers(s.orders, s.customers, since)
+
+
+def weather_series_complete(spark: SparkSession, folder: str, held_back_day: int | None = 15) -> DataFrame:
+    """Daily temperatures per geohash cell without gaps.
+
+    Readings of the day ``held_back_day`` of each month are not used, so that
+    the estimates can be compared with them; None uses all.
+    """
+    from furrow.plans.weather_series import complete_series, daily_values
+    values = daily_values(read_table(spark, folder, "weather"))
+    if held_back_day is not None:
+        values = values.filter(F.dayofmonth("reading_date") != held_back_day)
+    sess.work_root(spark)
+    return complete_series(values.checkpoint())
+
+
 # --- data-quality follow-ups ------------------------------------------------------
 
 def enrichment_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
