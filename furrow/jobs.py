@@ -764,6 +764,16 @@ def gold_daily_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_daily_orders(spark, second, NEXT_DAY, previous=first)
 
 
+def next_day_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """All gold reports after a second day's load, renewed only where it changed rows; returns each report's changes."""
+    from furrow.plans.day_load import TABLES
+    from furrow.plans.gold_refresh import build_reports, refresh_reports
+    first, second = _load_two_days(spark, folder, TABLES)
+    found = {"metropolitan_cities": _metro(spark, folder), "state_capitals": _capitals(spark, folder)}
+    build_reports(spark, first, found)
+    return refresh_reports(spark, second, NEXT_DAY, first, found)
+
+
 # --- history, normal form and nearest matches ---------------------------------------
 
 def _history(spark: SparkSession, days: tuple[str, str], table: str, key: str, columns: list[str]) -> DataFrame:
