@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.plans.silver import day, ts
+from furrow.session import fresh_dir
 
 
 def likelihood(known: DataFrame, rows: DataFrame, numbers: list[str], categories: list[str], name: str) -> DataFrame:
@@ -24,7 +25,11 @@ def likelihood(known: DataFrame, rows: DataFrame, numbers: list[str], categories
         return rows.withColumn(name, F.lit(0.5))
     hasher = FeatureHasher(inputCols=numbers + categories, categoricalCols=categories, outputCol="features", numFeatures=4096)
     regression = LogisticRegression(labelCol="happened", regParam=0.001, probabilityCol="probability")
-    model = Pipeline(stages=[hasher, regression]).fit(known)
+    path = fresh_dir(known.sparkSession, "model")
+    Pipeline(stages=[hasher, regression]).fit(known).save(path)
+    # A fitted model holds the session it was trained in, which can't be sent to tasks once that session
+    # has observed a query's metrics. A stored one holds only its coefficients.
+    model = PipelineModel.load(path)
     return model.transform(rows).withColumn(name, vector_to_array("probability")[1]).select(*rows.columns, name)
 
 

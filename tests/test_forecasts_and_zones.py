@@ -8,6 +8,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from furrow import jobs
@@ -54,6 +55,14 @@ def test_returning_customers_beat_a_constant(spark, folder):
     assert squared(got, returned) <= 0.95 * squared(pd.Series(returned.mean(), got.index), returned)
 
 
+def test_forecasts_in_a_session_that_observed_metrics(spark, small):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    assert jobs.late_delivery_forecast(spark, small).filter("late_probability between 0 and 1").count() > 0
+    assert jobs.customer_return_forecast(spark, small).filter("return_probability between 0 and 1").count() > 0
+
+
 def test_later_orders_change_no_forecast(spark, small):
     s, since = jobs._silver(spark, small), dt.datetime(2024, 4, 1)
     known = s.orders.filter(F.col("created_on") < silver.ts(since))
