@@ -29,7 +29,8 @@ MAX_BROADCAST = 500_000
 def _joined(text: Column) -> Column:
     """The text with § inside decimal numbers and between the words of a name."""
     out = F.regexp_replace(F.translate(text, "§", " "), r"(?<=\d)[.,](?=\d)", "§")
-    return F.regexp_replace(out, r"(\p{Lu}\p{L}*)\s+(?=\p{Lu})", "$1§")
+    # Each run of letters is looked at once, however long it is.
+    return F.regexp_replace(out, r"(?<!\p{L})([\p{L}&&\P{Lu}]*+\p{Lu}\p{L}*+)\s++(?=\p{Lu})", "$1§")
 
 
 def _split(text: Column) -> Column:
@@ -43,8 +44,9 @@ def words(text: Column) -> Column:
 
 def template(text: Column) -> Column:
     """:func:`words` with 0 for numbers, U for units behind them, N for names."""
-    out = F.regexp_replace(_joined(text), r"\d+(?:§\d+)*", "0")
-    out = F.regexp_replace(out, r"\p{Lu}\p{L}*(?:§\p{Lu}\p{L}*)*", "N")
+    # Possessive, as a regex that can step back overflows the stack on a run of thousands of names or numbers.
+    out = F.regexp_replace(_joined(text), r"\d++(?:§\d++)*+", "0")
+    out = F.regexp_replace(out, r"\p{Lu}\p{L}*+(?:§\p{Lu}\p{L}*+)*+", "N")
     return _split(F.regexp_replace(out, rf"0([^\p{{L}}\p{{N}}]*)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "0$1U"))
 
 

@@ -202,6 +202,12 @@ def leaks(spark, docs, items):
     return {(r.doc_id, r.item_id, r.same_values) for r in found}
 
 
+def test_benchmark_questions_behind_long_runs_of_names_and_numbers(spark):
+    question = "How many apples are left of 12 after the boy and the girl eat 5 of them"
+    docs = [run * 20_000 + " . " + question for run in ("Ab ", "12,", "A")]  # made-up runs, longer than any list of names
+    assert leaks(spark, docs, [question]) == {(0, 0, True), (1, 0, True), (2, 0, True)}
+
+
 def test_benchmark_questions_that_repeat_a_pattern(spark):
     question = "Tom has {} apples and Ann has {} apples and Bob has {} apples"
     docs = ["so it is " * n + question.format(*values) for n in range(8) for values in ((3, 5, 7), (4, 6, 9))]
