@@ -111,3 +111,11 @@ def test_restaurants_have_one_reading_a_day(spark, small):
     got = jobs.restaurant_nearest_weather(spark, small)
     assert got.count() == got.select("id", "year", "month", "day").distinct().count() > 0
     assert got.filter("distance_km > 50 or avg_tmpr_f is null").isEmpty()
+
+
+def test_days_missing_at_the_closest_positions(spark):
+    places = spark.createDataFrame([(1, 10.0, 20.0), (2, 10.3, 20.0)], "id long, lat double, lng double")
+    weather = spark.range(240).selectExpr("10 + (id % 40) / 100.0D lat", "20.0D lng", "cast(id as double) avg_tmpr_f",
+                                          "2021 year", "1 month", "cast(id % 7 + id % 40 div 10 as int) day")
+    near, all_at_once = (sorted(map(tuple, nearest_readings(places, weather, closest=n).collect())) for n in (1, 1000))
+    assert near == all_at_once and len(near) == 2 * weather.select("day").distinct().count()
