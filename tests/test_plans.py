@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from furrow import jobs
+from furrow.plans.reports import order_detail
 from furrow.session import fresh_dir
 from furrow.sources.files import read_partitioned, write_partitioned
 
@@ -33,6 +34,34 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     assert "ReadSchema: struct<city:string,state:string,country:string,id:bigint,addressline:string>" in vip
 
 
+def test_partitioned_write_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(i: int) -> tuple:
+        computed.add(1)
+        return i, 2022, 1, i % 3
+
+    rows = spark.createDataFrame(spark.sparkContext.range(100).map(counted), "id long, year int, month int, day int")
+    path = fresh_dir(spark, "counted-parts")
+    write_partitioned(rows, path)
+    assert computed.value == 100 and read_partitioned(spark, path).select("id").distinct().count() == 100
+
+
+def test_first_order_is_found_without_later_lines(spark):
+    """Lines after the range of ids that holds the first order with lines fail when they are read."""
+    moment = "timestamp'2022-01-01 00:00:00'"
+    orders = spark.range(1, 30_000, 100).selectExpr(
+        "id", "1L customer_id", f"{moment} created_on", "1L address_id", "date'2022-01-02' delivery_date", "date'2022-01-02' delivered_on")
+    late = F.when(F.col("id") > 20_000, F.raise_error(F.lit("read too far"))).otherwise(F.lit(1)).cast("long")
+    lines = spark.range(5001, 30_000, 100).select(F.col("id").alias("order_id"), late.alias("item_id"), F.lit(2).cast("long").alias("quantity"))
+    items = spark.range(1, 2).selectExpr("id", "'seeds' descriptions", "cast(3 as decimal(10,2)) price")
+    customers = spark.range(1, 2).selectExpr("id", "'Individual' type", "'VIP' status", f"{moment} created_on")
+    places = spark.range(1, 2).selectExpr("id", f"{moment} created_on", "'Elm' city", "'Ohio' state", "'US' country", "'1 A St' addressline")
+    cities = spark.createDataFrame([], "city string, state string")
+    got = order_detail(orders, lines, items, customers, places, cities, cities).collect()
+    assert [(r.order_id, r.total_order_price) for r in got] == [(5001, 6)]
+
+
 def test_partition_filters_prune_folders(spark, small):
     path = fresh_dir(spark, "weather-parts")
     write_partitioned(spark.read.parquet(f"{small}/weather.parquet"), path)
