@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow import jobs
 from furrow.plans.reports import order_detail
+from furrow.plans.similar import similar_texts
 from furrow.session import fresh_dir
 from furrow.sources.files import read_partitioned, write_partitioned
 
@@ -104,3 +105,11 @@ def test_orders_are_counted_before_they_join_customers(spark, small):
             assert "HashAggregate" in join, job.__name__
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_similar_texts_are_compared_before_pairs_are_grouped(spark):
+    """Pairs that only share marks are far too many to be kept, and so are the pieces of all texts."""
+    texts = spark.createDataFrame([("1 Elm St, Dayton, Ohio, US",), ("1 Oak St, Dayton, Ohio, US",)], "text string")
+    p = plan(similar_texts(texts, texts, 5))
+    grouped = [line for line in p.splitlines() if "HashAggregate(keys=[asked" in line]
+    assert grouped and all("distance" in line for line in grouped) and "Window" not in p
