@@ -40,19 +40,24 @@ def split_sales(orders: DataFrame, order_details: DataFrame, items: DataFrame, c
 def sales_totals(tables: dict[str, DataFrame]) -> DataFrame:
     """orders, customers, units and revenue for every subset of :data:`LEVELS`; NULL in a level means all.
 
-    Lines are summed per order, then per customer and combination of levels,
-    before the sixteen subsets multiply the rows. An order has one customer,
-    address and date, so orders add up; only customers are counted as distinct.
+    Lines are summed per order, then per customer for every subset of month and
+    state. A customer is one row in each of these totals and has one type and
+    status, so the totals above them count rows instead of distinct customers.
     """
     amount = F.col("quantity") * F.col("price")
     per_order = (tables["lines"].join(tables["items"].select("item_id", "price"), "item_id")
                  .groupBy("order_id", "customer_id", "address_id", "order_date")
                  .agg(F.sum("quantity").alias("units"), F.sum(amount).alias("revenue")))
-    per_customer = (per_order.join(tables["dates"].select("order_date", "order_month"), "order_date")
-                    .join(tables["addresses"].select("address_id", "state"), "address_id")
-                    .groupBy("customer_id", "order_month", "state")
-                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    placed = (per_order.join(tables["dates"].select("order_date", "order_month"), "order_date")
+              .join(tables["addresses"].select("address_id", "state"), "address_id"))
+    by_customer = [["customer_id", *levels] for levels in (["order_month", "state"], ["order_month"], ["state"], [])]
+    per_customer = (placed.groupingSets(by_customer, "customer_id", "order_month", "state")
+                    .agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"),
+                         F.sum("revenue").alias("revenue"))
                     .join(tables["customers"], "customer_id"))
-    return (per_customer.cube(*LEVELS)
-            .agg(F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("customers"),
-                 F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+    fixed = ["level", "order_month", "state"]
+    segments = [[*fixed, *levels] for levels in (["customer_type", "customer_status"], ["customer_type"], ["customer_status"], [])]
+    return (per_customer.groupingSets(segments, *fixed, "customer_type", "customer_status")
+            .agg(F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"),
+                 F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+            .select(*LEVELS, "orders", "customers", "units", "revenue"))

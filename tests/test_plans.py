@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow import jobs
 from furrow.plans.reports import order_detail
+from furrow.plans.sales import sales_totals, split_sales
 from furrow.plans.similar import similar_texts
 from furrow.session import fresh_dir
 from furrow.sources.files import read_partitioned, write_partitioned
@@ -113,3 +114,15 @@ def test_similar_texts_are_compared_before_pairs_are_grouped(spark):
     p = plan(similar_texts(texts, texts, 5))
     grouped = [line for line in p.splitlines() if "HashAggregate(keys=[asked" in line]
     assert grouped and all("distance" in line for line in grouped) and "Window" not in p
+
+
+def test_sales_totals_count_customers_without_distinct_rows_for_every_subset(spark, small):
+    s = jobs._silver(spark, small)
+    totals = sales_totals(split_sales(s.orders, s.order_details, s.items, s.customers, s.addresses, lambda df, name: df))
+    assert "distinct" not in plan(totals)
+    whole = totals.filter("order_month is null and state is null and customer_type is null and customer_status is null").first()
+    buyers = (s.orders.join(s.order_details.select("order_id", "item_id"), s.orders["id"] == F.col("order_id"))
+              .join(s.items.select(F.col("id").alias("item_id")), "item_id")
+              .join(s.addresses.select(F.col("id").alias("address_id")), "address_id")
+              .join(s.customers.select(F.col("id").alias("customer_id")), "customer_id"))
+    assert whole["customers"] == buyers.select("customer_id").distinct().count() > 100
