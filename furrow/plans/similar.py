@@ -61,14 +61,15 @@ def similar_texts(asked: DataFrame, known: DataFrame, max_distance: int) -> Data
 
     Both tables have a column ``text``. The house number ends at the first space.
     Texts that share marks are far more than similar ones, so the distance is
-    taken before a pair found by several marks is reduced to one row.
+    taken before a pair found by several marks is reduced to one row. Marks are
+    merged, as Spark judges their size by the texts and would broadcast them.
     """
     asked, known = _split(asked.dropna()), _split(known.dropna())
     frequencies = _frequencies(known)
     left = _marks(asked, frequencies, max_distance).withColumnRenamed("text", "asked")
     right = _marks(known, frequencies, max_distance).withColumnRenamed("text", "known")
     near = F.abs(F.char_length("asked") - F.char_length("known")) <= max_distance
-    return (left.join(right, ["number", "mark"]).filter(near)
+    return (left.join(right.hint("merge"), ["number", "mark"]).filter(near)
             .select("asked", "known", F.levenshtein("asked", "known", max_distance).alias("distance"))
             .filter(F.col("distance") >= 0).distinct())
 

@@ -110,10 +110,12 @@ def test_orders_are_counted_before_they_join_customers(spark, small):
 
 def test_similar_texts_are_compared_before_pairs_are_grouped(spark):
     """Pairs that only share marks are far too many to be kept, and so are the pieces of all texts."""
-    texts = spark.createDataFrame([("1 Elm St, Dayton, Ohio, US",), ("1 Oak St, Dayton, Ohio, US",)], "text string")
+    texts = spark.sql("select * from values ('1 Elm St, Dayton, Ohio, US'), ('1 Oak St, Dayton, Ohio, US') as t(text)")
     p = plan(similar_texts(texts, texts, 5))
     grouped = [line for line in p.splitlines() if "HashAggregate(keys=[asked" in line]
     assert grouped and all("distance" in line for line in grouped) and "Window" not in p
+    # Few texts have many marks, which no task may hold all at once.
+    assert "SortMergeJoin [number" in p and "BroadcastHashJoin [number" not in p
 
 
 def test_sales_totals_count_customers_without_distinct_rows_for_every_subset(spark, small):
