@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.merge import insert_missing, upsert_changed
+from furrow.operators.merge import insert_missing, upsert_changed, upsert_few
 from furrow.plans import silver
 from furrow.plans.addresses import check_and_repair
 from furrow.plans.quality import validation_report
@@ -38,6 +38,25 @@ def _merge(before: DataFrame | None, rows: DataFrame, keys: list[str], as_of: dt
                           compare=[c for c in rows.columns if c not in keys])
 
 
+def _order_news(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Accepted orders that this load changed in bronze, or that were refused when they last changed.
+
+    Silver has met all others before. A refused order may be accepted later, when its dates no longer lie ahead.
+    """
+    met = (F.col(CHANGED_AT) != silver.ts(as_of)) & silver.order_kept(F.col(CHANGED_AT))
+    return silver.rename_orders(bronze, CHANGED_AT).filter(silver.order_kept(as_of) & ~met).drop(CHANGED_AT)
+
+
+def _line_news(bronze: DataFrame, as_of: dt.datetime, root: str) -> DataFrame:
+    """Quantities per order and item that have new lines, or lack an order or item and so are never matched."""
+    pair = LINE_KEY[:2]
+    keyed = F.col("OrderId").isNotNull() & F.col("ItemId").isNotNull()
+    new = write_replace(bronze.filter(keyed & (F.col(CHANGED_AT) == silver.ts(as_of))).select(*pair).distinct(),
+                        f"{root}/changes/order_items")
+    return silver.conform_order_details(bronze.join(new, pair, "left_semi").select(*LINE_KEY)
+                                        .unionByName(bronze.filter(~keyed).select(*LINE_KEY)))
+
+
 def load_day(spark: SparkSession, snapshots: dict[str, DataFrame], root: str, as_of: dt.datetime,
              previous: str | None = None, parallel_tables: int = 5) -> None:
     """Merge a day's ``snapshots`` (any of :data:`TABLES`) into bronze, and all of bronze into silver.
@@ -59,16 +78,26 @@ def load_day(spark: SparkSession, snapshots: dict[str, DataFrame], root: str, as
             rows = rows if before is None else before.unionByName(rows)
         else:
             rows = _merge(before, snapshots[name], ["id"], as_of)
-        bronze = write_replace(rows, f"{root}/bronze/{name}").drop(CHANGED_AT)
+        dated = write_replace(rows, f"{root}/bronze/{name}")
+        bronze, before = dated.drop(CHANGED_AT), stored(spark, previous, f"silver/{name}")
+        keys = ["order_id", "item_id"] if name == "order_details" else ["id"]
+        if name in ("store_orders", "order_details") and before is not None:
+            news = _order_news(dated, as_of) if name == "store_orders" else _line_news(dated, as_of, root)
+            news = write_replace(news.withColumn(CHANGED_AT, silver.ts(as_of)), f"{root}/changes/{name}")
+            compare = [c for c in news.columns if c not in (*keys, CHANGED_AT)]
+            write_replace(upsert_few(before, news, keys, compare), f"{root}/silver/{name}")
+            return
         if name == "addresses":
             conformed, queue = check_and_repair(bronze, stored(spark, previous, "silver/addresses_dlq"),
                                                 as_of, materialize=True)
             write_replace(queue, f"{root}/silver/addresses_dlq")
         else:
             conformed = conform[name](bronze)
-        keys = ["order_id", "item_id"] if name == "order_details" else ["id"]
-        write_replace(_merge(stored(spark, previous, f"silver/{name}"), conformed, keys, as_of),
-                      f"{root}/silver/{name}")
+        if name == "store_orders":  # only renamed, so they have no copies either
+            rows = conformed.withColumn(CHANGED_AT, silver.ts(as_of))
+        else:
+            rows = _merge(before, conformed, keys, as_of)
+        write_replace(rows, f"{root}/silver/{name}")
 
     with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
         list(pool.map(load, snapshots))

@@ -165,3 +165,17 @@ def test_rows_of_a_load(spark):
         load_day(spark, {"customers": twice}, f"{root}/3", DAYS[1], previous=f"{root}/1")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         load_day(spark, {"customers": twice}, f"{root}/4", DAYS[1], previous=f"{root}/none")
+
+
+def test_order_accepted_once_its_dates_have_come(spark):
+    """Made-up orders: the second is refused until its delivery day has come, though bronze never changes again."""
+    schema = "customerId long, createdOn timestamp, addressId long, deliveryDate date, deliveredOn date, id long"
+    late = dt.date(2024, 5, 19)
+    orders = spark.createDataFrame([(1, dt.datetime(2024, 5, 1), 1, dt.date(2024, 5, 2), dt.date(2024, 5, 2), 1),
+                                    (1, dt.datetime(2024, 5, 1), 1, late, late, 2)], schema)
+    root, previous = fresh_dir(spark, "days"), None
+    for n in range(4):
+        load_day(spark, {"store_orders": orders}, f"{root}/{n}", DAYS[0] + dt.timedelta(days=n), previous)
+        previous = f"{root}/{n}"
+        stored = spark.read.parquet(f"{previous}/silver/store_orders").select("id", F.to_date("changed_at"))
+        assert {tuple(r) for r in stored.collect()} == {(1, DAYS[0].date())} | ({(2, late)} if n >= 2 else set())

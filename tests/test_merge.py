@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from furrow.operators.merge import (insert_missing, merge_counts, upsert_always, upsert_changed,
-                                    upsert_columns)
+                                    upsert_columns, upsert_few)
+from furrow.session import fresh_dir
+from furrow.sources.files import write_replace
 
 SCHEMA = "id bigint, a string, b int"
 
@@ -89,3 +91,15 @@ def test_merge_plan_shuffles_each_side_once(spark):
     source = spark.range(50, 150).select(F.col("id"), F.lit("b").alias("a"), F.lit(1).alias("b"))
     plan = upsert_changed(target, source, ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_few_new_rows_leave_a_large_table_unshuffled(spark, capsys):
+    root = fresh_dir(spark, "few")
+    stored = write_replace(spark.range(1000).selectExpr("id", "string(id % 7) AS a", "1 AS b"), f"{root}/stored")
+    new = write_replace(spark.createDataFrame([(5, "5", 1), (6, "q", 1), (2000, "n", 1), (None, "n", 1)], SCHEMA), f"{root}/new")
+    assert rows(upsert_few(stored, new, ["id"])) == rows(upsert_changed(stored, new, ["id"]))
+    missing = insert_missing(stored, new, ["id"])
+    assert rows(missing) == [(2000, "n", 1), (None, "n", 1)]
+    missing.explain()
+    # The stored keys meet the new ones by broadcast, before any exchange.
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
