@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import week_start
+from furrow.plans.reports import place_orders
 
 
 def city_centroids(enriched: DataFrame) -> DataFrame:
@@ -101,8 +102,8 @@ def customer_city_activity(a: DataFrame, o: DataFrame, c: DataFrame, threshold:
     """city, state, customer_id, reached_at_least_5_orders_all_weeks — true when
     NO Monday-based week of the customer in that city reached ``threshold``
     orders (the name says the opposite of the value)."""
-    weekly = (o.select("customer_id", "address_id", week_start("created_on").alias("week"))
-              .join(a.select(F.col("id").alias("a_id"), "city", "state"), F.col("address_id") == F.col("a_id"))
+    weekly = (place_orders(a, o)
+              .select("customer_id", F.col("a_city").alias("city"), F.col("a_state").alias("state"), week_start("created_on").alias("week"))
               .groupBy("customer_id", "city", "state", "week").agg(F.count(F.lit(1)).alias("orders")))
     active = (weekly.groupBy("city", "state", "customer_id").agg(F.max("orders").alias("peak"))
               .join(c.select(F.col("id").alias("c_id")), F.col("customer_id") == F.col("c_id")))

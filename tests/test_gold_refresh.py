@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 
 from furrow import jobs
-from furrow.plans import gold_refresh
+from furrow.plans import gold_refresh, reports, silver
 from furrow.plans.day_load import TABLES, stored
+from furrow.session import fresh_dir
+from furrow.sources.files import write_replace
 from tests.compare import norm
 
 
@@ -36,3 +38,15 @@ def test_refreshed_reports_equal_full_ones(spark, request, which):
         assert [changes[name][f"{kind}_rows"] for kind in ("added", "removed", "changed", "unchanged")] == [
             kinds[kind] for kind in ("added", "removed", "changed", "unchanged")], name
     assert sum(r.unchanged_rows for r in changes.values()) and sum(r.changed_rows for r in changes.values())
+
+
+def test_reports_share_orders_joined_to_their_addresses(spark, small):
+    """Orders joined to their addresses once give the rows that each report finds with a join of its own."""
+    s = silver.load_silver(spark, small)
+    tables = {"addresses": s.addresses, "store_orders": s.orders, "customers": s.customers,
+              "metropolitan_cities": jobs._metro(spark, small), "state_capitals": jobs._capitals(spark, small)}
+    placed = write_replace(reports.place_orders(s.addresses, s.orders), fresh_dir(spark, "placed-orders"))
+    shared = [r for r in gold_refresh.REPORTS.values() if r.placed]
+    assert len(shared) == 9
+    for report in shared:
+        assert by_key(report.built(tables | {"placed_orders": placed}), report.key) == by_key(report.build(tables), report.key)
