@@ -158,3 +158,12 @@ def test_daily_load_records_merge_counts(spark, small):
     assert (orders.num_source_rows, orders.num_inserted, orders.num_updated, orders.num_output_rows) == (n, n, 0, n)
     lines = spark.read.parquet(f"{small}/order_details.parquet").count()
     assert m["bronze.order_details"].num_output_rows == lines
+
+
+def test_first_daily_load_only_renames_accepted_orders(spark, small, capsys):
+    """A first run has no stored orders to merge with, so silver orders take no shuffle."""
+    from furrow.plans.daily_load import DailyLoad
+    from furrow.session import fresh_dir
+    load = DailyLoad(spark, small, fresh_dir(spark, "first-load"))
+    load._silver_orders(load.snapshot("store_orders")).explain()
+    assert "Exchange" not in capsys.readouterr().out
