@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 # Base-32 alphabet of geohash cells.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-# Digits that conv() uses for base 32, mapped position by position onto ALPHABET.
-_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
+
+def _interleaved(first: int, second: int) -> int:
+    """Five bits taken in turn from ``first`` (three bits) and ``second`` (two bits)."""
+    bits = [first >> 2, second >> 1, first >> 1, second, first]
+    return sum((b & 1) << (4 - i) for i, b in enumerate(bits))
+
+
+# The alphabet ordered by (three bits of one index, two bits of the other), read as one number.
+_BY_INDEX_BITS = "".join(ALPHABET[_interleaved(i >> 2, i & 3)] for i in range(32))
 
 
 def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
@@ -28,21 +36,23 @@ def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
 def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
     """Base-32 geohash of (lat, lng); NULL for NULL, NaN or out-of-range input.
 
-    The two cell indexes are written as fixed-width binary strings, their
-    characters interleaved (longitude first) and the 5p-bit string converted
-    to base 32. This keeps the expression small enough for code generation.
+    A character stands for three bits of one cell index and two of the other, by
+    turns longitude and latitude first, and is looked up by these bits.
     """
     lat = F.col(lat) if isinstance(lat, str) else lat
     lng = F.col(lng) if isinstance(lng, str) else lng
     total = 5 * precision
-    lng_bits = (total + 1) // 2
-    lat_bits = total // 2
-    xs = F.lpad(F.bin(_cell_index(lng, -180.0, 180.0, lng_bits)), lng_bits, "0")
-    ys = F.lpad(F.bin(_cell_index(lat, -90.0, 90.0, lat_bits)), lat_bits, "0")
-    bits = F.concat(*[F.substring(xs, i // 2 + 1, 1) if i % 2 == 0 else F.substring(ys, i // 2 + 1, 1)
-                      for i in range(total)])
-    digits = F.lpad(F.conv(bits, 2, 32), precision, "0")
-    cell = F.translate(digits, _CONV_DIGITS, ALPHABET)
+    lng_left, lat_left = (total + 1) // 2, total // 2
+    x = _cell_index(lng, -180.0, 180.0, lng_left)
+    y = _cell_index(lat, -90.0, 90.0, lat_left)
+    characters = []
+    for i in range(precision):
+        lng_left -= 3 - i % 2
+        lat_left -= 2 + i % 2
+        x_bits, y_bits = F.shiftright(x, lng_left), F.shiftright(y, lat_left)
+        three, two = (x_bits, y_bits) if i % 2 == 0 else (y_bits, x_bits)
+        index = three.bitwiseAND(F.lit(7)) * F.lit(4) + two.bitwiseAND(F.lit(3))
+        characters.append(F.substring(F.lit(_BY_INDEX_BITS), index.cast("int") + F.lit(1), F.lit(1)))
     valid = (lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
              & lat.between(-90.0, 90.0) & lng.between(-180.0, 180.0))
-    return F.when(valid, cell)
+    return F.when(valid, F.concat(*characters))

@@ -36,6 +36,13 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     assert "ReadSchema: struct<city:string,state:string,country:string,id:bigint,addressline:string>" in vip
 
 
+def test_cells_are_looked_up_without_texts_of_bits(spark, small):
+    """Binary texts took about 50 microseconds for a row, more than reading and grouping it."""
+    for job in [jobs.restaurant_geohash, jobs.weather_cell_day_dedup]:
+        p = plan(job(spark, small))
+        assert "lpad(" not in p and "conv(" not in p
+
+
 def test_partitioned_write_computes_its_rows_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
